@@ -1,0 +1,62 @@
+"""Compare a Spark result with DuckDB running reference SQL on the same files."""
+
+from __future__ import annotations
+
+import glob
+import math
+import os
+
+import duckdb
+import pandas as pd
+from pyspark.sql import DataFrame
+
+
+def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).df()
+
+
+def _norm(v):
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, 6)
+    if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return v.isoformat()
+    if hasattr(v, "isoformat"):
+        s = v.isoformat()
+        return s.replace("+00:00", "")
+    if isinstance(v, (bool,)):
+        return bool(v)
+    if hasattr(v, "item"):
+        return _norm(v.item())
+    return v
+
+
+def rows(pdf: pd.DataFrame) -> list[tuple]:
+    out = []
+    for rec in pdf.astype(object).itertuples(index=False, name=None):
+        out.append(tuple(_norm(x) for x in rec))
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def spark_frame(df: DataFrame) -> pd.DataFrame:
+    return df.toPandas()
+
+
+def assert_same(df: DataFrame, sql: str, data_dir: str) -> None:
+    got = spark_frame(df)
+    want = duckdb_frame(sql, data_dir)
+    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    g, w = rows(got), rows(want)
+    assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
+    for a, b in zip(g, w):
+        assert a == b, f"\nspark:  {a}\nduckdb: {b}"
