@@ -128,7 +128,7 @@ FROM items WHERE resource = 'playlistItems'
 """
 
 # Seconds of an ISO-8601 duration text held in column d.
-_DURATION_SQL = r"""
+DURATION_OF_D_SQL = r"""
 CASE WHEN regexp_full_match(d, 'P(?:(\d+)W)?(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:[.,]\d+)?S)?)?')
           AND regexp_matches(d, '[0-9]')
      THEN 604800 * coalesce(TRY_CAST(NULLIF(regexp_extract(d, '^P(?:(\d+)W)?(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:[.,]\d+)?S)?)?$', 1), '') AS BIGINT), 0)
@@ -151,7 +151,7 @@ SELECT page_id, item_pos,
        json_extract_string(item, '$.snippet.title') AS video_title,
        json_extract_string(item, '$.snippet.description') AS video_description,
        json_extract_string(item, '$.snippet.categoryId') AS category_id,
-       CAST(""" + _DURATION_SQL + r""" AS BIGINT) AS video_duration,
+       CAST(""" + DURATION_OF_D_SQL + r""" AS BIGINT) AS video_duration,
        json_extract_string(item, '$.statistics.viewCount') AS video_view_count,
        json_extract_string(item, '$.statistics.likeCount') AS video_like_count,
        json_extract_string(item, '$.statistics.commentCount') AS video_comment_count
@@ -163,7 +163,7 @@ DURATION_SECONDS_SQL = GOOD_ITEMS_SQL + r"""
   SELECT DISTINCT json_extract_string(item, '$.contentDetails.duration') AS d
   FROM items WHERE resource = 'videos'
 )
-SELECT d AS duration_text, CAST(""" + _DURATION_SQL + r""" AS BIGINT) AS seconds
+SELECT d AS duration_text, CAST(""" + DURATION_OF_D_SQL + r""" AS BIGINT) AS seconds
 FROM t WHERE d IS NOT NULL
 """
 
