@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vidstar.jobs.concurrency import run_side_by_side
 from vidstar.jobs.incremental import LoadResult, incremental_load
 from vidstar.operators import flatten as fl
 from vidstar.operators.incremental import after_mark, next_mark
@@ -33,8 +34,8 @@ from vidstar.schemas import (
 )
 from vidstar.sources.api_pages import quarantine_failed_pages
 from vidstar.sources.landing import read_landing_files, write_landing
-from vidstar.sources.marks import MarkStore
 from vidstar.functions import parse_utc_timestamp
+from vidstar.sources.marks import MarkStore
 
 
 @dataclass(frozen=True)
@@ -169,16 +170,20 @@ def ingest_comment_threads(spark, pages, comment_history, reply_history, ws: Wor
     mark, the mark is the newest time already landed. Event-time marks are
     saved after both tables are written, separately from the file marks.
     """
-    c_mark = _event_mark(marks, comment_history, "video_comments", "comment_updated_at")
-    r_mark = _event_mark(marks, reply_history, "video_replies", "reply_updated_at")
-    comments = after_mark(fl.flatten_comments(pages), "comment_updated_at", c_mark)
-    replies = after_mark(fl.flatten_replies(pages), "reply_updated_at", r_mark)
-    c_load = ingest_entity(spark, VIDEO_COMMENTS, comments, comment_history, ws, marks, run_date)
-    r_load = ingest_entity(spark, VIDEO_REPLIES, replies, reply_history, ws, marks, run_date)
-    new_c = next_mark(comments, "comment_updated_at", c_mark).collect()[0][0]
-    new_r = next_mark(replies, "reply_updated_at", r_mark).collect()[0][0]
-    if new_c is not None:
-        marks.save("video_comments", "event_time", new_c)
-    if new_r is not None:
-        marks.save("video_replies", "event_time", new_r)
+    def load(entity: Entity, crawl: DataFrame, history: DataFrame, col: str):
+        mark = _event_mark(marks, history, entity.name, col)
+        taken = after_mark(crawl, col, mark)
+        result = ingest_entity(spark, entity, taken, history, ws, marks, run_date)
+        new_mark = next_mark(taken, col, mark).collect()[0][0]
+        if new_mark is not None:
+            marks.save(entity.name, "event_time", new_mark)
+        return result, new_mark
+
+    done = run_side_by_side({
+        "comments": lambda: load(VIDEO_COMMENTS, fl.flatten_comments(pages), comment_history,
+                                 "comment_updated_at"),
+        "replies": lambda: load(VIDEO_REPLIES, fl.flatten_replies(pages), reply_history,
+                                "reply_updated_at"),
+    })
+    (c_load, new_c), (r_load, new_r) = done["comments"], done["replies"]
     return CommentLoad(c_load.table, r_load.table, new_c, new_r)

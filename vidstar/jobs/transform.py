@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidstar.jobs import ingest
+from vidstar.jobs.concurrency import run_side_by_side
 from vidstar.operators import star
 from vidstar.operators.quality import KeyCheck, Relationship, quality_report
 from vidstar.sources.marks import MarkStore
@@ -83,9 +84,11 @@ def tests_for(models: dict[str, DataFrame]) -> tuple[list[KeyCheck], list[Relati
 
 
 def write_models(spark: SparkSession, models: dict[str, DataFrame], warehouse: str) -> None:
-    """Write every model as the next version of its warehouse table."""
-    for name, df in models.items():
-        write_table(spark, df, f"{warehouse}/{name}")
+    """Write every model as the next version of its warehouse table, side by side."""
+    run_side_by_side({
+        name: (lambda n=name, df=df: write_table(spark, df, f"{warehouse}/{n}"))
+        for name, df in models.items()
+    })
 
 
 def read_models(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
@@ -128,15 +131,26 @@ def daily_channel_run(spark: SparkSession, pages: DataFrame, history: History,
     marks = MarkStore(spark, ws.marks)
     marks.create()
     ingest.report_quarantine(pages, ws, run_date)
-    ch = ingest.ingest_channel_overview(spark, pages, history.channel_overview, ws, marks,
-                                        run_date)
-    av = ingest.ingest_all_videos(spark, pages, history.all_videos, ws, marks, run_date)
-    vd = ingest.ingest_video_details(spark, pages, history.video_details, ws, marks, run_date)
-    ingest.ingest_comment_threads(spark, pages, history.video_comments, history.video_replies,
-                                  ws, marks, run_date)
-    pl = ingest.ingest_playlists(spark, pages, history.playlist, ws, marks, run_date)
-    vp = ingest.ingest_video_playlists(spark, pages, history.video_playlists, ws, marks,
-                                       run_date)
-    src = Sources(ch.table, av.table, vd.table, pl.table, vp.table)
+    args = (ws, marks, run_date)
+    # Channels give the uploads lists, uploads give the videos whose details
+    # and comments are read; playlists give the playlist entries. Jobs of one
+    # wave do not depend on each other and run side by side.
+    first = run_side_by_side({
+        "ch": lambda: ingest.ingest_channel_overview(spark, pages, history.channel_overview,
+                                                     *args),
+        "pl": lambda: ingest.ingest_playlists(spark, pages, history.playlist, *args),
+    })
+    second = run_side_by_side({
+        "av": lambda: ingest.ingest_all_videos(spark, pages, history.all_videos, *args),
+        "vp": lambda: ingest.ingest_video_playlists(spark, pages, history.video_playlists,
+                                                    *args),
+    })
+    third = run_side_by_side({
+        "vd": lambda: ingest.ingest_video_details(spark, pages, history.video_details, *args),
+        "comments": lambda: ingest.ingest_comment_threads(
+            spark, pages, history.video_comments, history.video_replies, *args),
+    })
+    src = Sources(first["ch"].table, second["av"].table, third["vd"].table, first["pl"].table,
+                  second["vp"].table)
     report = build_star_schema(spark, src, ws.warehouse)
     return report.withColumn("run_date", F.lit(run_date))
