@@ -135,3 +135,34 @@ def test_relationships_ignore_null_keys(spark):
     report = quality.quality_report([quality.KeyCheck("dim", dim, "k")], [rel]).collect()
     assert {(r.test, r.failures) for r in report} == {("unique", 0), ("not_null", 0),
                                                       ("relationships", 1)}
+
+
+def test_calendar_join_uses_date_part(spark):
+    dates = spark.createDataFrame([(D(2024, 3, 1),)], "d_date date")
+    events = spark.createDataFrame([(dt.datetime(2024, 3, 5, 23, 59),), (None,)], "ts timestamp")
+    out = star.calendar_join(events, "ts", star.calendar(dates)).orderBy("ts").collect()
+    assert [(r.month_name, r.quarter, r.day) for r in out] == [(None, None, None),
+                                                               ("March", "Qtr 1", 5)]
+
+
+def test_scan_new_landing_is_strict_to_the_microsecond(spark, scratch):
+    import os
+    import time as _time
+
+    from vidstar.schemas import PLAYLIST
+    from vidstar.sources.landing import read_landing_files, scan_new_landing, write_landing
+
+    rows = spark.createDataFrame([("PL1", "2024", "UC1", "t")],
+                                 "playlist_id string, published_at string, channel_id string, "
+                                 "playlist_title string")
+    write_landing(rows, scratch, "playlist", run_date="2024-09-01")
+    _time.sleep(1.1)
+    write_landing(rows, scratch, "playlist", run_date="2024-09-02")
+    landed = read_landing_files(spark, scratch, "playlist", PLAYLIST.landed_schema())
+    times = sorted({r.file_modified for r in landed.collect()})
+    assert len(times) == 2
+    newer = scan_new_landing(spark, scratch, "playlist", PLAYLIST.landed_schema(), times[0])
+    assert {r.export_date for r in newer.collect()} == {"20240902"}
+    assert scan_new_landing(spark, scratch, "playlist", PLAYLIST.landed_schema(),
+                            times[1]).count() == 0
+    assert os.path.isdir(os.path.join(scratch, "playlist", "year=2024", "month=09", "day=01"))

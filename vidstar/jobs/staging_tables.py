@@ -43,11 +43,12 @@ def write_append(batch: DataFrame, path: str, keep_source: bool = False) -> None
     """Write staged rows into their files' partitions, replacing those only.
 
     ``batch`` carries ``source_file`` for the partition value; it is stored
-    as a column too when ``keep_source`` is set.
+    as a column too when ``keep_source`` is set. Each task writes the rows
+    it holds (no shuffle), so one very large landing file is written by
+    many tasks.
     """
     rows = batch.withColumn(FILE_PARTITION, file_partition())
     (rows.drop(*([] if keep_source else ["source_file"]))
-     .repartition(FILE_PARTITION)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(FILE_PARTITION)

@@ -224,6 +224,17 @@ def calendar(dates: DataFrame, date_col: str = "d_date") -> DataFrame:
     return days.select("date", *calendar_attributes("date"))
 
 
+def calendar_join(df: DataFrame, date_col: str, cal: DataFrame) -> DataFrame:
+    """Attach calendar attributes to any date or timestamp column (date part only).
+
+    The calendar is bounded by the years it spans, so it is broadcast and
+    the fact side is never shuffled for this join.
+    """
+    keyed = df.withColumn("_day", F.to_date(F.col(date_col)))
+    attrs = cal.withColumnRenamed("date", "_day")
+    return keyed.join(F.broadcast(attrs), "_day", "left").drop("_day")
+
+
 def uploads_playlist(channel_overview: DataFrame) -> DataFrame:
     """Each channel's uploads playlist, from its most recently written row."""
     newest = latest_per_key(

@@ -50,30 +50,41 @@ def write_landing(batch: DataFrame, root: str, entity: str,
         raise ValueError("write_landing needs run_date or date_col")
     stamped = batch.select("*", *partition_stamp(F.col(date_col)))
     (stamped.drop(date_col)
-     .repartition("year", "month", "day")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month", "day")
      .parquet(target))
 
 
+def _utc_text(mark: dt.datetime) -> str:
+    if mark.tzinfo is not None:
+        mark = mark.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return mark.replace(microsecond=0).isoformat()
+
+
 def read_landing_files(spark: SparkSession, root: str, entity: str,
-                       schema: T.StructType) -> DataFrame:
+                       schema: T.StructType,
+                       modified_after: dt.datetime | None = None) -> DataFrame:
     """Landed rows of an entity with ``source_file``, ``file_modified`` and
     ``export_date`` from each file's location.
 
     ``schema`` lists the entity columns; the scan reads only those, and an
     empty or missing landing area gives an empty frame with that schema.
+    With ``modified_after`` (UTC when naive), files last modified at or
+    before that second are skipped while listing.
     """
     cols = [f for f in schema.fields if f.name not in ("source_file", "file_modified")]
     data_schema = T.StructType(cols)
     path = f"{root.rstrip('/')}/{entity}"
-    scan = (
+    reader = (
         spark.read.schema(data_schema)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
-        .parquet(path)
     )
+    if modified_after is not None:
+        reader = reader.option("modifiedAfter", _utc_text(modified_after)).option(
+            "timeZone", "UTC")
+    scan = reader.parquet(path)
     rows = scan.select(
         *[c.name for c in cols],
         F.col("_metadata.file_path").alias("source_file"),
@@ -106,7 +117,7 @@ def scan_new_landing(spark: SparkSession, root: str, entity: str, schema: T.Stru
     whole seconds) and the exact, microsecond comparison is applied to the
     scan's file metadata.
     """
-    rows = read_landing_files(spark, root, entity, schema)
     if mark is None:
-        return rows
-    return rows.where(F.col("file_modified") > F.lit(mark))
+        return read_landing_files(spark, root, entity, schema)
+    rows = read_landing_files(spark, root, entity, schema, modified_after=mark)
+    return rows.where(F.col("file_modified") > F.lit(mark).cast("timestamp"))
