@@ -190,41 +190,105 @@ def kpi_cards(fact_channel: DataFrame, fact_video: DataFrame, dim_date: DataFram
     )
 
 
-def view_per_video(fact_video: DataFrame, dim_date: DataFrame, durations: DataFrame,
-                   lo: DateLike = None, hi: DateLike = None) -> DataFrame:
-    """Average views gained per video in the period, by duration group.
+def views_gained_per_video(fact_video: DataFrame, dim_date: DataFrame, lo: DateLike = None,
+                           hi: DateLike = None) -> DataFrame:
+    """Per video: summed views on the last and on the first selected date.
 
-    ``durations`` has ``video_id`` and ``duration_group``. Views gained are
-    the group's summed views on the last selected date minus those on the
-    first; a missing sum counts as 0 and both missing gives NULL. Facts are
-    first reduced to one row per video (partial aggregation on the map
-    side), then joined to the per-video durations and grouped.
+    One row per video with a fact row in the range (partial aggregation on
+    the map side, so a video's many daily rows never travel together).
     """
     first, last = first_date(dim_date, lo, hi), last_date(dim_date, lo, hi)
     rows = on_selected_dates(fact_video, dim_date, lo, hi)
-    per_video = rows.groupBy("video_id").agg(
+    return rows.groupBy("video_id").agg(
         F.sum(F.when(F.col("d_date") == last, F.col("video_view_count"))).alias("on_last"),
         F.sum(F.when(F.col("d_date") == first, F.col("video_view_count"))).alias("on_first"),
     )
-    grouped = (
-        per_video.join(durations.select("video_id", "duration_group"), "video_id", "left")
-        .withColumn("duration_group",
-                    F.coalesce("duration_group", F.lit("1. <=5m")))
-        .groupBy("duration_group")
-        .agg(
-            F.count(F.lit(1)).alias("videos"),
-            F.sum("on_last").alias("on_last"),
-            F.sum("on_first").alias("on_first"),
-        )
+
+
+def _gained(on_last: str = "on_last", on_first: str = "on_first") -> Column:
+    """Last minus first; a missing side counts as 0, both missing is NULL."""
+    return F.when(F.col(on_last).isNull() & F.col(on_first).isNull(), F.lit(None)).otherwise(
+        F.coalesce(on_last, F.lit(0)) - F.coalesce(on_first, F.lit(0))).cast("bigint")
+
+
+def views_gained_by(fact_video: DataFrame, dim_date: DataFrame, labels: DataFrame,
+                    group_col: str, default_label: str | None = None, lo: DateLike = None,
+                    hi: DateLike = None) -> DataFrame:
+    """Views gained in the period and per video, grouped by a video label.
+
+    ``labels`` maps ``video_id`` to ``group_col``; videos without a label go
+    to ``default_label`` (NULL when none is given).
+    """
+    per_video = views_gained_per_video(fact_video, dim_date, lo, hi)
+    labelled = per_video.join(labels.select("video_id", group_col), "video_id", "left")
+    if default_label is not None:
+        labelled = labelled.withColumn(group_col,
+                                       F.coalesce(group_col, F.lit(default_label)))
+    grouped = labelled.groupBy(group_col).agg(
+        F.count(F.lit(1)).alias("videos"),
+        F.sum("on_last").alias("on_last"),
+        F.sum("on_first").alias("on_first"),
     )
-    gained = F.when(
-        F.col("on_last").isNull() & F.col("on_first").isNull(), F.lit(None)
-    ).otherwise(F.coalesce("on_last", F.lit(0)) - F.coalesce("on_first", F.lit(0)))
     return grouped.select(
-        "duration_group",
+        group_col,
         F.col("videos").cast("bigint"),
-        gained.cast("bigint").alias("views_gained"),
-        safe_divide(gained, F.col("videos")).alias("view_per_video"),
+        _gained().alias("views_gained"),
+        safe_divide(_gained(), F.col("videos")).alias("view_per_video"),
+    )
+
+
+def view_per_video(fact_video: DataFrame, dim_date: DataFrame, durations: DataFrame,
+                   lo: DateLike = None, hi: DateLike = None) -> DataFrame:
+    """Average views gained per video in the period, by duration group.
+
+    ``durations`` has ``video_id`` and ``duration_group``. Views gained are
+    the group's summed views on the last selected date minus those on the
+    first; a missing sum counts as 0 and both missing gives NULL. The divisor
+    counts videos seen on any selected date, so a video that first appears
+    mid-period contributes its whole count.
+    """
+    return views_gained_by(fact_video, dim_date, durations, "duration_group", "1. <=5m",
+                           lo, hi)
+
+
+def top_videos_by_growth(fact_video: DataFrame, dim_date: DataFrame, video_channels: DataFrame,
+                         top: int = 5, lo: DateLike = None, hi: DateLike = None) -> DataFrame:
+    """Each channel's ``top`` videos by views gained in the period.
+
+    Ties go to the smaller video id; videos without a known gain rank last.
+    The ranking window sees one row per video of a channel, and Spark's
+    group limit keeps at most ``top`` rows per channel before the shuffle.
+    """
+    per_video = views_gained_per_video(fact_video, dim_date, lo, hi).select(
+        "video_id", _gained().alias("views_gained"))
+    ranked = per_video.join(video_channels.select("video_id", "channel_id"), "video_id")
+    w = Window.partitionBy("channel_id").orderBy(F.col("views_gained").desc_nulls_last(),
+                                                 F.col("video_id").asc())
+    return (ranked.withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") <= top)
+            .select("channel_id", F.col("rank").cast("int"), "video_id", "views_gained"))
+
+
+def channel_engagement(fact_video: DataFrame, dim_date: DataFrame, video_channels: DataFrame,
+                       lo: DateLike = None, hi: DateLike = None) -> DataFrame:
+    """Per channel and selected day: its videos' views, likes and comments, and
+    the engagement rate (likes + comments) / views, 0 without views."""
+    rows = on_selected_dates(fact_video, dim_date, lo, hi).join(
+        video_channels.select("video_id", "channel_id"), "video_id")
+    sums = rows.groupBy("channel_id", "d_date").agg(
+        F.count(F.lit(1)).alias("videos"),
+        F.sum("video_view_count").alias("views"),
+        F.sum("video_like_count").alias("likes"),
+        F.sum("video_comment_count").alias("comments"),
+    )
+    engaged = F.coalesce("likes", F.lit(0)) + F.coalesce("comments", F.lit(0))
+    return sums.select(
+        "channel_id", "d_date",
+        F.col("videos").cast("bigint"),
+        F.col("views").cast("bigint"),
+        F.col("likes").cast("bigint"),
+        F.col("comments").cast("bigint"),
+        safe_divide(engaged, F.coalesce("views", F.lit(0))).alias("engagement_rate"),
     )
 
 

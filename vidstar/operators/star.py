@@ -235,6 +235,14 @@ def calendar_join(df: DataFrame, date_col: str, cal: DataFrame) -> DataFrame:
     return keyed.join(F.broadcast(attrs), "_day", "left").drop("_day")
 
 
+def video_channels(channel_overview: DataFrame, all_videos: DataFrame) -> DataFrame:
+    """Each staged video with the channel whose uploads playlist lists it."""
+    uploads = (channel_overview.select("channel_id", "playlist_id")
+               .where(F.col("playlist_id").isNotNull()).distinct())
+    videos = staged_videos(all_videos).select("video_id", "playlist_id")
+    return videos.join(uploads, "playlist_id").select("video_id", "channel_id")
+
+
 def uploads_playlist(channel_overview: DataFrame) -> DataFrame:
     """Each channel's uploads playlist, from its most recently written row."""
     newest = latest_per_key(
