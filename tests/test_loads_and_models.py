@@ -166,3 +166,13 @@ def test_scan_new_landing_is_strict_to_the_microsecond(spark, scratch):
     assert scan_new_landing(spark, scratch, "playlist", PLAYLIST.landed_schema(),
                             times[1]).count() == 0
     assert os.path.isdir(os.path.join(scratch, "playlist", "year=2024", "month=09", "day=01"))
+
+
+def test_star_join_filters_through_dimension(spark):
+    from vidstar.operators.measures import star_join
+
+    fact = spark.createDataFrame([("v1", 10), ("v2", 5), ("v3", 1)], "video_id string, views long")
+    dim = spark.createDataFrame([("v1", "A", 100), ("v2", "A", 900), ("v3", "B", 100)],
+                                "video_id string, playlist string, duration long")
+    out = star_join(fact, dim, "video_id", ["playlist"], ["views"], F.col("duration") < 500)
+    assert sorted((r.playlist, r.views) for r in out.collect()) == [("A", 10), ("B", 1)]

@@ -344,6 +344,21 @@ def channel_trend(fact_channel: DataFrame, dim_date: DataFrame, lo: DateLike = N
     return selected_dates(dim_date, lo, hi).join(sums, "d_date", "left")
 
 
+def star_join(fact: DataFrame, dim: DataFrame, key: str, by: Sequence[str],
+              values: Sequence[str], dim_filter: Column | None = None) -> DataFrame:
+    """Slice a fact by dimension attributes: sum ``values`` per ``by``.
+
+    A filter on the dimension reaches the fact as a semi join before the
+    grouping join, the way a dashboard slicer narrows a visual. Only the key
+    and the grouping attributes of the dimension travel in the join.
+    """
+    if dim_filter is not None:
+        fact = fact.join(dim.where(dim_filter).select(key).distinct(), key, "left_semi")
+    attrs = dim.select(key, *[c for c in by if c != key]).distinct()
+    joined = fact.join(attrs, key, "left")
+    return joined.groupBy(*by).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
+
+
 def views_by_playlist(fact_video: DataFrame, titles: DataFrame) -> DataFrame:
     """Video fact rows and views per day and playlist title.
 
