@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 from vidstar.plans import api
 
 CASES = [

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 from vidstar.plans import checks, comments, history
 
 CASES = [
@@ -34,7 +34,7 @@ def test_matches_sql_on_small(spark, small_dir, query, sql):
 
 
 def test_approx_commenters_within_five_percent(spark, mid_dir):
-    from tests.oracle import duckdb_frame
+    from tests.sql_compare import duckdb_frame
 
     got = {r.video_id: (r.comment_rows, r.approx_commenters)
            for r in comments.distinct_commenters_approx(spark, mid_dir).collect()}

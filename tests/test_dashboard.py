@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 from vidstar.operators import measures
 from vidstar.plans import dashboard as q
 
