@@ -16,11 +16,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidstar.jobs.staging_tables import (
+    read_staging,
+    replace_days,
+    write_append,
+    write_versioned,
+)
 from vidstar.operators.loads import load_scd2, load_snapshot, load_upsert
 from vidstar.operators.staging import dated, order_columns, stage
 from vidstar.schemas import STRATEGIES, Entity
+from vidstar.session import checkpoint_dir
 from vidstar.sources.marks import MarkStore
-from vidstar.jobs.staging_tables import read_staging, write_append, write_versioned
 
 
 class UnknownStrategy(ValueError):
@@ -63,6 +69,24 @@ def merge_batch(target: DataFrame, batch: DataFrame, entity: Entity, strategy: s
     raise UnknownStrategy(strategy)
 
 
+def merge_snapshot_days(spark: SparkSession, batch: DataFrame, entity: Entity, path: str,
+                        crawled: bool) -> None:
+    """Merge a staged batch into a snapshot table, touching only its days.
+
+    The batch's export days (a list bounded by the calendar, not by the
+    data) filter the target on its partition column, so other days are
+    neither read nor written.
+    """
+    target = read_staging(spark, path, entity, "snapshot")
+    days = [r[0] for r in batch.select("export_date").distinct().collect()]
+    if not days:
+        return
+    touched = target.where(F.col("export_date").isin(days))
+    merged = merge_batch(touched, batch, entity, "snapshot", crawled)
+    checkpoint_dir(spark)
+    replace_days(spark, merged.checkpoint(eager=True), path)
+
+
 def incremental_load(spark: SparkSession, landed: DataFrame, entity: Entity, staging_path: str,
                      marks: MarkStore, strategy: str | None = None,
                      tracked: tuple[str, ...] | None = None) -> LoadResult:
@@ -85,6 +109,8 @@ def incremental_load(spark: SparkSession, landed: DataFrame, entity: Entity, sta
     if strategy == "append":
         write_append(batch.drop("file_modified", *(["fetched_at"] if crawled else [])),
                      staging_path)
+    elif strategy == "snapshot":
+        merge_snapshot_days(spark, batch.drop("source_file"), entity, staging_path, crawled)
     else:
         target = read_staging(spark, staging_path, entity, strategy, tracked)
         merged = merge_batch(target, batch.drop("source_file"), entity, strategy, crawled,

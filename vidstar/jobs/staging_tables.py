@@ -4,9 +4,13 @@
   written with dynamic partition overwrite: each file's rows live in their
   own replaceable partition, so replaying a batch after a crash replaces
   its rows instead of adding them again.
-* ``upsert``, ``snapshot`` and ``scd2`` tables are versioned folders (see
-  ``vidstar.sources.tables``): a load writes the merged table as a new
-  version, never over the version it is reading.
+* ``snapshot`` tables are partitioned by ``export_date``: a load reads only
+  the days its batch touches (dynamic partition pruning), merges them, cuts
+  the lineage with a reliable checkpoint and replaces just those days, so a
+  daily load costs one day, not the whole history.
+* ``upsert`` and ``scd2`` tables (one row per key or version, dimension
+  sized) are versioned folders (see ``vidstar.sources.tables``): a load
+  writes the merged table as a new version, never over the one it reads.
 """
 
 from __future__ import annotations
@@ -67,11 +71,35 @@ def read_append(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
     return rows.select(*schema.names)
 
 
+def read_snapshot(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
+    """All days of a snapshot table (empty, with its schema, when missing)."""
+    schema = staged_schema(entity)
+    try:
+        rows = spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return rows.select(*schema.names)
+
+
+def replace_days(spark: SparkSession, days: DataFrame, path: str) -> None:
+    """Replace the snapshot table's partitions of the days present in ``days``.
+
+    ``days`` is the merged content of those days, already cut from the
+    table's lineage, so the write never overwrites what it reads.
+    """
+    (days.write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("export_date")
+     .parquet(path))
+
+
 def read_staging(spark: SparkSession, path: str, entity: Entity, strategy: str,
                  tracked: tuple[str, ...] | None = None) -> DataFrame:
     """The current staging table of an entity under the given strategy."""
     if strategy == "append":
         return read_append(spark, path, entity)
+    if strategy == "snapshot":
+        return read_snapshot(spark, path, entity)
     if strategy == "scd2":
         return read_table(spark, path, scd2_schema(entity, tracked))
     return read_table(spark, path, staged_schema(entity))

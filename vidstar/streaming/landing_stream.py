@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidstar.functions import parse_utc_timestamp
-from vidstar.jobs.incremental import merge_batch
+from vidstar.jobs.incremental import merge_batch, merge_snapshot_days
 from vidstar.jobs.staging_tables import read_staging, write_append, write_versioned
 from vidstar.operators.staging import stage
 from vidstar.schemas import Entity
@@ -42,12 +42,13 @@ def _landed_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
 def stream_landing_to_staging(spark: SparkSession, landing_dir: str, entity: Entity,
                               staging_path: str, checkpoint: str,
                               files_per_batch: int | None = None) -> None:
-    """Snapshot-load every landed file of ``landing_dir`` into staging, as a stream.
+    """Load every landed file of ``landing_dir`` into staging, as a stream.
 
     Files carry the entity columns and, optionally, ``source_file`` and
     ``file_modified`` of the file they were landed as; without them the
-    stream's own path and modification time are used. Runs until no file
-    is left.
+    stream's own path and modification time are used. A snapshot entity's
+    micro-batch replaces only the days it carries. Runs until no file is
+    left.
     """
     data = entity.landed_schema()
     stream = _landed_stream(spark, landing_dir, data, files_per_batch)
@@ -60,6 +61,9 @@ def stream_landing_to_staging(spark: SparkSession, landing_dir: str, entity: Ent
     def merge(batch: DataFrame, _epoch: int) -> None:
         rows = batch.where(F.col("export_date").isNotNull())
         staged = stage(rows, entity, keep=["file_modified"])
+        if entity.strategy == "snapshot":
+            merge_snapshot_days(spark, staged, entity, staging_path, crawled=False)
+            return
         target = read_staging(spark, staging_path, entity, entity.strategy)
         merged = merge_batch(target, staged, entity, entity.strategy, crawled=False)
         write_versioned(spark, merged, staging_path)
