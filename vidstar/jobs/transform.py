@@ -21,23 +21,30 @@ from vidstar.operators.quality import KeyCheck, Relationship, quality_report
 from vidstar.sources.marks import MarkStore
 from vidstar.sources.tables import read_table, write_table
 
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t, True) for n, t in fields])
+
+
+_S, _D, _L, _I = T.StringType(), T.DateType(), T.LongType(), T.IntegerType()
+
+# Column names and types of the five warehouse tables.
 MODEL_SCHEMAS = {
-    "dim_channel": "channel_id string, channel_name string, description string, "
-                   "published_at date, country string",
-    "dim_date": "d_date date, week int, month int, year int",
-    "dim_video": "video_id string, video_published_at date, video_title string, "
-                 "video_description string, video_duration bigint, playlist_id string, "
-                 "playlist_title string",
-    "fact_channel_overview": "channel_id string, d_date date, view_count bigint, "
-                             "subscriber_count bigint, video_count bigint",
-    "fact_video_detail": "video_id string, d_date date, video_view_count bigint, "
-                         "video_like_count bigint, video_comment_count bigint",
+    "dim_channel": _schema(("channel_id", _S), ("channel_name", _S), ("description", _S),
+                           ("published_at", _D), ("country", _S)),
+    "dim_date": _schema(("d_date", _D), ("week", _I), ("month", _I), ("year", _I)),
+    "dim_video": _schema(("video_id", _S), ("video_published_at", _D), ("video_title", _S),
+                         ("video_description", _S), ("video_duration", _L),
+                         ("playlist_id", _S), ("playlist_title", _S)),
+    "fact_channel_overview": _schema(("channel_id", _S), ("d_date", _D), ("view_count", _L),
+                                     ("subscriber_count", _L), ("video_count", _L)),
+    "fact_video_detail": _schema(("video_id", _S), ("d_date", _D), ("video_view_count", _L),
+                                 ("video_like_count", _L), ("video_comment_count", _L)),
 }
 
 
 def model_schema(name: str) -> T.StructType:
-    return T.StructType.fromDDL(MODEL_SCHEMAS[name]) if hasattr(T.StructType, "fromDDL") \
-        else T._parse_datatype_string(MODEL_SCHEMAS[name])
+    """Schema of a warehouse table."""
+    return MODEL_SCHEMAS[name]
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 
 LANDING_COLUMNS = ("source_file", "file_modified")
 
+_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(),
+          "timestamp": T.TimestampType(), "date": T.DateType()}
+
 
 @dataclass(frozen=True)
 class Entity:
@@ -32,7 +35,7 @@ class Entity:
     def landed_schema(self) -> T.StructType:
         types = dict(self.typed)
         fields = [
-            T.StructField(c, T._parse_datatype_string(types.get(c, "string")), True)
+            T.StructField(c, _TYPES[types.get(c, "string")], True)
             for c in self.columns
         ]
         fields += [
