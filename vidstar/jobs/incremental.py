@@ -41,6 +41,8 @@ class LoadResult:
     files_loaded: int
     old_mark: object
     new_mark: object
+    # Export days replaced in a snapshot table (None for other strategies).
+    days: list[str] | None = None
 
 
 def new_rows(landed: DataFrame, mark) -> DataFrame:
@@ -70,7 +72,7 @@ def merge_batch(target: DataFrame, batch: DataFrame, entity: Entity, strategy: s
 
 
 def merge_snapshot_days(spark: SparkSession, batch: DataFrame, entity: Entity, path: str,
-                        crawled: bool) -> None:
+                        crawled: bool) -> list[str]:
     """Merge a staged batch into a snapshot table, touching only its days.
 
     The batch's export days (a list bounded by the calendar, not by the
@@ -78,13 +80,14 @@ def merge_snapshot_days(spark: SparkSession, batch: DataFrame, entity: Entity, p
     neither read nor written.
     """
     target = read_staging(spark, path, entity, "snapshot")
-    days = [r[0] for r in batch.select("export_date").distinct().collect()]
+    days = sorted(r[0] for r in batch.select("export_date").distinct().collect())
     if not days:
-        return
+        return days
     touched = target.where(F.col("export_date").isin(days))
     merged = merge_batch(touched, batch, entity, "snapshot", crawled)
     checkpoint_dir(spark)
     replace_days(spark, merged.checkpoint(eager=True), path)
+    return days
 
 
 def incremental_load(spark: SparkSession, landed: DataFrame, entity: Entity, staging_path: str,
@@ -106,11 +109,13 @@ def incremental_load(spark: SparkSession, landed: DataFrame, entity: Entity, sta
     keep = ["source_file", "file_modified", *(["fetched_at"] if crawled else [])]
     batch = stage(dated(fresh), entity, keep=keep)
 
+    days = None
     if strategy == "append":
         write_append(batch.drop("file_modified", *(["fetched_at"] if crawled else [])),
                      staging_path)
     elif strategy == "snapshot":
-        merge_snapshot_days(spark, batch.drop("source_file"), entity, staging_path, crawled)
+        days = merge_snapshot_days(spark, batch.drop("source_file"), entity, staging_path,
+                                   crawled)
     else:
         target = read_staging(spark, staging_path, entity, strategy, tracked)
         merged = merge_batch(target, batch.drop("source_file"), entity, strategy, crawled,
@@ -126,4 +131,4 @@ def incremental_load(spark: SparkSession, landed: DataFrame, entity: Entity, sta
     if new_mark is not None and new_mark != old_mark:
         marks.save(entity.name, "file", new_mark)
     table = read_staging(spark, staging_path, entity, strategy, tracked)
-    return LoadResult(table, stats["files"], old_mark, new_mark)
+    return LoadResult(table, stats["files"], old_mark, new_mark, days)

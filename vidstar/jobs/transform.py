@@ -1,8 +1,11 @@
 """Transform job: the star schema, its data tests and a daily run of everything.
 
-The five models only read staging inputs, so they are independent; each is
-written as a new version of its warehouse table, and the ten data tests run
-on the written tables, after all five exist.
+The five models only read staging inputs, so they are independent. The
+three dimensions (one row per channel, day or video) are written as a new
+version of their table on every build. The two facts are partitioned by
+day: a full build writes every day, and a build given the days a run
+loaded rewrites only those, so a daily build does not grow with history.
+The ten data tests run on the written tables, after all five exist.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +21,7 @@ from pyspark.sql import types as T
 from vidstar.jobs import ingest
 from vidstar.jobs.concurrency import run_side_by_side
 from vidstar.operators import star
+from vidstar.operators.staging import dated
 from vidstar.operators.quality import KeyCheck, Relationship, quality_report
 from vidstar.sources.marks import MarkStore
 from vidstar.sources.tables import read_table, write_table
@@ -58,15 +63,28 @@ class Sources:
     video_playlists: DataFrame
 
 
-def build_models(src: Sources) -> dict[str, DataFrame]:
-    """The three dimensions and two facts as lazy DataFrames."""
+FACTS = ("fact_channel_overview", "fact_video_detail")
+
+
+def _on_days(rows: DataFrame, days: list[str] | None) -> DataFrame:
+    """Rows of the given export days only (all rows when ``days`` is None)."""
+    if days is None:
+        return rows
+    return dated(rows).where(F.col("export_date").isin(list(days)))
+
+
+def build_models(src: Sources, days: list[str] | None = None) -> dict[str, DataFrame]:
+    """The three dimensions and two facts as lazy DataFrames.
+
+    With ``days`` (``yyyyMMdd`` export days) the facts cover those days only.
+    """
     return {
         "dim_channel": star.dim_channel(src.channel_overview),
         "dim_date": star.dim_date(src.channel_overview),
         "dim_video": star.dim_video(src.all_videos, src.video_playlists, src.playlist,
                                     src.video_details),
-        "fact_channel_overview": star.fact_channel_overview(src.channel_overview),
-        "fact_video_detail": star.fact_video_detail(src.video_details),
+        "fact_channel_overview": star.fact_channel_overview(_on_days(src.channel_overview, days)),
+        "fact_video_detail": star.fact_video_detail(_on_days(src.video_details, days)),
     }
 
 
@@ -90,26 +108,49 @@ def tests_for(models: dict[str, DataFrame]) -> tuple[list[KeyCheck], list[Relati
     return keys, rels
 
 
+def write_fact_days(df: DataFrame, path: str) -> None:
+    """Replace the fact table's partitions of the days present in ``df``."""
+    (df.write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("d_date")
+     .parquet(path))
+
+
+def read_fact(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every day of a fact table (empty, with its schema, when missing)."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def write_models(spark: SparkSession, models: dict[str, DataFrame], warehouse: str) -> None:
-    """Write every model as the next version of its warehouse table, side by side."""
-    run_side_by_side({
-        name: (lambda n=name, df=df: write_table(spark, df, f"{warehouse}/{n}"))
-        for name, df in models.items()
-    })
+    """Write every model to its warehouse table, the five side by side."""
+    def writer(name: str, df: DataFrame):
+        if name in FACTS:
+            return lambda: write_fact_days(df, f"{warehouse}/{name}")
+        return lambda: write_table(spark, df, f"{warehouse}/{name}")
+
+    run_side_by_side({name: writer(name, df) for name, df in models.items()})
 
 
 def read_models(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
-    """The current version of each warehouse table."""
-    return {name: read_table(spark, f"{warehouse}/{name}", model_schema(name))
-            for name in MODEL_SCHEMAS}
+    """The current content of each warehouse table."""
+    return {
+        name: (read_fact if name in FACTS else read_table)(
+            spark, f"{warehouse}/{name}", model_schema(name))
+        for name in MODEL_SCHEMAS
+    }
 
 
-def build_star_schema(spark: SparkSession, src: Sources, warehouse: str) -> DataFrame:
+def build_star_schema(spark: SparkSession, src: Sources, warehouse: str,
+                      days: list[str] | None = None) -> DataFrame:
     """Build and write the five models, then run the ten tests on the written tables.
 
-    Returns the test report: one row per test with its failure count.
+    ``days`` limits the fact rebuild to those export days. Returns the test
+    report: one row per test with its failure count.
     """
-    write_models(spark, build_models(src), warehouse)
+    write_models(spark, build_models(src, days), warehouse)
     keys, rels = tests_for(read_models(spark, warehouse))
     return quality_report(keys, rels)
 
@@ -159,5 +200,6 @@ def daily_channel_run(spark: SparkSession, pages: DataFrame, history: History,
     })
     src = Sources(first["ch"].table, second["av"].table, third["vd"].table, first["pl"].table,
                   second["vp"].table)
-    report = build_star_schema(spark, src, ws.warehouse)
+    days = sorted(set(first["ch"].days or []) | set(third["vd"].days or []))
+    report = build_star_schema(spark, src, ws.warehouse, days)
     return report.withColumn("run_date", F.lit(run_date))
