@@ -1,6 +1,7 @@
 """Saved API pages: good items, quarantine and the six flattenings match SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.sql_compare import assert_same
 from vidstar.plans import api
@@ -48,3 +49,21 @@ def test_bad_pages_are_reported_not_read(spark):
     bad = {r.page_id: (r.reason, r.error_code) for r in quarantine_failed_pages(pages).collect()}
     assert bad == {2: ("error", 403), 3: ("unparsable", None), 4: ("no_items", None),
                    5: ("unparsable", None)}
+
+
+def test_pages_saved_as_json_lines(spark, scratch):
+    import os
+
+    from vidstar.operators.flatten import flatten_video_details
+    from vidstar.sources.api_pages import quarantine_failed_pages, read_json_pages
+
+    # Made-up saved responses for the test: one good page, one truncated line.
+    path = os.path.join(scratch, "pages.jsonl")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('{"items":[{"id":"v1","contentDetails":{"duration":"PT1M1S"},'
+                '"statistics":{"viewCount":"7"}}]}\n')
+        f.write('{"items":[{"id":\n')
+    pages = read_json_pages(spark, path).withColumn("resource", F.lit("videos"))
+    rows = flatten_video_details(pages).collect()
+    assert [(r.video_id, r.video_duration, r.video_view_count) for r in rows] == [("v1", 61, "7")]
+    assert [r.reason for r in quarantine_failed_pages(pages).collect()] == ["unparsable"]

@@ -64,14 +64,18 @@ def _utc_text(mark: dt.datetime) -> str:
 
 def read_landing_files(spark: SparkSession, root: str, entity: str,
                        schema: T.StructType,
-                       modified_after: dt.datetime | None = None) -> DataFrame:
+                       modified_after: dt.datetime | None = None,
+                       skip_corrupt_files: bool = False) -> DataFrame:
     """Landed rows of an entity with ``source_file``, ``file_modified`` and
     ``export_date`` from each file's location.
 
     ``schema`` lists the entity columns; the scan reads only those, and an
     empty or missing landing area gives an empty frame with that schema.
     With ``modified_after`` (UTC when naive), files last modified at or
-    before that second are skipped while listing.
+    before that second are skipped while listing. ``skip_corrupt_files``
+    reads past files Spark cannot open, such as zero-column files some
+    writers leave for an empty batch; it is off by default because it also
+    hides real damage.
     """
     cols = [f for f in schema.fields if f.name not in ("source_file", "file_modified")]
     data_schema = T.StructType(cols)
@@ -84,6 +88,8 @@ def read_landing_files(spark: SparkSession, root: str, entity: str,
     if modified_after is not None:
         reader = reader.option("modifiedAfter", _utc_text(modified_after)).option(
             "timeZone", "UTC")
+    if skip_corrupt_files:
+        reader = reader.option("ignoreCorruptFiles", "true")
     scan = reader.parquet(path)
     rows = scan.select(
         *[c.name for c in cols],
