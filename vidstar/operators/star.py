@@ -26,9 +26,6 @@ from vidstar.functions import (
 from vidstar.operators.staging import dated, latest_per_key, staged_snapshot, staged_upsert
 from vidstar.schemas import ALL_VIDEOS, CHANNEL_OVERVIEW, PLAYLIST, VIDEO_DETAILS, VIDEO_PLAYLISTS
 
-CHANNEL_ATTRIBUTES = ("channel_id", "channel_name", "description", "published_at", "country")
-
-
 def _dated_columns(df: DataFrame, *cols: str) -> DataFrame:
     """Dated rows with only ``cols`` and what is needed to date them.
 
@@ -39,7 +36,8 @@ def _dated_columns(df: DataFrame, *cols: str) -> DataFrame:
     return dated(df.select(*cols, *extra))
 
 
-def _channel_attributes(staged: DataFrame) -> list:
+def _channel_attributes() -> list:
+    """The channel attribute columns, with the publish time as a UTC date."""
     return [
         "channel_id",
         "channel_name",
@@ -56,14 +54,14 @@ def dim_channel(channel_overview: DataFrame) -> DataFrame:
     repeats; the uniqueness check reports it.
     """
     staged = staged_snapshot(channel_overview, CHANNEL_OVERVIEW)
-    return staged.select(*_channel_attributes(staged)).distinct()
+    return staged.select(*_channel_attributes()).distinct()
 
 
 def dim_channel_latest(channel_overview: DataFrame) -> DataFrame:
     """One row per channel, from its newest snapshot."""
     staged = staged_snapshot(channel_overview, CHANNEL_OVERVIEW)
     newest = latest_per_key(staged, ["channel_id"], [F.col("export_date").desc()])
-    return newest.select(*_channel_attributes(newest))
+    return newest.select(*_channel_attributes())
 
 
 def dim_date(channel_overview: DataFrame) -> DataFrame:
@@ -166,23 +164,39 @@ def dim_video(all_videos: DataFrame, video_playlists: DataFrame, playlist: DataF
               video_details: DataFrame) -> DataFrame:
     """Video attributes with duration, resolved playlist and its title.
 
-    A video whose duration changed has one row per duration. Rows are
-    distinct by construction (one staged row per video, distinct durations),
-    so no extra de-duplication shuffle is needed.
+    A video whose duration changed has one row per duration. One chain of
+    joins: staged uploads, playlist entries and distinct durations are all
+    keyed by video, so they share one partitioning; the playlist title is
+    joined last on the resolved playlist. Rows are distinct by construction
+    (one staged row per video, distinct durations).
     """
     videos = staged_videos(all_videos).select(
         "video_id",
         to_day("video_published_at").alias("video_published_at"),
         "video_title",
         "video_description",
+        F.col("playlist_id").alias("_uploads"),
+    )
+    entries = staged_upsert(video_playlists, VIDEO_PLAYLISTS).select(
+        "video_id", F.col("playlist_id").alias("_listed"), F.lit(True).alias("_in"))
+    durations = (
+        _dated_columns(video_details, "video_id", "video_duration")
+        .select("video_id", F.col("video_duration").cast("bigint").alias("video_duration"))
+        .distinct()
+    )
+    titles = staged_upsert(playlist, PLAYLIST).select(
+        "playlist_id", "playlist_title", F.lit(True).alias("_known"))
+    resolved = (
+        videos.join(entries, "video_id", "left")
+        .join(durations, "video_id", "left")
+        .withColumn("playlist_id", F.when(F.col("_in").isNotNull(), F.col("_listed"))
+                    .otherwise(F.col("_uploads")))
     )
-    playlists = lookup_playlist_title(resolve_playlist(all_videos, video_playlists), playlist)
-    durations = lookup_duration(all_videos, video_details).select("video_id", "video_duration")
-    return (
-        videos.join(durations, "video_id", "left")
-        .join(playlists, "video_id", "left")
-        .select("video_id", "video_published_at", "video_title", "video_description",
-                "video_duration", "playlist_id", "playlist_title")
+    return resolved.join(titles, "playlist_id", "left").select(
+        "video_id", "video_published_at", "video_title", "video_description",
+        "video_duration", "playlist_id",
+        F.when(F.col("_known").isNotNull(), F.col("playlist_title"))
+        .otherwise(F.lit("Other")).alias("playlist_title"),
     )
 
 
