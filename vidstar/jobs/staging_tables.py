@@ -5,7 +5,7 @@
   own replaceable partition, so replaying a batch after a crash replaces
   its rows instead of adding them again.
 * ``snapshot`` tables are partitioned by ``export_date``: a load reads only
-  the days its batch touches (dynamic partition pruning), merges them, cuts
+  the days its batch touches (a filter on the partition column), merges them, cuts
   the lineage with a reliable checkpoint and replaces just those days, so a
   daily load costs one day, not the whole history.
 * ``upsert`` and ``scd2`` tables (one row per key or version, dimension

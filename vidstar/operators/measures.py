@@ -37,14 +37,26 @@ def selected_dates(dim_date: DataFrame, lo: DateLike = None, hi: DateLike = None
     return dim_date.select("d_date").where(in_range("d_date", lo, hi))
 
 
+def period_bounds(dim_date: DataFrame, lo: DateLike = None,
+                  hi: DateLike = None) -> tuple[Column, Column]:
+    """Least and greatest selected dates from one scalar subquery.
+
+    Both ends are fields of the same subquery, which Spark runs once and
+    uses as a constant wherever either end appears.
+    """
+    bounds = selected_dates(dim_date, lo, hi).agg(
+        F.struct(F.min("d_date").alias("first"), F.max("d_date").alias("last"))).scalar()
+    return bounds.getField("first"), bounds.getField("last")
+
+
 def first_date(dim_date: DataFrame, lo: DateLike = None, hi: DateLike = None) -> Column:
     """Least selected date, as a scalar subquery."""
-    return selected_dates(dim_date, lo, hi).agg(F.min("d_date")).scalar()
+    return period_bounds(dim_date, lo, hi)[0]
 
 
 def last_date(dim_date: DataFrame, lo: DateLike = None, hi: DateLike = None) -> Column:
     """Greatest selected date, as a scalar subquery."""
-    return selected_dates(dim_date, lo, hi).agg(F.max("d_date")).scalar()
+    return period_bounds(dim_date, lo, hi)[1]
 
 
 def on_selected_dates(fact: DataFrame, dim_date: DataFrame, lo: DateLike = None,
@@ -75,7 +87,7 @@ def change_from_previous(value: str, partition: Sequence[str], order: str = "d_d
 def select_period(fact_channel: DataFrame, dim_date: DataFrame, lo: DateLike = None,
                   hi: DateLike = None) -> DataFrame:
     """Channel fact rows in the range, flagging the first and last selected dates."""
-    first, last = first_date(dim_date, lo, hi), last_date(dim_date, lo, hi)
+    first, last = period_bounds(dim_date, lo, hi)
     rows = fact_channel.where(in_range("d_date", lo, hi))
     return rows.select(
         "channel_id",
@@ -197,7 +209,7 @@ def views_gained_per_video(fact_video: DataFrame, dim_date: DataFrame, lo: DateL
     One row per video with a fact row in the range (partial aggregation on
     the map side, so a video's many daily rows never travel together).
     """
-    first, last = first_date(dim_date, lo, hi), last_date(dim_date, lo, hi)
+    first, last = period_bounds(dim_date, lo, hi)
     rows = on_selected_dates(fact_video, dim_date, lo, hi)
     return rows.groupBy("video_id").agg(
         F.sum(F.when(F.col("d_date") == last, F.col("video_view_count"))).alias("on_last"),
