@@ -47,12 +47,13 @@ def write_append(batch: DataFrame, path: str, keep_source: bool = False) -> None
     """Write staged rows into their files' partitions, replacing those only.
 
     ``batch`` carries ``source_file`` for the partition value; it is stored
-    as a column too when ``keep_source`` is set. Each task writes the rows
-    it holds (no shuffle), so one very large landing file is written by
-    many tasks.
+    as a column too when ``keep_source`` is set. Rows are rebalanced by
+    file partition, so one very large landing file is split over several
+    tasks and small ones share a task.
     """
     rows = batch.withColumn(FILE_PARTITION, file_partition())
     (rows.drop(*([] if keep_source else ["source_file"]))
+     .hint("rebalance", FILE_PARTITION)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(FILE_PARTITION)
@@ -87,7 +88,8 @@ def replace_days(spark: SparkSession, days: DataFrame, path: str) -> None:
     ``days`` is the merged content of those days, already cut from the
     table's lineage, so the write never overwrites what it reads.
     """
-    (days.write.mode("overwrite")
+    (days.hint("rebalance", "export_date")
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("export_date")
      .parquet(path))

@@ -110,7 +110,8 @@ def tests_for(models: dict[str, DataFrame]) -> tuple[list[KeyCheck], list[Relati
 
 def write_fact_days(df: DataFrame, path: str) -> None:
     """Replace the fact table's partitions of the days present in ``df``."""
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", "d_date")
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("d_date")
      .parquet(path))

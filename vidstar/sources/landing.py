@@ -37,8 +37,9 @@ def write_landing(batch: DataFrame, root: str, entity: str,
 
     Either ``run_date`` (one day; an empty batch still writes its schema) or
     ``date_col`` (a date column; every day present is replaced) names the
-    day. Rows of a day are written by the tasks that hold them, so a large
-    day is never funnelled through one task.
+    day. Rows are rebalanced by day before the write: adaptive execution
+    splits a large day over several tasks and merges small days, so files
+    come out near the advisory size rather than one per task and day.
     """
     target = f"{root.rstrip('/')}/{entity}"
     if run_date is not None:
@@ -50,6 +51,7 @@ def write_landing(batch: DataFrame, root: str, entity: str,
         raise ValueError("write_landing needs run_date or date_col")
     stamped = batch.select("*", *partition_stamp(F.col(date_col)))
     (stamped.drop(date_col)
+     .hint("rebalance", "year", "month", "day")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month", "day")
