@@ -109,15 +109,18 @@ def scd2_versions(rows: DataFrame, keys: Sequence[str], tracked: Sequence[str],
                   as_of: str, order: Sequence[str] = ()) -> DataFrame:
     """Type-2 versions from rows seen at ``as_of`` dates, all at once.
 
-    Per key, rows are read in ``(as_of, *order)`` order; a row opens a new
+    Per key, rows are read in ``(as_of, *order, *tracked)`` order; a row opens a new
     version when its tracked values differ (NULL-safe, exactly) from the
     row before. A version ends the day before the next one starts, but not
     before its own start; the last version is open and active. Equal to
     loading the days one by one with :func:`load_scd2`.
     """
     keys, tracked = list(keys), list(tracked)
+    # Rows tied on every ordering column are taken in order of their values,
+    # so the result is the same however the rows arrive.
     w = Window.partitionBy(*keys).orderBy(
-        F.col(as_of).asc(), *[F.col(c).asc_nulls_first() for c in order])
+        F.col(as_of).asc(), *[F.col(c).asc_nulls_first() for c in order],
+        *[F.col(c).asc_nulls_first() for c in tracked])
     prev = [F.lag(c).over(w).alias(f"_prev_{c}") for c in tracked]
     marked = rows.select(*keys, *tracked, as_of, *prev,
                          F.row_number().over(w).alias("_rn"))
@@ -148,7 +151,9 @@ def load_scd2(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     keys, tracked, order = list(keys), list(tracked), list(order)
     active = target.where("is_active")
     closed = target.where(~F.col("is_active"))
-    b = batch.select(*keys, *tracked, as_of.cast("date").alias("_as_of"), *order)
+    # Copies of a row carry no new information; collapsing them first keeps
+    # a key with many repeated rows from crowding one window task.
+    b = batch.select(*keys, *tracked, as_of.cast("date").alias("_as_of"), *order).distinct()
     starts = active.select(*keys, F.col("start_date").alias("_active_start"))
     b = b.join(starts, keys, "left")
     late = b.where(F.col("_as_of") < F.col("_active_start"))

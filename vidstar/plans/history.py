@@ -55,9 +55,11 @@ LOAD_SCD2_SQL = STAR_SCHEMA_CTES + (
     ", r AS (SELECT DISTINCT video_id, " + ", ".join(VIDEO_TRACKED)
     + ", CAST(strptime(export_date, '%Y%m%d') AS DATE) AS as_of, file_modified"
     " FROM av_l WHERE export_date IS NOT NULL)"
-) + _versions_sql("r", list(VIDEO_TRACKED), "as_of, file_modified NULLS FIRST")
+) + _versions_sql(
+    "r", list(VIDEO_TRACKED),
+    "as_of, file_modified NULLS FIRST, " + ", ".join(f"{c} NULLS FIRST" for c in VIDEO_TRACKED))
 
 VIDEO_TITLE_HISTORY_SQL = STAR_SCHEMA_CTES + (
     ", r AS (SELECT video_id, video_title, CAST(strptime(export_date, '%Y%m%d') AS DATE) AS as_of"
     " FROM vd_s)"
-) + _versions_sql("r", ["video_title"], "as_of")
+) + _versions_sql("r", ["video_title"], "as_of, video_title NULLS FIRST")

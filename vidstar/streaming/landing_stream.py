@@ -107,14 +107,15 @@ def keep_after_running_mark(batch: DataFrame, time_text: str, mark) -> tuple[Dat
 def stream_comment_increments(spark: SparkSession, landing_dir: str, entity: Entity,
                               output_path: str, report_path: str, marks: MarkStore,
                               checkpoint: str, mark_name: str = "video_comments_stream",
-                              files_per_batch: int | None = None) -> None:
+                              files_per_batch: int = 1000) -> None:
     """Append comments from a file stream, dropping rows at or before the mark.
 
     Kept rows are written into their file's partition of ``output_path``
     (so a replayed batch replaces, never adds), the number of late rows per
     file is written to ``report_path``, and the event-time mark is saved
     after each appended batch. A restart resumes from the saved mark and
-    the stream's file progress.
+    the stream's file progress. ``files_per_batch`` bounds the per-file mark
+    list that each micro-batch broadcasts; the result does not depend on it.
     """
     data = entity.landed_schema()
     stream = _landed_stream(spark, landing_dir, data, files_per_batch)
