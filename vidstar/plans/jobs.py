@@ -59,9 +59,15 @@ def publish_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_day(pages: DataFrame) -> dt.date:
-    """The run date of a crawl: the UTC day of its last fetched page."""
-    day = pages.agg(F.to_date(F.max("fetched_at"))).collect()[0][0]
-    return day or dt.date.today()
+    """The run date of a crawl: the UTC day of its last fetched page.
+
+    Taken from the instant in microseconds, so the session time zone does
+    not move it.
+    """
+    micros = pages.agg(F.unix_micros(F.max("fetched_at"))).collect()[0][0]
+    if micros is None:
+        return dt.datetime.now(dt.timezone.utc).date()
+    return dt.datetime.fromtimestamp(micros / 1e6, tz=dt.timezone.utc).date()
 
 
 def _run(spark: SparkSession, data_dir: str, job, entity: str) -> DataFrame:
