@@ -17,7 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidstar.jobs.staging_tables import (
+    DEFAULT_BUCKETS,
+    KEY_BUCKET,
+    key_bucket,
+    read_buckets,
     read_staging,
+    replace_buckets,
     replace_days,
     write_append,
     write_versioned,
@@ -90,6 +95,26 @@ def merge_snapshot_days(spark: SparkSession, batch: DataFrame, entity: Entity, p
     return days
 
 
+def merge_upsert_buckets(spark: SparkSession, batch: DataFrame, entity: Entity, path: str,
+                         crawled: bool, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge a staged batch into an upsert table, touching only its key buckets.
+
+    The list of touched buckets is at most ``buckets`` long; the target is
+    read for those buckets only (a partition filter), merged, cut from its
+    lineage with a reliable checkpoint and written back over those buckets.
+    """
+    keyed = batch.withColumn(KEY_BUCKET, key_bucket(entity.keys, buckets))
+    touched_ids = [r[0] for r in keyed.select(KEY_BUCKET).distinct().collect()]
+    if not touched_ids:
+        return
+    target = read_buckets(spark, path, entity, touched_ids)
+    merged = merge_batch(target.drop(KEY_BUCKET), keyed.drop(KEY_BUCKET), entity, "upsert",
+                         crawled)
+    checkpoint_dir(spark)
+    out = merged.withColumn(KEY_BUCKET, key_bucket(entity.keys, buckets))
+    replace_buckets(out.checkpoint(eager=True), path)
+
+
 def incremental_load(spark: SparkSession, landed: DataFrame, entity: Entity, staging_path: str,
                      marks: MarkStore, strategy: str | None = None,
                      tracked: tuple[str, ...] | None = None) -> LoadResult:
@@ -116,6 +141,8 @@ def incremental_load(spark: SparkSession, landed: DataFrame, entity: Entity, sta
     elif strategy == "snapshot":
         days = merge_snapshot_days(spark, batch.drop("source_file"), entity, staging_path,
                                    crawled)
+    elif strategy == "upsert":
+        merge_upsert_buckets(spark, batch.drop("source_file"), entity, staging_path, crawled)
     else:
         target = read_staging(spark, staging_path, entity, strategy, tracked)
         merged = merge_batch(target, batch.drop("source_file"), entity, strategy, crawled,

@@ -8,9 +8,12 @@
   the days its batch touches (a filter on the partition column), merges them, cuts
   the lineage with a reliable checkpoint and replaces just those days, so a
   daily load costs one day, not the whole history.
-* ``upsert`` and ``scd2`` tables (one row per key or version, dimension
-  sized) are versioned folders (see ``vidstar.sources.tables``): a load
-  writes the merged table as a new version, never over the one it reads.
+* ``upsert`` tables are partitioned into hash buckets of the key: a load
+  reads and replaces only the buckets its batch's keys fall into, the same
+  way, so a small batch does not rewrite the whole table.
+* ``scd2`` tables (one row per version, dimension sized) are versioned
+  folders (see ``vidstar.sources.tables``): a load writes the merged table
+  as a new version, never over the one it reads.
 """
 
 from __future__ import annotations
@@ -24,6 +27,15 @@ from vidstar.schemas import Entity, staged_schema
 from vidstar.sources.tables import read_table, write_table
 
 FILE_PARTITION = "load_file"
+KEY_BUCKET = "key_bucket"
+# Hash buckets of an upsert table; size so that one bucket holds a few
+# hundred megabytes at the table's expected size.
+DEFAULT_BUCKETS = 16
+
+
+def key_bucket(keys: tuple[str, ...] | list[str], buckets: int = DEFAULT_BUCKETS):
+    """Bucket of a row's key: a stable hash of the key columns modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
 def scd2_schema(entity: Entity, tracked: tuple[str, ...] | None = None) -> T.StructType:
@@ -95,6 +107,29 @@ def replace_days(spark: SparkSession, days: DataFrame, path: str) -> None:
      .parquet(path))
 
 
+def read_buckets(spark: SparkSession, path: str, entity: Entity,
+                 buckets: list[int] | None = None) -> DataFrame:
+    """An upsert table (or only some of its buckets), with its bucket column."""
+    schema = staged_schema(entity)
+    full = T.StructType([*schema.fields, T.StructField(KEY_BUCKET, T.IntegerType())])
+    try:
+        rows = spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+    if buckets is not None:
+        rows = rows.where(F.col(KEY_BUCKET).isin(buckets))
+    return rows
+
+
+def replace_buckets(rows: DataFrame, path: str) -> None:
+    """Replace the upsert table's buckets present in ``rows``."""
+    (rows.hint("rebalance", KEY_BUCKET)
+     .write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(KEY_BUCKET)
+     .parquet(path))
+
+
 def read_staging(spark: SparkSession, path: str, entity: Entity, strategy: str,
                  tracked: tuple[str, ...] | None = None) -> DataFrame:
     """The current staging table of an entity under the given strategy."""
@@ -102,6 +137,8 @@ def read_staging(spark: SparkSession, path: str, entity: Entity, strategy: str,
         return read_append(spark, path, entity)
     if strategy == "snapshot":
         return read_snapshot(spark, path, entity)
+    if strategy == "upsert":
+        return read_buckets(spark, path, entity).drop(KEY_BUCKET)
     if strategy == "scd2":
         return read_table(spark, path, scd2_schema(entity, tracked))
     return read_table(spark, path, staged_schema(entity))
