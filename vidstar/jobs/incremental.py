@@ -24,8 +24,8 @@ from vidstar.jobs.staging_tables import (
     read_staging,
     replace_buckets,
     replace_days,
+    scd2_schema,
     write_append,
-    write_versioned,
 )
 from vidstar.operators.loads import load_scd2, load_snapshot, load_upsert
 from vidstar.operators.staging import dated, order_columns, stage
@@ -96,20 +96,24 @@ def merge_snapshot_days(spark: SparkSession, batch: DataFrame, entity: Entity, p
 
 
 def merge_upsert_buckets(spark: SparkSession, batch: DataFrame, entity: Entity, path: str,
-                         crawled: bool, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge a staged batch into an upsert table, touching only its key buckets.
-
-    The list of touched buckets is at most ``buckets`` long; the target is
-    read for those buckets only (a partition filter), merged, cut from its
-    lineage with a reliable checkpoint and written back over those buckets.
+                         crawled: bool, buckets: int = DEFAULT_BUCKETS,
+                         strategy: str = "upsert",
+                         tracked: tuple[str, ...] | None = None) -> None:
+    """Merge a staged batch into a key-bucketed table, touching only its buckets.
+
+    Used for upsert and type-2 tables. The list of touched buckets is at
+    most ``buckets`` long; the target is read for those buckets only (a
+    partition filter), merged, cut from its lineage with a reliable
+    checkpoint and written back over those buckets.
     """
     keyed = batch.withColumn(KEY_BUCKET, key_bucket(entity.keys, buckets))
     touched_ids = [r[0] for r in keyed.select(KEY_BUCKET).distinct().collect()]
     if not touched_ids:
         return
-    target = read_buckets(spark, path, entity, touched_ids)
-    merged = merge_batch(target.drop(KEY_BUCKET), keyed.drop(KEY_BUCKET), entity, "upsert",
-                         crawled)
+    schema = scd2_schema(entity, tracked) if strategy == "scd2" else None
+    target = read_buckets(spark, path, entity, touched_ids, schema=schema)
+    merged = merge_batch(target.drop(KEY_BUCKET), keyed.drop(KEY_BUCKET), entity, strategy,
+                         crawled, tracked)
     checkpoint_dir(spark)
     out = merged.withColumn(KEY_BUCKET, key_bucket(entity.keys, buckets))
     replace_buckets(out.checkpoint(eager=True), path)
@@ -141,13 +145,9 @@ def incremental_load(spark: SparkSession, landed: DataFrame, entity: Entity, sta
     elif strategy == "snapshot":
         days = merge_snapshot_days(spark, batch.drop("source_file"), entity, staging_path,
                                    crawled)
-    elif strategy == "upsert":
-        merge_upsert_buckets(spark, batch.drop("source_file"), entity, staging_path, crawled)
     else:
-        target = read_staging(spark, staging_path, entity, strategy, tracked)
-        merged = merge_batch(target, batch.drop("source_file"), entity, strategy, crawled,
-                             tracked)
-        write_versioned(spark, merged, staging_path)
+        merge_upsert_buckets(spark, batch.drop("source_file"), entity, staging_path, crawled,
+                             strategy=strategy, tracked=tracked)
 
     # The mark is the greatest file time read, saved only after the write.
     stats = fresh.agg(

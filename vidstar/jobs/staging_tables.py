@@ -8,12 +8,10 @@
   the days its batch touches (a filter on the partition column), merges them, cuts
   the lineage with a reliable checkpoint and replaces just those days, so a
   daily load costs one day, not the whole history.
-* ``upsert`` tables are partitioned into hash buckets of the key: a load
-  reads and replaces only the buckets its batch's keys fall into, the same
-  way, so a small batch does not rewrite the whole table.
-* ``scd2`` tables (one row per version, dimension sized) are versioned
-  folders (see ``vidstar.sources.tables``): a load writes the merged table
-  as a new version, never over the one it reads.
+* ``upsert`` and ``scd2`` tables are partitioned into hash buckets of the
+  key (every version of a key lives in its key's bucket): a load reads and
+  replaces only the buckets its batch's keys fall into, the same way, so a
+  small batch does not rewrite the whole table.
 """
 
 from __future__ import annotations
@@ -24,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidstar.schemas import Entity, staged_schema
-from vidstar.sources.tables import read_table, write_table
 
 FILE_PARTITION = "load_file"
 KEY_BUCKET = "key_bucket"
@@ -108,9 +105,10 @@ def replace_days(spark: SparkSession, days: DataFrame, path: str) -> None:
 
 
 def read_buckets(spark: SparkSession, path: str, entity: Entity,
-                 buckets: list[int] | None = None) -> DataFrame:
-    """An upsert table (or only some of its buckets), with its bucket column."""
-    schema = staged_schema(entity)
+                 buckets: list[int] | None = None,
+                 schema: T.StructType | None = None) -> DataFrame:
+    """A bucketed table (or only some of its buckets), with its bucket column."""
+    schema = schema or staged_schema(entity)
     full = T.StructType([*schema.fields, T.StructField(KEY_BUCKET, T.IntegerType())])
     try:
         rows = spark.read.schema(full).parquet(path)
@@ -140,10 +138,6 @@ def read_staging(spark: SparkSession, path: str, entity: Entity, strategy: str,
     if strategy == "upsert":
         return read_buckets(spark, path, entity).drop(KEY_BUCKET)
     if strategy == "scd2":
-        return read_table(spark, path, scd2_schema(entity, tracked))
-    return read_table(spark, path, staged_schema(entity))
-
-
-def write_versioned(spark: SparkSession, df: DataFrame, path: str) -> str:
-    """Write a merged staging table as its next version."""
-    return write_table(spark, df, path)
+        return read_buckets(spark, path, entity,
+                            schema=scd2_schema(entity, tracked)).drop(KEY_BUCKET)
+    raise ValueError(f"unknown load strategy {strategy!r}")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidstar.functions import parse_utc_timestamp
-from vidstar.jobs.incremental import merge_batch, merge_snapshot_days, merge_upsert_buckets
-from vidstar.jobs.staging_tables import read_staging, write_append, write_versioned
+from vidstar.jobs.incremental import merge_snapshot_days, merge_upsert_buckets
+from vidstar.jobs.staging_tables import write_append
 from vidstar.operators.staging import stage
 from vidstar.schemas import Entity
 from vidstar.sources.landing import landing_export_date
@@ -64,12 +64,8 @@ def stream_landing_to_staging(spark: SparkSession, landing_dir: str, entity: Ent
         if entity.strategy == "snapshot":
             merge_snapshot_days(spark, staged, entity, staging_path, crawled=False)
             return
-        if entity.strategy == "upsert":
-            merge_upsert_buckets(spark, staged, entity, staging_path, crawled=False)
-            return
-        target = read_staging(spark, staging_path, entity, entity.strategy)
-        merged = merge_batch(target, staged, entity, entity.strategy, crawled=False)
-        write_versioned(spark, merged, staging_path)
+        merge_upsert_buckets(spark, staged, entity, staging_path, crawled=False,
+                             strategy=entity.strategy)
 
     query = (
         landed.writeStream.foreachBatch(merge)
