@@ -136,12 +136,12 @@ def write_models(spark: SparkSession, models: dict[str, DataFrame], warehouse: s
 
 
 def read_models(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
-    """The current content of each warehouse table."""
-    return {
-        name: (read_fact if name in FACTS else read_table)(
-            spark, f"{warehouse}/{name}", model_schema(name))
-        for name in MODEL_SCHEMAS
-    }
+    """The current content of each warehouse table (versions looked up side by side)."""
+    def reader(name: str):
+        read = read_fact if name in FACTS else read_table
+        return lambda: read(spark, f"{warehouse}/{name}", model_schema(name))
+
+    return run_side_by_side({name: reader(name) for name in MODEL_SCHEMAS})
 
 
 def build_star_schema(spark: SparkSession, src: Sources, warehouse: str,
