@@ -15,6 +15,7 @@ import sys
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments and run the command; returns the exit status."""
     parser = argparse.ArgumentParser(prog="vidstar")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the query names")
