@@ -77,11 +77,14 @@ def _crawl_schema(entity: Entity) -> T.StructType:
 
 
 def land_crawl(spark: SparkSession, crawl: DataFrame, entity: Entity, ws: Workspace,
-               run_date: dt.date) -> DataFrame:
-    """Write crawl rows as the run date's landing file and read them back landed."""
+               run_date: dt.date, sub_location: str | None = None) -> DataFrame:
+    """Write crawl rows as the run date's landing file and read them back landed.
+
+    ``sub_location`` keeps an incremental batch in its own folder of the day.
+    """
     schema = _crawl_schema(entity)
     rows = crawl.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    write_landing(rows, ws.landing, entity.name, run_date=run_date)
+    write_landing(rows, ws.landing, entity.name, run_date=run_date, sub_location=sub_location)
     return read_landing_files(spark, ws.landing, entity.name, schema)
 
 
@@ -94,9 +97,9 @@ def landing_area(history: DataFrame, crawl_landed: DataFrame, entity: Entity) ->
 
 def ingest_entity(spark: SparkSession, entity: Entity, crawl: DataFrame, history: DataFrame,
                   ws: Workspace, marks: MarkStore, run_date: dt.date,
-                  strategy: str | None = None) -> LoadResult:
+                  strategy: str | None = None, sub_location: str | None = None) -> LoadResult:
     """Land one entity's crawl and load all new landed files into staging."""
-    landed_crawl = land_crawl(spark, crawl, entity, ws, run_date)
+    landed_crawl = land_crawl(spark, crawl, entity, ws, run_date, sub_location)
     area = landing_area(history, landed_crawl, entity)
     return incremental_load(spark, area, entity, ws.staging(entity.name), marks, strategy)
 
@@ -173,7 +176,12 @@ def ingest_comment_threads(spark, pages, comment_history, reply_history, ws: Wor
     def load(entity: Entity, crawl: DataFrame, history: DataFrame, col: str):
         mark = _event_mark(marks, history, entity.name, col)
         taken = after_mark(crawl, col, mark)
-        result = ingest_entity(spark, entity, taken, history, ws, marks, run_date)
+        # The batch is named by the mark it was taken after: a rerun from the
+        # same mark replaces its own landing folder (and staging partition),
+        # a later run adds a new one.
+        name = "after=" + (mark.strftime("%Y%m%dT%H%M%S%f") if mark is not None else "start")
+        result = ingest_entity(spark, entity, taken, history, ws, marks, run_date,
+                               sub_location=name)
         new_mark = next_mark(taken, col, mark).collect()[0][0]
         if new_mark is not None:
             marks.save(entity.name, "event_time", new_mark)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidstar.schemas import Entity, staged_schema
+from vidstar.sources.landing import load_unit
 
 FILE_PARTITION = "load_file"
 KEY_BUCKET = "key_bucket"
@@ -48,8 +49,9 @@ def scd2_schema(entity: Entity, tracked: tuple[str, ...] | None = None) -> T.Str
 
 
 def file_partition(source_file: str = "source_file"):
-    """Partition value naming one landing file."""
-    return F.substring(F.sha2(F.col(source_file), 256), 1, 20)
+    """Partition value naming one landing location (a file, or the folder
+    of the part files Spark wrote together)."""
+    return F.substring(F.sha2(load_unit(F.col(source_file)), 256), 1, 20)
 
 
 def write_append(batch: DataFrame, path: str, keep_source: bool = False) -> None:

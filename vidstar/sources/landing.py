@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from vidstar.functions import export_date_from_path, partition_stamp
 
-# A file written by write_landing: .../year=YYYY/month=MM/day=DD/<part file>.
-DAY_FOLDER_PATTERN = r"/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/[^/]*$"
+# A file written by write_landing: .../year=YYYY/month=MM/day=DD/[<sub>/]<part file>.
+DAY_FOLDER_PATTERN = r"/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/(?:[^/]+/)*[^/]*$"
 
 
 def landing_export_date(path: Column) -> Column:
@@ -31,13 +31,23 @@ def landing_export_date(path: Column) -> Column:
     return F.coalesce(export_date_from_path(path), F.nullif(from_folders, F.lit("")))
 
 
+def load_unit(source_file: Column) -> Column:
+    """The landing location a row came from: its file, or for files Spark
+    wrote (``part-...``) the folder they were written to together."""
+    return F.regexp_replace(source_file, r"/part-[^/]*$", "")
+
+
 def write_landing(batch: DataFrame, root: str, entity: str,
-                  run_date: dt.date | str | None = None, date_col: str | None = None) -> None:
+                  run_date: dt.date | str | None = None, date_col: str | None = None,
+                  sub_location: str | None = None) -> None:
     """Land a batch under the entity's dated folders, replacing those days only.
 
     Either ``run_date`` (one day; an empty batch still writes its schema) or
     ``date_col`` (a date column; every day present is replaced) names the
-    day. Rows are rebalanced by day before the write: adaptive execution
+    day. ``sub_location`` (with ``run_date``) lands the batch in a folder of
+    its own inside the day, replacing only that folder, so several
+    incremental batches of one day sit side by side. The
+    Rows are rebalanced by day before the write: adaptive execution
     splits a large day over several tasks and merges small days, so files
     come out near the advisory size rather than one per task and day.
     """
@@ -45,6 +55,8 @@ def write_landing(batch: DataFrame, root: str, entity: str,
     if run_date is not None:
         day = dt.date.fromisoformat(str(run_date)) if not isinstance(run_date, dt.date) else run_date
         path = f"{target}/year={day:%Y}/month={day:%m}/day={day:%d}"
+        if sub_location:
+            path = f"{path}/{sub_location}"
         batch.write.mode("overwrite").parquet(path)
         return
     if date_col is None:
