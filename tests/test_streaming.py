@@ -11,6 +11,7 @@ from vidstar.jobs.staging_tables import read_staging
 from vidstar.streaming.landing_stream import (
     read_increments,
     stream_comment_increments,
+    stream_mark,
     stream_landing_to_staging,
 )
 
@@ -57,7 +58,7 @@ def test_comment_stream_drops_late_rows_and_survives_restart(spark, scratch):
     assert kept == ["a", "b", "d"]
     late = spark.read.parquet(report).select("source_file", "late_rows").collect()
     assert [(r.source_file, r.late_rows) for r in late] == [("f2", 2)]
-    assert marks.get("video_comments_stream", "event_time") == dt.datetime(2025, 1, 5)
+    assert stream_mark(marks) == dt.datetime(2025, 1, 5)
 
 
 def test_rows_of_one_batch_use_marks_of_earlier_files_only(spark, scratch):
@@ -103,3 +104,20 @@ def test_snapshot_stream_restart_matches_one_load(spark, scratch):
     hashes = read_staging(spark, staging, VIDEO_DETAILS, "snapshot").where(
         F.length("row_hash") != 64).count()
     assert hashes == 0
+
+
+def test_replayed_comment_batch_is_filtered_as_the_first_time(spark, scratch):
+    from vidstar.streaming.landing_stream import batch_mark_name, keep_after_running_mark
+
+    marks = MarkStore(spark, os.path.join(scratch, "marks"))
+    marks.create()
+    marks.save(batch_mark_name("s", 0), "event_time", dt.datetime(2025, 1, 2))
+    # Batch 1 saved its mark, then the stream stopped before committing it.
+    marks.save(batch_mark_name("s", 1), "event_time", dt.datetime(2025, 1, 9))
+    replay_mark = marks.latest_before("s#", "event_time", batch_mark_name("s", 1))
+    assert replay_mark == dt.datetime(2025, 1, 2)
+    rows = spark.createDataFrame(
+        [_comment("x", "2025-01-05T00:00:00Z", "f9")], COMMENT_SCHEMA
+    ).withColumn("file_modified", F.lit(dt.datetime(2025, 1, 9)))
+    kept, _ = keep_after_running_mark(rows, "comment_updated_at", replay_mark)
+    assert [r.comment_id for r in kept.collect()] == ["x"]

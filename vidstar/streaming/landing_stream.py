@@ -112,8 +112,9 @@ def stream_comment_increments(spark: SparkSession, landing_dir: str, entity: Ent
     Kept rows are written into their file's partition of ``output_path``
     (so a replayed batch replaces, never adds), the number of late rows per
     file is written to ``report_path``, and the event-time mark is saved
-    after each appended batch. A restart resumes from the saved mark and
-    the stream's file progress. ``files_per_batch`` bounds the per-file mark
+    after each appended batch, under that batch's id. A restart resumes from
+    the saved marks and the stream's file progress; a batch replayed after a
+    stop reads the mark of the batches before it and writes the same rows. ``files_per_batch`` bounds the per-file mark
     list that each micro-batch broadcasts; the result does not depend on it.
     """
     data = entity.landed_schema()
@@ -125,8 +126,10 @@ def stream_comment_increments(spark: SparkSession, landing_dir: str, entity: Ent
     )
     time_col = "comment_updated_at" if "comment_updated_at" in entity.columns else "reply_updated_at"
 
-    def append(batch: DataFrame, _epoch: int) -> None:
-        mark = marks.get(mark_name, "event_time")
+    def append(batch: DataFrame, epoch: int) -> None:
+        # The mark before this batch is the one saved by earlier batches, so
+        # a batch replayed after a stop is filtered exactly as the first time.
+        mark = marks.latest_before(f"{mark_name}#", "event_time", batch_mark_name(mark_name, epoch))
         kept, late = keep_after_running_mark(batch, time_col, mark)
         write_append(kept.select(*entity.columns, "source_file", "file_modified"), output_path,
                      keep_source=True)
@@ -134,8 +137,9 @@ def stream_comment_increments(spark: SparkSession, landing_dir: str, entity: Ent
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_file").parquet(report_path))
         newest = batch.agg(F.max(parse_utc_timestamp(time_col))).collect()[0][0]
-        if newest is not None and (mark is None or newest > mark):
-            marks.save(mark_name, "event_time", newest)
+        if mark is not None and (newest is None or newest < mark):
+            newest = mark
+        marks.save(batch_mark_name(mark_name, epoch), "event_time", newest)
 
     query = (
         landed.writeStream.foreachBatch(append)
@@ -146,6 +150,16 @@ def stream_comment_increments(spark: SparkSession, landing_dir: str, entity: Ent
     query.awaitTermination()
 
 
+def batch_mark_name(mark_name: str, epoch: int) -> str:
+    """Name under which the mark after stream batch ``epoch`` is saved."""
+    return f"{mark_name}#{epoch:012d}"
+
+
+def stream_mark(marks: MarkStore, mark_name: str = "video_comments_stream"):
+    """The running event-time mark after the last appended batch."""
+    return marks.latest_before(f"{mark_name}#", "event_time")
+
+
 def read_increments(spark: SparkSession, output_path: str, entity: Entity) -> DataFrame:
     """Rows appended by :func:`stream_comment_increments`."""
     schema = entity.landed_schema()
