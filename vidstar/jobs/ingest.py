@@ -170,8 +170,9 @@ def ingest_comment_threads(spark, pages, comment_history, reply_history, ws: Wor
 
     Comments and replies are each filtered on their own update time against
     their own mark (a new reply to an old comment is kept). Without a saved
-    mark, the mark is the newest time already landed. Event-time marks are
-    saved after both tables are written, separately from the file marks.
+    mark, the mark is the newest time already landed. The two tables load
+    side by side; each one's event-time mark is saved after that table is
+    written, apart from its file mark.
     """
     def load(entity: Entity, crawl: DataFrame, history: DataFrame, col: str):
         mark = _event_mark(marks, history, entity.name, col)
