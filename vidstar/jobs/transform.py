@@ -24,7 +24,7 @@ from vidstar.operators import star
 from vidstar.operators.staging import dated
 from vidstar.operators.quality import KeyCheck, Relationship, quality_report
 from vidstar.sources.marks import MarkStore
-from vidstar.sources.tables import read_table, write_table
+from vidstar.sources.tables import current_version, read_table, write_table
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
@@ -144,14 +144,49 @@ def read_models(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     return run_side_by_side({name: reader(name) for name in MODEL_SCHEMAS})
 
 
+def model_location(spark: SparkSession, warehouse: str, name: str) -> str:
+    """Where the current content of a warehouse table lies."""
+    if name in FACTS:
+        return f"{warehouse}/{name}"
+    version = current_version(spark, f"{warehouse}/{name}")
+    return f"{warehouse}/{name}/data/v={version}"
+
+
+def register_models(spark: SparkSession, warehouse: str, schema: str) -> None:
+    """Expose the written tables in the session catalog as ``<schema>.<table>``.
+
+    Entries are external tables over the current locations (re-pointed on
+    every build); dropping an entry never touches the data.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+    for name in MODEL_SCHEMAS:
+        table = f"{schema}.{name}"
+        location = model_location(spark, warehouse, name)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        if name in FACTS:
+            cols = ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                             for f in model_schema(name).fields)
+            spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (d_date) "
+                      f"LOCATION '{location}'")
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        else:
+            spark.catalog.createTable(table, path=location, source="parquet",
+                                      schema=model_schema(name))
+
+
 def build_star_schema(spark: SparkSession, src: Sources, warehouse: str,
-                      days: list[str] | None = None) -> DataFrame:
+                      days: list[str] | None = None,
+                      catalog_schema: str | None = None) -> DataFrame:
     """Build and write the five models, then run the ten tests on the written tables.
 
-    ``days`` limits the fact rebuild to those export days. Returns the test
-    report: one row per test with its failure count.
+    ``days`` limits the fact rebuild to those export days. With
+    ``catalog_schema`` the tables are also registered in the session catalog
+    (``spark.table("<schema>.dim_video")``). Returns the test report: one
+    row per test with its failure count.
     """
     write_models(spark, build_models(src, days), warehouse)
+    if catalog_schema:
+        register_models(spark, warehouse, catalog_schema)
     keys, rels = tests_for(read_models(spark, warehouse))
     return quality_report(keys, rels)
 
