@@ -176,3 +176,13 @@ def test_star_join_filters_through_dimension(spark):
                                 "video_id string, playlist string, duration long")
     out = star_join(fact, dim, "video_id", ["playlist"], ["views"], F.col("duration") < 500)
     assert sorted((r.playlist, r.views) for r in out.collect()) == [("A", 10), ("B", 1)]
+
+
+def test_key_check_only_rejects_keys_already_loaded(spark):
+    target = spark.createDataFrame([("a", "1")], "k string, v string")
+    repeats_inside = spark.createDataFrame([("b", "2"), ("b", "3")], "k string, v string")
+    out = loads.load_append_checked(target, repeats_inside, ["k"], key_check=True)
+    assert out.count() == 3
+    import pytest
+    with pytest.raises(loads.BatchRejected):
+        loads.reject_if_repeated(target, repeats_inside, ["k"])

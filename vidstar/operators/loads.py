@@ -8,6 +8,7 @@ row, and applying the same batch twice gives the same table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,17 +26,21 @@ def load_append(target: DataFrame, batch: DataFrame) -> DataFrame:
     return target.unionByName(batch)
 
 
+def existing_keys(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct batch keys that are already in the target (one semi join)."""
+    keys = list(keys)
+    return batch.select(*keys).dropDuplicates().join(
+        target.select(*keys).dropDuplicates(), keys, "left_semi")
+
+
 def repeated_keys(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Batch keys that are NULL, repeat inside the batch or exist in the target."""
     keys = list(keys)
-    null_key = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull()
+    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     inside = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences"))
     bad_inside = inside.where((F.col("occurrences") > 1) | null_key)
-    existing = (
-        batch.select(*keys).dropDuplicates()
-        .join(target.select(*keys).dropDuplicates(), keys, "left_semi")
-        .withColumn("occurrences", F.lit(1).cast("bigint"))
-    )
+    existing = existing_keys(target, batch, keys).withColumn(
+        "occurrences", F.lit(1).cast("bigint"))
     return bad_inside.unionByName(existing)
 
 
@@ -44,10 +49,12 @@ def load_append_checked(target: DataFrame, batch: DataFrame, keys: Sequence[str]
     """Append, optionally rejecting the whole batch when a key already exists.
 
     With ``key_check`` the batch's keys are tested against the target first
-    (one semi join, a one-row answer on the driver); a failing batch leaves
-    the target as it was. Raise instead by calling :func:`reject_if_repeated`.
+    (one semi join, a one-row answer on the driver); a batch holding a key
+    the target already has leaves the target as it was. For the full
+    primary-key test (also NULL and repeated keys inside the batch) use
+    :func:`reject_if_repeated`.
     """
-    if key_check and repeated_keys(target, batch, keys).limit(1).count() > 0:
+    if key_check and existing_keys(target, batch, keys).limit(1).count() > 0:
         return target
     return load_append(target, batch)
 
