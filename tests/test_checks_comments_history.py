@@ -49,3 +49,17 @@ def test_approx_commenters_within_five_percent(spark, mid_dir):
             assert approx == 0
         else:
             assert abs(approx - rec.d) <= 0.05 * rec.d
+
+
+def test_exact_commenters_match_sql(spark, odd_dir):
+    from tests.sql_compare import assert_same
+    from vidstar.operators.comments import distinct_commenters_exact
+    from vidstar.plans.io import table
+
+    assert_same(
+        distinct_commenters_exact(table(spark, odd_dir, "video_comments")),
+        "SELECT video_id, count(*) AS comment_rows,"
+        " count(DISTINCT comment_author_channel_id) AS commenters"
+        " FROM video_comments GROUP BY video_id",
+        odd_dir,
+    )
