@@ -185,8 +185,10 @@ def kpi_cards(fact_channel: DataFrame, fact_video: DataFrame, dim_date: DataFram
     """One row of the five latest totals for the selected period."""
     last = last_date(dim_date, lo, hi)
     videos = fact_video.where(F.col("d_date") == last)
-    likes = videos.agg(F.sum("video_like_count")).scalar()
-    comments = videos.agg(F.sum("video_comment_count")).scalar()
+    # Both video totals come from one subquery, so the facts are read once.
+    totals = videos.agg(F.struct(F.sum("video_like_count").alias("likes"),
+                                 F.sum("video_comment_count").alias("comments"))).scalar()
+    likes, comments = totals.getField("likes"), totals.getField("comments")
     channels = fact_channel.where(F.col("d_date") == last).agg(
         F.sum("subscriber_count").alias("subscribers"),
         F.sum("video_count").alias("videos"),
