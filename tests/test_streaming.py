@@ -58,7 +58,7 @@ def test_comment_stream_drops_late_rows_and_survives_restart(spark, scratch):
     assert kept == ["a", "b", "d"]
     late = spark.read.parquet(report).select("source_file", "late_rows").collect()
     assert [(r.source_file, r.late_rows) for r in late] == [("f2", 2)]
-    assert stream_mark(marks) == dt.datetime(2025, 1, 5)
+    assert stream_mark(spark, marks) == dt.datetime(2025, 1, 5)
 
 
 def test_rows_of_one_batch_use_marks_of_earlier_files_only(spark, scratch):
@@ -107,15 +107,16 @@ def test_snapshot_stream_restart_matches_one_load(spark, scratch):
 
 
 def test_replayed_comment_batch_is_filtered_as_the_first_time(spark, scratch):
-    from vidstar.streaming.landing_stream import batch_mark_name, keep_after_running_mark
+    from vidstar.streaming.landing_stream import BatchMarks, keep_after_running_mark
 
-    marks = MarkStore(spark, os.path.join(scratch, "marks"))
-    marks.create()
-    marks.save(batch_mark_name("s", 0), "event_time", dt.datetime(2025, 1, 2))
+    batch_marks = BatchMarks(spark, os.path.join(scratch, "stream_marks"))
+    assert batch_marks.before(0) is None
+    batch_marks.save(0, dt.datetime(2025, 1, 2))
     # Batch 1 saved its mark, then the stream stopped before committing it.
-    marks.save(batch_mark_name("s", 1), "event_time", dt.datetime(2025, 1, 9))
-    replay_mark = marks.latest_before("s#", "event_time", batch_mark_name("s", 1))
+    batch_marks.save(1, dt.datetime(2025, 1, 9))
+    replay_mark = batch_marks.before(1)
     assert replay_mark == dt.datetime(2025, 1, 2)
+    assert batch_marks.latest() == dt.datetime(2025, 1, 9)
     rows = spark.createDataFrame(
         [_comment("x", "2025-01-05T00:00:00Z", "f9")], COMMENT_SCHEMA
     ).withColumn("file_modified", F.lit(dt.datetime(2025, 1, 9)))

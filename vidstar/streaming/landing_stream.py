@@ -9,6 +9,7 @@ once no file is left, which suits a scheduled job.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,9 +113,11 @@ def stream_comment_increments(spark: SparkSession, landing_dir: str, entity: Ent
     Kept rows are written into their file's partition of ``output_path``
     (so a replayed batch replaces, never adds), the number of late rows per
     file is written to ``report_path``, and the event-time mark is saved
-    after each appended batch, under that batch's id. A restart resumes from
-    the saved marks and the stream's file progress; a batch replayed after a
-    stop reads the mark of the batches before it and writes the same rows. ``files_per_batch`` bounds the per-file mark
+    after each appended batch, under that batch's id (see
+    :class:`BatchMarks`). A restart resumes from the saved marks and the
+    stream's file progress; a batch replayed after a stop reads the mark of
+    the batch before it and writes the same rows. Use one ``mark_name`` per
+    stream checkpoint. ``files_per_batch`` bounds the per-file mark
     list that each micro-batch broadcasts; the result does not depend on it.
     """
     data = entity.landed_schema()
@@ -126,10 +129,12 @@ def stream_comment_increments(spark: SparkSession, landing_dir: str, entity: Ent
     )
     time_col = "comment_updated_at" if "comment_updated_at" in entity.columns else "reply_updated_at"
 
+    batch_marks = BatchMarks(spark, f"{marks.path}_streams/{mark_name}")
+
     def append(batch: DataFrame, epoch: int) -> None:
-        # The mark before this batch is the one saved by earlier batches, so
+        # The mark before this batch is the one the previous batch saved, so
         # a batch replayed after a stop is filtered exactly as the first time.
-        mark = marks.latest_before(f"{mark_name}#", "event_time", batch_mark_name(mark_name, epoch))
+        mark = batch_marks.before(epoch)
         kept, late = keep_after_running_mark(batch, time_col, mark)
         write_append(kept.select(*entity.columns, "source_file", "file_modified"), output_path,
                      keep_source=True)
@@ -139,7 +144,7 @@ def stream_comment_increments(spark: SparkSession, landing_dir: str, entity: Ent
         newest = batch.agg(F.max(parse_utc_timestamp(time_col))).collect()[0][0]
         if mark is not None and (newest is None or newest < mark):
             newest = mark
-        marks.save(batch_mark_name(mark_name, epoch), "event_time", newest)
+        batch_marks.save(epoch, newest)
 
     query = (
         landed.writeStream.foreachBatch(append)
@@ -150,14 +155,54 @@ def stream_comment_increments(spark: SparkSession, landing_dir: str, entity: Ent
     query.awaitTermination()
 
 
-def batch_mark_name(mark_name: str, epoch: int) -> str:
-    """Name under which the mark after stream batch ``epoch`` is saved."""
-    return f"{mark_name}#{epoch:012d}"
+class BatchMarks:
+    """The running mark of one stream, saved once per batch id.
 
+    Batch ``n`` saves the mark after it under ``batch=<n>``; batch ``n`` reads
+    the mark before it from ``batch=<n-1>`` only, so the cost of a batch does
+    not grow with the stream's age. A replayed batch rewrites its own entry.
+    """
 
-def stream_mark(marks: MarkStore, mark_name: str = "video_comments_stream"):
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _path(self, epoch: int) -> str:
+        return f"{self.root}/batch={epoch:012d}"
+
+    def save(self, epoch: int, mark) -> None:
+        """Save the mark after batch ``epoch``."""
+        (self.spark.createDataFrame([(mark,)], "last_updated timestamp")
+         .coalesce(1).write.mode("overwrite").parquet(self._path(epoch)))
+
+    def before(self, epoch: int):
+        """The mark after batch ``epoch - 1`` (None for the first batch)."""
+        if epoch == 0:
+            return None
+        try:
+            rows = self.spark.read.schema("last_updated timestamp").parquet(
+                self._path(epoch - 1)).collect()
+            return rows[0][0] if rows else None
+        except AnalysisException:
+            return self.latest(below=epoch)
+
+    def latest(self, below: int | None = None):
+        """The mark of the newest saved batch (below ``below`` when given)."""
+        try:
+            log = (self.spark.read.schema("last_updated timestamp, batch long")
+                   .parquet(self.root))
+        except AnalysisException:
+            return None
+        if below is not None:
+            log = log.where(F.col("batch") < below)
+        rows = log.agg(F.max_by("last_updated", "batch")).collect()
+        return rows[0][0] if rows else None
+
+
+def stream_mark(spark: SparkSession, marks: MarkStore,
+                mark_name: str = "video_comments_stream"):
     """The running event-time mark after the last appended batch."""
-    return marks.latest_before(f"{mark_name}#", "event_time")
+    return BatchMarks(spark, f"{marks.path}_streams/{mark_name}").latest()
 
 
 def read_increments(spark: SparkSession, output_path: str, entity: Entity) -> DataFrame:
