@@ -41,3 +41,14 @@ def test_models_can_be_registered_in_the_catalog(spark, scratch, small_dir):
         .where("d <> ''").distinct().count()
     facts = spark.table("dw_test.fact_video_detail")
     assert facts.count() > 0 and dict(facts.dtypes)["d_date"] == "date"
+
+
+def test_crawl_day_comes_from_the_data(spark, small_dir):
+    from vidstar.plans.jobs import crawl_day
+
+    pages = table(spark, small_dir, "api_pages")
+    assert crawl_day(pages) == dt.date(2025, 3, 2)
+    no_pages = pages.limit(0)
+    history = table(spark, small_dir, "channel_overview")
+    assert crawl_day(no_pages, history) == dt.date(2025, 3, 1)
+    assert crawl_day(no_pages) is None

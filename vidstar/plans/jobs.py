@@ -58,16 +58,22 @@ def publish_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_jdbc(spark, url, "fact_video_detail", fact.schema, DERBY_DRIVER)
 
 
-def crawl_day(pages: DataFrame) -> dt.date:
+def crawl_day(pages: DataFrame, history: DataFrame | None = None) -> dt.date | None:
     """The run date of a crawl: the UTC day of its last fetched page.
 
     Taken from the instant in microseconds, so the session time zone does
-    not move it.
+    not move it. Without pages it is the day after the newest landed export
+    day of ``history`` (None when there is none either); never the clock.
     """
     micros = pages.agg(F.unix_micros(F.max("fetched_at"))).collect()[0][0]
-    if micros is None:
-        return dt.datetime.now(dt.timezone.utc).date()
-    return dt.datetime.fromtimestamp(micros / 1e6, tz=dt.timezone.utc).date()
+    if micros is not None:
+        return dt.datetime.fromtimestamp(micros / 1e6, tz=dt.timezone.utc).date()
+    if history is None:
+        return None
+    newest = dated(history.select("source_file")).agg(F.max("export_date")).collect()[0][0]
+    if newest is None:
+        return None
+    return dt.datetime.strptime(newest, "%Y%m%d").date() + dt.timedelta(days=1)
 
 
 def _run(spark: SparkSession, data_dir: str, job, entity: str) -> DataFrame:
@@ -75,7 +81,8 @@ def _run(spark: SparkSession, data_dir: str, job, entity: str) -> DataFrame:
     marks = MarkStore(spark, ws.marks)
     marks.create()
     pages = table(spark, data_dir, "api_pages")
-    result = job(spark, pages, table(spark, data_dir, entity), ws, marks, crawl_day(pages))
+    history = table(spark, data_dir, entity)
+    result = job(spark, pages, history, ws, marks, crawl_day(pages, history))
     return result.table
 
 
@@ -110,9 +117,10 @@ def ingest_comment_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     marks = MarkStore(spark, ws.marks)
     marks.create()
     pages = table(spark, data_dir, "api_pages")
+    comments = table(spark, data_dir, "video_comments")
     out = ingest.ingest_comment_threads(
-        spark, pages, table(spark, data_dir, "video_comments"),
-        table(spark, data_dir, "video_replies"), ws, marks, crawl_day(pages))
+        spark, pages, comments, table(spark, data_dir, "video_replies"), ws, marks,
+        crawl_day(pages, comments))
     return out.comments
 
 
@@ -128,7 +136,7 @@ def daily_channel_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "channel_overview", "all_videos", "video_details", "video_comments", "video_replies",
         "playlist", "video_playlists")))
     ws = ingest.Workspace(run_dir(spark, "daily"))
-    return run_day(spark, pages, history, ws, crawl_day(pages))
+    return run_day(spark, pages, history, ws, crawl_day(pages, history.channel_overview))
 
 
 # Expected staging tables of the ingest jobs, in DuckDB: the landed history
