@@ -108,7 +108,10 @@ def stream_comment_increments(spark: SparkSession, landing_dir: str, entity: Ent
                               output_path: str, report_path: str, marks: MarkStore,
                               checkpoint: str, mark_name: str = "video_comments_stream",
                               files_per_batch: int = 1000) -> None:
-    """Append comments from a file stream, dropping rows at or before the mark.
+    """Append comments (or replies) from a file stream, dropping rows at or before the mark.
+
+    The entity decides the time column: ``comment_updated_at`` for comments,
+    ``reply_updated_at`` for replies, each stream with its own mark.
 
     Kept rows are written into their file's partition of ``output_path``
     (so a replayed batch replaces, never adds), the number of late rows per
