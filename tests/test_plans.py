@@ -50,3 +50,24 @@ def test_date_range_reaches_the_scan_as_a_filter(spark, small_dir):
     out = measures.channel_change(facts, star.dim_date(channel), "view_count", "c",
                                   lo="2024-12-01", hi="2024-12-31")
     assert "2024-12-01" in _plan(out)
+
+
+def test_touched_days_prune_the_snapshot_table(spark, scratch, small_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from vidstar.jobs.incremental import incremental_load
+    from vidstar.jobs.staging_tables import read_staging
+    from vidstar.plans.io import table
+    from vidstar.schemas import VIDEO_DETAILS
+    from vidstar.sources.marks import MarkStore
+
+    marks = MarkStore(spark, os.path.join(scratch, "marks"))
+    marks.create()
+    path = os.path.join(scratch, "video_details")
+    incremental_load(spark, table(spark, small_dir, "video_details"), VIDEO_DETAILS, path, marks)
+    touched = read_staging(spark, path, VIDEO_DETAILS, "snapshot").where(
+        F.col("export_date").isin(["20250101"]))
+    plan = _plan(touched)
+    assert "PartitionFilters: [isnotnull(export_date" in plan and "20250101" in plan
