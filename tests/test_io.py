@@ -57,3 +57,27 @@ def test_unknown_mark_kind_is_rejected(spark, scratch):
     with pytest.raises(PySparkException):
         store.save("video_comments", "clock", dt.datetime(2025, 1, 1))
     assert store.table().count() == 0
+
+
+def test_rewriting_a_day_changes_only_that_day(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    def batch(rows):
+        # Made-up playlist rows for the test: (id, title, day).
+        return spark.createDataFrame(
+            [(p, "2024", "UC1", t, dt.date(2024, 9, d)) for p, t, d in rows],
+            "playlist_id string, published_at string, channel_id string, "
+            "playlist_title string, run_date date")
+
+    write_landing(batch([("a", "one", 1), ("b", "two", 2)]), scratch, "playlist",
+                  date_col="run_date")
+    write_landing(batch([("b", "two again", 2), ("c", "three", 2)]), scratch, "playlist",
+                  date_col="run_date")
+    back = read_landing_files(spark, scratch, "playlist", PLAYLIST.landed_schema())
+    got = sorted((r.export_date, r.playlist_id, r.playlist_title)
+                 for r in back.select("export_date", "playlist_id", "playlist_title").collect())
+    assert got == [("20240901", "a", "one"), ("20240902", "b", "two again"),
+                   ("20240902", "c", "three")]
+    assert back.where(F.col("file_modified").isNull()).count() == 0
