@@ -77,15 +77,19 @@ def _crawl_schema(entity: Entity) -> T.StructType:
 
 
 def land_crawl(spark: SparkSession, crawl: DataFrame, entity: Entity, ws: Workspace,
-               run_date: dt.date, sub_location: str | None = None) -> DataFrame:
-    """Write crawl rows as the run date's landing file and read them back landed.
+               run_date: dt.date, sub_location: str | None = None,
+               modified_after: dt.datetime | None = None) -> DataFrame:
+    """Write crawl rows as the run date's landing file and read the landing back.
 
-    ``sub_location`` keeps an incremental batch in its own folder of the day.
+    ``sub_location`` keeps an incremental batch in its own folder of the day;
+    with ``modified_after`` (the table's file mark) files already loaded are
+    skipped while listing, so a run does not read every earlier crawl again.
     """
     schema = _crawl_schema(entity)
     rows = crawl.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     write_landing(rows, ws.landing, entity.name, run_date=run_date, sub_location=sub_location)
-    return read_landing_files(spark, ws.landing, entity.name, schema)
+    return read_landing_files(spark, ws.landing, entity.name, schema,
+                              modified_after=modified_after)
 
 
 def landing_area(history: DataFrame, crawl_landed: DataFrame, entity: Entity) -> DataFrame:
@@ -99,7 +103,8 @@ def ingest_entity(spark: SparkSession, entity: Entity, crawl: DataFrame, history
                   ws: Workspace, marks: MarkStore, run_date: dt.date,
                   strategy: str | None = None, sub_location: str | None = None) -> LoadResult:
     """Land one entity's crawl and load all new landed files into staging."""
-    landed_crawl = land_crawl(spark, crawl, entity, ws, run_date, sub_location)
+    mark = marks.get(entity.name, "file")
+    landed_crawl = land_crawl(spark, crawl, entity, ws, run_date, sub_location, mark)
     area = landing_area(history, landed_crawl, entity)
     return incremental_load(spark, area, entity, ws.staging(entity.name), marks, strategy)
 
