@@ -17,7 +17,7 @@ import pyarrow as pa
 CHUNK_BYTES = 1 << 19
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return part words.
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -62,7 +62,7 @@ class SpanHashes:
 
     _powers = _inverses = np.ones(1, np.uint64)
 
-    def __init__(self, data: np.ndarray, values: np.ndarray = _BYTE_VALUES):
+    def __init__(self, data: np.ndarray, values: np.ndarray = BYTE_VALUES):
         self._grow(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values[data] * self._powers[: len(data)], out=self.sums[1:])
@@ -80,7 +80,7 @@ class SpanHashes:
 
 
 #: Byte values for hashing texts as if A-Z were a-z.
-LOWER_VALUES = _BYTE_VALUES[LOWER]
+LOWER_VALUES = BYTE_VALUES[LOWER]
 
 
 def mixed(keys: np.ndarray) -> np.ndarray:
