@@ -9,7 +9,7 @@ join back, which Spark can split where one node has very many links.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,26 +18,37 @@ from pyspark.sql import functions as F
 from vidstar.llm.store import settled
 
 
-def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
+class Forest:
+    """Union-find over the links it is given; roots are the smallest nodes."""
 
-    def root(x: int) -> int:
-        top = x
+    def __init__(self) -> None:
+        self._parent: dict[int, int] = {}
+
+    def root(self, node: int) -> int:
+        parent, top = self._parent, node
         while (up := parent.get(top, top)) != top:
             top = up
-        while (up := parent.get(x, x)) != top:
-            parent[x] = top
-            x = up
+        while node != top:
+            parent[node], node = top, parent.get(node, top)
         return top
 
-    for batch in batches:
-        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            a, b = root(a), root(b)
+    def add(self, links: Iterable[tuple[int, int]]) -> None:
+        for a, b in links:
+            a, b = self.root(a), self.root(b)
             if a != b:
-                parent[max(a, b)] = min(a, b)
-                parent.setdefault(min(a, b), min(a, b))
-    nodes = [x for x in parent if root(x) != x]
-    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([root(x) for x in nodes], pa.int64())], ["u", "v"])
+                self._parent[max(a, b)] = min(a, b)
+
+    def stars(self, names: list[str]) -> pa.RecordBatch:
+        """Every node that isn't a root, with its root."""
+        nodes = list(self._parent)
+        return pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(map(self.root, nodes), pa.int64())], names)
+
+
+def _reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forest = Forest()
+    for batch in batches:
+        forest.add(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True))
+    yield forest.stars(["u", "v"])
 
 
 def _step(edges: DataFrame) -> DataFrame:
@@ -57,7 +68,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     edges = links.select(F.col(a).cast("long").alias("u"), F.col(b).cast("long").alias("v")).where("u != v")
-    edges = settled(edges.mapInArrow(_forest, "u long, v long"), "components")
+    edges = settled(edges.mapInArrow(_reduced, "u long, v long"), "components")
     state = None
     while True:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()

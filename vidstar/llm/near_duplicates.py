@@ -7,10 +7,12 @@ rank, work on a document ends once no later rank can win, and the correlated
 ranks give estimates of lower variance than independent hash functions.
 
 Equal sets are reduced to one representative. Documents that agree on a band of
-their signatures are candidates; each is checked on full shingle sets against
-its bucket's first document, then against what is still in other components of
-the bucket. Buckets of near copies fall into one component by the first check,
-so they are never expanded into all pairs.
+their signatures are candidates. Each is checked on full shingle sets against
+the first document of its bucket, which brings most near copies into one
+component by one comparison each. Documents that this leaves unlinked are
+compared with all candidates of the same first document, in blocks: one matrix
+product gives a block's exact overlaps, and only a forest of its links leaves
+it. So pairs are never written out, and a large group is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidstar.llm import textbytes as tb
-from vidstar.llm.components import components
+from vidstar.llm.components import Forest, components
 from vidstar.llm.store import settled
 
 SHINGLE_WORDS = 5
@@ -32,6 +34,8 @@ SIMILARITY_PERCENT = 75
 BANDS, BAND_SIZE = 32, 4
 _SIZE = BANDS * BAND_SIZE
 _RANK_BITS = 25
+#: Documents of a block that are compared at once, and shingles of a step of that.
+_BLOCK_DOCS, _COLUMNS = 256, 4096
 
 
 def shingles(texts: tb.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -113,35 +117,75 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, hashes = shingles(part)
             ends = np.searchsorted(rows, np.arange(len(part.offsets)))
             sets += [hashes[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc", "shingles"])
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps the pairs whose full sets are similar enough."""
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of a leader and a document, and whether their full sets are similar enough."""
     for batch in batches:
-        kept, last, first = [], None, None
-        left, right = batch.column(2), batch.column(3)
-        for i, (a, a_set, b_set) in enumerate(zip(batch.column(0), left, right, strict=True)):
-            if a != last:
-                last, first = a, np.frombuffer(a_set.as_buffer(), np.uint64)
-            second = np.frombuffer(b_set.as_buffer(), np.uint64)
-            at = np.searchsorted(first, second)
-            common = np.count_nonzero(first[np.minimum(at, len(first) - 1)] == second)
-            if 100 * common >= SIMILARITY_PERCENT * (len(first) + len(second) - common):
-                kept.append(i)
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(kept, pa.int32())), batch.column(1).take(pa.array(kept, pa.int32()))], ["a", "b"])
-
-
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of documents whose shingle sets are similar enough."""
-    pairs = settled(pairs, "near-duplicate-pairs")
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+        linked = []
+        for one, two in zip(batch.column(2), batch.column(3), strict=True):
+            one, two = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(two.as_buffer(), np.uint64)
+            at = np.searchsorted(one, two)
+            common = np.count_nonzero(one[np.minimum(at, len(one) - 1)] == two)
+            linked.append(100 * common >= SIMILARITY_PERCENT * (len(one) + len(two) - common))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())], ["leader", "doc", "linked"])
+
+
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every left with every right set."""
+    sets = left + right
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts > 1
+    keep = shared[columns]
+    rows, columns = rows[keep], (np.cumsum(shared) - 1)[columns[keep]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    total = np.zeros((len(left), len(right)), np.float32)
+    for low in range(0, int(shared.sum()), _COLUMNS):
+        part = slice(*np.searchsorted(columns, [low, low + _COLUMNS]))
+        members = np.zeros((len(sets), _COLUMNS), np.float32)
+        members[rows[part], columns[part] - low] = 1
+        total += members[: len(left)] @ members[len(left) :].T
+    return total
+
+
+def _block_links(block: pa.Table) -> pa.Table:
+    """A forest of the links between the unlinked documents of one block and all documents of another."""
+    docs = np.asarray(block.column("doc"))
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in block.column("shingles")]
+    sizes = np.array([len(s) for s in sets])
+    unlinked = np.asarray(block.column("searches").combine_chunks().cast(pa.int8())) > 0
+    left, right = np.flatnonzero(unlinked), np.flatnonzero(~unlinked)
+    forest = Forest()
+    if len(left) and len(right):
+        common = _overlaps([sets[i] for i in left], [sets[i] for i in right])
+        similar = 100 * common >= SIMILARITY_PERCENT * (sizes[left][:, None] + sizes[right] - common)
+        a, b = np.nonzero(similar)
+        forest.add(zip(docs[left[a]].tolist(), docs[right[b]].tolist(), strict=True))
+    return pa.Table.from_batches([forest.stars(["a", "b"])])
+
+
+def _links(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links that connect what is similar among the candidates; ``members`` has the leader and doc of each."""
+    pairs = settled(members.where("doc != leader").select("leader", "doc").distinct(), "near-duplicate-pairs")
+    ids = pairs.select(F.col("leader").alias("doc_id")).union(pairs.select("doc")).distinct()
     sets = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = settled(sets.mapInArrow(_sets, "id long, shingles binary"), "near-duplicate-sets")
-    b_sets = sets.select(F.col("id").alias("b"), F.col("shingles").alias("b_set"))
-    a_sets = sets.select(F.col("id").alias("a"), F.col("shingles").alias("a_set"))
-    both = pairs.join(b_sets, "b").join(a_sets, "a").select("a", "b", "a_set", "b_set")
-    return settled(both.mapInArrow(_similar, "a long, b long"), "near-duplicate-links")
+    sets = settled(sets.mapInArrow(_sets, "doc long, shingles binary"), "near-duplicate-sets")
+    leaders = sets.select(F.col("doc").alias("leader"), F.col("shingles").alias("leader_shingles"))
+    both = pairs.join(sets, "doc").join(leaders, "leader").select("leader", "doc", "leader_shingles", "shingles")
+    compared = settled(both.mapInArrow(_compared, "leader long, doc long, linked boolean"), "near-duplicate-checks")
+
+    groups = compared.groupBy("leader").agg(F.count("*").alias("size"), F.count_if(~F.col("linked")).alias("open"))
+    groups = groups.where("size > 1 AND open > 0").select("leader", F.ceil(F.col("size") / _BLOCK_DOCS).alias("blocks"))
+    placed = compared.join(groups, "leader").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    searching = placed.where("NOT linked").select("leader", F.col("block").alias("i"), every.alias("j"), "doc", F.lit(True).alias("searches"))
+    searched = placed.select("leader", every.alias("i"), F.col("block").alias("j"), "doc", F.lit(False).alias("searches"))
+    blocks = searching.union(searched).join(sets, "doc").groupBy("leader", "i", "j")
+    found = blocks.applyInArrow(_block_links, "a long, b long")
+    return compared.where("linked").select("leader", "doc").union(found)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -158,25 +202,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first"), F.any_value("bands").alias("bands"))
     groups = settled(groups, "distinct-sets")
 
-    members = groups.select(F.explode("bands").alias("bucket"), F.col("first").alias("doc"), "n_shingles")
+    members = groups.select(F.explode("bands").alias("bucket"), F.col("first").alias("doc"))
     leaders = members.groupBy("bucket").agg(F.min("doc").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    members = settled(members.join(leaders, "bucket"), "buckets")
-    pairs = members.where("doc != leader").select(F.col("leader").alias("a"), F.col("doc").alias("b")).distinct()
-    links = _verified(pairs, docs)
-    found = components(links)
-
-    # Buckets that still hold several components: their documents are compared across components.
-    placed = members.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("bucket"), "bucket").select("bucket", "doc", "component", "n_shingles", "leader")
-    other = placed.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("doc", "component", "n_shingles")))
-    across = placed.join(other, "bucket").where(
-        f"component < other_component AND leader NOT IN (doc, other_doc)"
-        f" AND 100 * least(n_shingles, other_n_shingles) >= {SIMILARITY_PERCENT} * greatest(n_shingles, other_n_shingles)"
-    )
-    more = _verified(across.select(F.least("doc", "other_doc").alias("a"), F.greatest("doc", "other_doc").alias("b")).distinct(), docs)
-    if not more.isEmpty():
-        found = components(links.union(more))
+    found = components(_links(members.join(leaders, "bucket"), docs))
 
     firsts = groups.select(*same, "first").join(found.withColumnRenamed("node", "first"), "first", "left").select(
         *same, F.coalesce("component", "first").alias("component_id"))

@@ -2,7 +2,7 @@
 
 Every 200-byte string has an anchor: the 16 bytes in it whose hash is smallest.
 Equal strings have equal anchors, so only the surroundings of anchors that
-occur again can hold a repeat. Occurrences with the same surroundings are
+occur again, which are the strings with this anchor, can hold a repeat. Occurrences with the same surroundings are
 repeats of each other. Of surroundings that differ, one of each kind goes to a
 shard by anchor, where a suffix array built by induced sorting and the common
 prefixes of its neighbours show which strings occur again. Anchors with very
@@ -55,11 +55,14 @@ def _anchored(texts: tb.Texts) -> list[np.ndarray]:
     ranked = (anchors >> np.uint64(32) << np.uint64(32)) | at.astype(np.uint64)  # the leftmost of equal ones
     low = _window_minimum(ranked, _WINDOW)
     rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(low)]
-    chosen = (low[np.arange(len(low)) + LENGTH <= offsets[rows + 1]] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    chosen = chosen[np.append(True, chosen[1:] != chosen[:-1])] if len(chosen) else chosen
+    at = np.flatnonzero(np.arange(len(low)) + LENGTH <= offsets[rows + 1])
+    if not len(at):
+        return [none] * 5
+    chosen = (low[at] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    first = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
+    last = np.append(first[1:], len(at)) - 1
+    chosen, starts, ends = chosen[first], at[first], at[last] + LENGTH  # all strings with this anchor
     rows = tb.rows_of(chosen, offsets)
-    starts = np.maximum(offsets[rows], chosen - _WINDOW + 1)
-    ends = np.minimum(offsets[rows + 1], chosen + LENGTH)
     around = tb.joined(hashes.of(starts, ends), chosen - starts)
     first = offsets[rows]
     return [rows + texts.first, anchors[chosen].view(np.int64), around.view(np.int64), starts - first, ends - first]
