@@ -171,7 +171,8 @@ def _links(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Links that connect what is similar among the candidates; ``members`` has the leader and doc of each."""
     pairs = settled(members.where("doc != leader").select("leader", "doc").distinct(), "near-duplicate-pairs")
     ids = pairs.select(F.col("leader").alias("doc_id")).union(pairs.select("doc")).distinct()
-    sets = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Either side grows with the corpus, so neither is ever broadcast.
+    sets = docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = settled(sets.mapInArrow(_sets, "doc long, shingles binary"), "near-duplicate-sets")
     leaders = sets.select(F.col("doc").alias("leader"), F.col("shingles").alias("leader_shingles"))
     both = pairs.join(sets, "doc").join(leaders, "leader").select("leader", "doc", "leader_shingles", "shingles")

@@ -1,6 +1,6 @@
 """Removes byte strings of a fixed length that occur more than once anywhere.
 
-Every 200-byte string has an anchor: the 16 bytes in it whose hash is smallest.
+Every 200-byte string has an anchor: the 48 bytes in it whose hash is smallest.
 Equal strings have equal anchors, so only the surroundings of anchors that
 occur again, which are the strings with this anchor, can hold a repeat. Occurrences with the same surroundings are
 repeats of each other. Of surroundings that differ, one of each kind goes to a
@@ -25,7 +25,7 @@ from vidstar.llm.store import settled
 from vidstar.llm.suffix_arrays import suffix_array
 
 LENGTH = 200
-_ANCHOR = 16
+_ANCHOR = 48
 _WINDOW = LENGTH - _ANCHOR + 1
 _SHARD_BYTES = 1 << 20
 #: Different surroundings of one anchor that a suffix array takes (about 4 MB of text).
