@@ -3,7 +3,8 @@
 Documents are dealt into blocks of bounded size. Each block names its distinct
 pieces; a shuffle by piece brings equal pieces of all blocks together, so that
 each distinct piece of the corpus is encoded once; its ids return to the blocks
-that hold it, where every text is put together again in order. Decoding looks
+that hold it, where every text is put together again in order. Texts travel
+compressed, as they are the bulk of what is shuffled. Decoding looks
 ids up in the table of token bytes, whose size is the vocabulary's.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +25,7 @@ from pyspark.sql import types as T
 from vidstar.llm import textbytes as tb
 from vidstar.llm.pretokens import PATTERN, piece_starts
 
-BLOCK_BYTES = 48 << 20
+BLOCK_BYTES = 24 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -50,10 +52,22 @@ def _pieces(texts: tb.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, tb.SpanHashes(texts.data).of(starts, ends)
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [zlib.compress(t.as_buffer(), 1) for t in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), batch.column(2)], ["id", "text", "block"])
+
+
+def _texts(column: pa.ChunkedArray) -> Iterator[tb.Texts]:
+    """Parts of a column of compressed texts."""
+    for low in range(0, len(column), 256):
+        yield from tb.texts_of(pa.array([zlib.decompress(t.as_buffer()) for t in column.slice(low, 256)], pa.large_binary()))
+
+
 def _distinct_pieces(block: pa.Table) -> pa.Table:
     """The distinct pieces of a block's texts."""
     seen, found = np.empty(0, np.uint64), []
-    for texts in tb.texts_of(block.column("text")):
+    for texts in _texts(block.column("text")):
         starts, ends, hashes = _pieces(texts)
         hashes, first = np.unique(hashes, return_index=True)
         at = np.searchsorted(seen, hashes)
@@ -69,24 +83,18 @@ def _distinct_pieces(block: pa.Table) -> pa.Table:
     return pa.table({"block": pa.array(np.full(len(pieces), number), pa.int64()), "piece": pieces})
 
 
-def _assembled(texts: pa.Table, coded: pa.Table) -> pa.Table:
+def _assembled(texts: pa.Table, coded: pa.Table, kind: str) -> pa.Table:
     """The block's rows with the ids of their pieces in order."""
-    known = np.empty(0, np.uint64)
-    values, ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
-    if len(coded):
-        hashes = []
-        for part in tb.texts_of(coded.column("piece")):
-            hashes.append(tb.SpanHashes(part.data).of(part.offsets[:-1], part.offsets[1:]))
-        known = np.concatenate(hashes)
-        order = np.argsort(known)
-        known = known[order]
-        packed = list(tb.texts_of(coded.column("ids"), 1 << 62))[0]
-        values, ends = _taken(packed.data.view(np.uint32), packed.offsets // 4, order)
+    known = np.asarray(coded.column("piece")).view(np.uint64)
+    order = np.argsort(known)
+    known = known[order]
+    packed = next(tb.texts_of(coded.column("ids"), 1 << 62), tb.Texts(0, np.zeros(0, np.uint8), np.zeros(1, np.int64)))
+    values, ends = _taken(packed.data.view(kind), packed.offsets // np.dtype(kind).itemsize, order)
     ids = []
-    for part in tb.texts_of(texts.column("text")):
+    for part in _texts(texts.column("text")):
         starts, _, hashes = _pieces(part)
         tokens, bounds = _taken(values, ends, np.searchsorted(known, hashes))
-        ids.append(_packed(tokens.view(np.uint8), 4 * bounds[np.searchsorted(starts, part.offsets)]))
+        ids.append(_packed(tokens.astype("<u4").view(np.uint8), 4 * bounds[np.searchsorted(starts, part.offsets)]))
     packed = pa.chunked_array(ids, pa.large_binary()).combine_chunks().cast(pa.binary())
     return texts.select(["id"]).append_column("ids", packed)
 
@@ -100,24 +108,29 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
     table = spark.sparkContext.broadcast(ranks)
     source = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    kind = docs.schema[id_column].dataType.simpleString()
     blocks = source.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(max(1, math.ceil(total / BLOCK_BYTES)))))
+    blocks = blocks.mapInArrow(_compress, f"id {kind}, text binary, block long")
+    narrow = "<u2" if max(ranks.values(), default=0) < 1 << 16 else "<u4"  # ids on their way back to the blocks
 
     def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table.value, special_tokens={})
         for batch in batches:
-            pieces = batch.column(0).to_pylist()
-            ids = [np.array(encoding.encode_ordinary(p.decode()), "<u4").tobytes() for p in pieces]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.binary())], ["piece", "blocks", "ids"])
+            hashes = [tb.SpanHashes(p.data).of(p.offsets[:-1], p.offsets[1:]) for p in tb.texts_of(batch.column(0))]
+            ids = [np.array(encoding.encode_ordinary(p.decode()), narrow).tobytes() for p in batch.column(0).to_pylist()]
+            if ids:
+                hashes = pa.array(np.concatenate(hashes).view(np.int64))
+                yield pa.RecordBatch.from_arrays([hashes, batch.column(1), pa.array(ids, pa.binary())], ["piece", "blocks", "ids"])
 
     coded = (
         blocks.groupBy("block").applyInArrow(_distinct_pieces, "block long, piece binary")
         .groupBy("piece").agg(F.collect_list("block").alias("blocks"))
-        .mapInArrow(encode_pieces, "piece binary, blocks array<long>, ids binary")
+        .mapInArrow(encode_pieces, "piece long, blocks array<long>, ids binary")
         .select(F.explode("blocks").alias("block"), "piece", "ids")
     )
-    kind = docs.schema[id_column].dataType.simpleString()
+    assemble = lambda texts, coded: _assembled(texts, coded, narrow)
     return (
-        blocks.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(_assembled, f"id {kind}, ids binary")
+        blocks.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(assemble, f"id {kind}, ids binary")
         .withColumnRenamed("id", id_column)
     )
 
