@@ -85,17 +85,17 @@ def _distinct_pieces(block: pa.Table) -> pa.Table:
 
 def _assembled(texts: pa.Table, coded: pa.Table, kind: str) -> pa.Table:
     """The block's rows with the ids of their pieces in order."""
-    known = np.asarray(coded.column("piece")).view(np.uint64)
+    joined = lambda name, of: np.frombuffer(b"".join(coded.column(name).to_pylist()), of)
+    known = joined("pieces", np.uint64)
     order = np.argsort(known)
     known = known[order]
-    packed = next(tb.texts_of(coded.column("ids"), 1 << 62), tb.Texts(0, np.zeros(0, np.uint8), np.zeros(1, np.int64)))
-    values, ends = _taken(packed.data.view(kind), packed.offsets // np.dtype(kind).itemsize, order)
+    values, ends = _taken(joined("ids", kind), np.append(0, np.cumsum(joined("sizes", "<u4").astype(np.int64))), order)
     ids = []
     for part in _texts(texts.column("text")):
         starts, _, hashes = _pieces(part)
         tokens, bounds = _taken(values, ends, np.searchsorted(known, hashes))
-        ids.append(_packed(tokens.astype("<u4").view(np.uint8), 4 * bounds[np.searchsorted(starts, part.offsets)]))
-    packed = pa.chunked_array(ids, pa.large_binary()).combine_chunks().cast(pa.binary())
+        ids.append(_packed(tokens.astype("<u4").view(np.uint8), 4 * bounds[np.searchsorted(starts, part.offsets)]).cast(pa.binary()))
+    packed = pa.chunked_array(ids, pa.binary())
     return texts.select(["id"]).append_column("ids", packed)
 
 
@@ -116,17 +116,27 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
     def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table.value, special_tokens={})
         for batch in batches:
-            hashes = [tb.SpanHashes(p.data).of(p.offsets[:-1], p.offsets[1:]) for p in tb.texts_of(batch.column(0))]
-            ids = [np.array(encoding.encode_ordinary(p.decode()), narrow).tobytes() for p in batch.column(0).to_pylist()]
-            if ids:
-                hashes = pa.array(np.concatenate(hashes).view(np.int64))
-                yield pa.RecordBatch.from_arrays([hashes, batch.column(1), pa.array(ids, pa.binary())], ["piece", "blocks", "ids"])
+            if not len(batch):
+                continue
+            hashes = np.concatenate([tb.SpanHashes(p.data).of(p.offsets[:-1], p.offsets[1:]) for p in tb.texts_of(batch.column(0))])
+            ids = [encoding.encode_ordinary(p.decode()) for p in batch.column(0).to_pylist()]
+            ends = np.append(0, np.cumsum([len(i) for i in ids]))
+            ids = np.array([x for i in ids for x in i], narrow)
+            blocks = batch.column(1)
+            which = np.repeat(np.arange(len(batch)), np.diff(np.asarray(blocks.offsets)))
+            number = np.asarray(blocks.flatten())
+            order = np.argsort(number, kind="stable")
+            cuts = np.flatnonzero(np.diff(number[order])) + 1
+            rows = []
+            for part in np.split(order, cuts):
+                packed, packed_ends = _taken(ids, ends, which[part])
+                rows.append((int(number[part[0]]), hashes[which[part]].tobytes(), np.diff(packed_ends).astype("<u4").tobytes(), packed.tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["block", "pieces", "sizes", "ids"])
 
     coded = (
         blocks.groupBy("block").applyInArrow(_distinct_pieces, "block long, piece binary")
         .groupBy("piece").agg(F.collect_list("block").alias("blocks"))
-        .mapInArrow(encode_pieces, "piece long, blocks array<long>, ids binary")
-        .select(F.explode("blocks").alias("block"), "piece", "ids")
+        .mapInArrow(encode_pieces, "block long, pieces binary, sizes binary, ids binary")
     )
     assemble = lambda texts, coded: _assembled(texts, coded, narrow)
     return (

@@ -59,12 +59,14 @@ def _notice_labels(scanned: DataFrame) -> DataFrame:
     whole = Window.partitionBy("notice")
     index = F.broadcast(index.withColumn("total", F.sum("weight").over(whole)))  # as many rows as NOTICES has words
 
-    words = scanned.where("body IS NOT NULL").select("doc", "body", F.posexplode(F.split("body", " ")).alias("at", "word"))
+    words = scanned.where("body IS NOT NULL").select("doc", F.posexplode(F.split("body", " ")).alias("at", "word"))
     weights = F.broadcast(index.groupBy("word").agg(F.max("weight").alias("rarity")))
     rare = words.join(weights, "word").withColumn("rank", F.dense_rank().over(Window.partitionBy("doc").orderBy(F.desc("rarity"), "word")))
-    aligned = rare.where(F.col("rank") <= LOOKUPS).join(index, "word").where("contains(concat(' ', body, ' '), concat(' ', key, ' '))")
-    shares = aligned.groupBy("doc", "notice", "label", (F.col("at") - F.col("place")).alias("offset")).agg(
+    aligned = rare.where(F.col("rank") <= LOOKUPS).join(index, "word")
+    shares = aligned.groupBy("doc", "notice", "label", "key", (F.col("at") - F.col("place")).alias("offset")).agg(
         F.least(F.lit(1.0), F.sum("weight") / F.first("total")).alias("share"))
+    verified = scanned.select("doc", F.explode("keys").alias("key")).distinct()
+    shares = shares.join(verified, ["doc", "key"])
     return shares.where(F.col("share") >= SHARE).groupBy("doc").agg(F.collect_set("label").alias("notice_labels"), F.max("share").alias("share"))
 
 
@@ -79,13 +81,11 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     body = F.trim(F.regexp_replace(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
     keys = sorted({*PHRASES, *(key for _, _, key in NOTICES)})
     known = F.array(*map(F.lit, sorted({word for _, notice, _ in NOTICES for word in notice.split()})))
-    any_key = _has(keys[0])
-    for key in keys[1:]:
-        any_key |= _has(key)
+    found = F.array_compact(F.array(*(F.when(_has(key), F.lit(key)) for key in keys)))
     texts = docs.select("doc_id", F.xxhash64("doc_id", text).alias("doc"), body.alias("body"))
-    scanned = settled(texts.withColumn("words", F.split("body", " ")).select(
+    scanned = settled(texts.select("*", F.split("body", " ").alias("words"), found.alias("keys")).select(
         "doc_id", "doc", F.when(F.col("body") == "", 0).otherwise(F.size("words")).cast("long").alias("n_words"),
-        F.array_intersect("words", known).alias("licence_words"), F.when(any_key, F.col("body")).alias("body"),
+        F.array_intersect("words", known).alias("licence_words"), "keys", F.when(F.size("keys") > 0, F.col("body")).alias("body"),
     ), "licence-words")
 
     starts = scanned.withColumn("words", F.split("body", " ")).select(
