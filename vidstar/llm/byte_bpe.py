@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from vidstar.llm import textbytes as tb
 from vidstar.llm.pretokens import PATTERN, piece_starts
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -54,7 +54,7 @@ def _pieces(texts: tb.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [zlib.compress(t.as_buffer(), 1) for t in batch.column(1)]
+        texts = [zlib.compress(t.as_buffer(), 6) for t in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), batch.column(2)], ["id", "text", "block"])
 
 
