@@ -4,7 +4,7 @@ A line is the set of its words (A-Z lower-cased). Two lines match if the
 Jaccard similarity of their sets is 0.9 or more. Words are put in one global
 order, rarest first; matching lines must then share a word among their first
 few (prefix filter), at places (positional filter) and with sizes (length
-filter) that still allow the overlap. A bit for each word, 64 in all, bounds the
+filter) that still allow the overlap. A bit for each word, 192 in all, bounds the
 words one line has and the other lacks. What passes is verified on the full sets.
 
 Equal sets are reduced to one before any comparison. Lines that share a prefix
@@ -31,6 +31,7 @@ SIMILARITY_PERCENT = 90
 MIN_WORDS = 5
 #: Words are counted in so many cells, which fixes the size of the table of frequencies.
 _CELLS = 1 << 16
+_BITS = ("bits0", "bits1", "bits2")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,14 +99,16 @@ def _lines(docs: DataFrame, ranks) -> DataFrame:
                 rows, numbers, first, sizes, ids, words = _line_sets(part, ranks.value)
                 at, ends = _spans(first, _prefix_size(sizes))
                 every, every_end = _spans(first, sizes)
-                bits = np.bitwise_or.reduceat(np.int64(1) << (words[every] & 63), every_end[:-1]) if len(first) else first
+                cells = (words[every] & 0xFFFF) % (64 * len(_BITS))
+                bits = [np.where(cells // 64 == i, np.int64(1) << (cells & 63), 0) for i in range(len(_BITS))]
+                bits = [np.bitwise_or.reduceat(b, every_end[:-1]) if len(first) else first for b in bits]
                 prefix = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[at]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows)), *map(pa.array, (numbers, ids, sizes, bits)), prefix],
-                    ["doc", "line", "id", "size", "bits", "prefix"])
+                    [batch.column(0).take(pa.array(rows)), *map(pa.array, (numbers, ids, sizes, *bits)), prefix],
+                    ["doc", "line", "id", "size", *_BITS, "prefix"])
 
     doc = docs.schema["doc"].dataType.simpleString()
-    return docs.select("doc", "text").mapInArrow(find, f"doc {doc}, line long, id long, size long, bits long, prefix array<long>")
+    return docs.select("doc", "text").mapInArrow(find, f"doc {doc}, line long, id long, size long, {' long, '.join(_BITS)} long, prefix array<long>")
 
 
 def _wanted_sets(docs: DataFrame, sets: DataFrame, ranks) -> DataFrame:
@@ -144,10 +147,12 @@ def _may_match() -> Column:
     """Length, positional and bit filters for two lines that share a word."""
     t = SIMILARITY_PERCENT
     overlap = f"({t} * (size + other_size) / (100 + {t}) - 1e-6)"
+    alone = " + ".join(f"bit_count({b} & ~other_{b})" for b in _BITS)
+    other_alone = " + ".join(f"bit_count(other_{b} & ~{b})" for b in _BITS)
     return F.expr(
         f"100 * least(size, other_size) >= {t} * greatest(size, other_size)"
         f" AND least(size - place, other_size - other_place) + least(place, other_place) >= {overlap}"
-        f" AND size - bit_count(bits & ~other_bits) >= {overlap} AND other_size - bit_count(other_bits & ~bits) >= {overlap}")
+        f" AND size - ({alone}) >= {overlap} AND other_size - ({other_alone}) >= {overlap}")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -159,10 +164,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs))
     lines = settled(_lines(docs, ranks), "lines")
     place = F.struct("doc", "line")
-    sets = lines.groupBy("id").agg(F.min(place).alias("first"), *(F.any_value(c).alias(c) for c in ("size", "bits", "prefix")))
-    sets = settled(sets.select("id", "first.*", "size", "bits", "prefix"), "line-sets")
+    sets = lines.groupBy("id").agg(F.min(place).alias("first"), *(F.any_value(c).alias(c) for c in ("size", *_BITS, "prefix")))
+    sets = settled(sets.select("id", "first.*", "size", *_BITS, "prefix"), "line-sets")
 
-    words = sets.select("id", "doc", "line", "size", "bits", F.posexplode("prefix").alias("place", "word"))
+    # Up to eight words leave no room for a difference, and equal sets are one already.
+    words = sets.where(F.col("size") > 8).select("id", "doc", "line", "size", *_BITS, F.posexplode("prefix").alias("place", "word"))
     shared = words.groupBy("word").count().where("count > 1").select("word")
     words = settled(words.join(shared, "word"), "shared-words")
 
@@ -174,12 +180,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         both = pairs.join(full, "id").join(full.select(F.col("id").alias("other"), F.col("words").alias("other_words")), "other")
         return settled(both.select("id", "words", "other_words").mapInArrow(_similar, "id long").distinct(), "matching-lines")
 
-    other = [F.col(f"first.{c}").alias(n) for c, n in (("id", "other"), ("size", "other_size"), ("bits", "other_bits"), ("place", "other_place"))]
-    firsts = words.groupBy("word").agg(F.min(F.struct("doc", "line", "id", "size", "bits", "place")).alias("first")).select("word", *other)
+    other = [F.col(f"first.{c}").alias(n) for c, n in (("id", "other"), ("size", "other_size"), *((b, f"other_{b}") for b in _BITS), ("place", "other_place"))]
+    firsts = words.groupBy("word").agg(F.min(F.struct("doc", "line", "id", "size", *_BITS, "place")).alias("first")).select("word", *other)
     gone = matching(words.join(firsts, "word").where("id != other").where(_may_match()))
 
     left = words.join(gone, "id", "left_anti")
-    earlier = left.select("word", *(F.col(c).alias(f"other_{c}") for c in ("doc", "line", "size", "bits", "place")), F.col("id").alias("other"))
+    earlier = left.select("word", *(F.col(c).alias(f"other_{c}") for c in ("doc", "line", "size", *_BITS, "place")), F.col("id").alias("other"))
     pairs = left.join(earlier, "word").where("struct(other_doc, other_line) < struct(doc, line)")
     gone = gone.union(matching(pairs.where(_may_match())))
 
