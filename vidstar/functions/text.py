@@ -17,7 +17,7 @@ ColumnOrName = Column | str
 # seconds with an optional fraction that is dropped). Months and years are
 # not durations of a video and do not match.
 ISO_DURATION_PATTERN = (
-    r"^P(?:(\d+)W)?(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:[.,]\d+)?S)?)?$"
+    r"^P(?:(\d+)W)?(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:[.,]\d+)?S)?)?\z"
 )
 # Seconds per week, day, hour, minute and second, in the pattern's group order.
 DURATION_WEIGHTS = (604800, 86400, 3600, 60, 1)
@@ -25,18 +25,18 @@ DURATION_WEIGHTS = (604800, 86400, 3600, 60, 1)
 # A landing file: <entity>/year=YYYY/month=MM/[day=DD/]<name>YYYYMMDD.parquet.
 # The export date is the eight digits just before ".parquet".
 LANDING_DATE_PATTERN = (
-    r"(?:^|/)year=[^/]*/month=[^/]*/(?:day=[^/]*/)?[^/]*([0-9]{8})\.parquet$"
+    r"(?:^|/)year=[^/]*/month=[^/]*/(?:day=[^/]*/)?[^/]*([0-9]{8})\.parquet\z"
 )
 
 # API time text: 2024-11-03T08:15:00Z, UTC, whole seconds.
-UTC_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+UTC_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 UTC_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 
 # ISO time text with optional fraction of a second and optional Z.
 ISO_TIME_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?Z?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?Z?\z"
 )
-COMPACT_DATE_PATTERN = r"^[0-9]{8}$"
+COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -46,7 +46,7 @@ def _col(c: ColumnOrName) -> Column:
 def to_count(c: ColumnOrName) -> Column:
     """API counter text to a 64-bit integer; NULL unless only digits that fit."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint")).cast("bigint")
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint")).cast("bigint")
 
 
 def parse_utc_timestamp(c: ColumnOrName) -> Column:

@@ -31,6 +31,7 @@ from vidstar.operators.loads import load_scd2, load_snapshot, load_upsert
 from vidstar.operators.staging import dated, order_columns, stage
 from vidstar.schemas import STRATEGIES, Entity
 from vidstar.session import checkpoint_dir
+from vidstar.sources.landing import whole_units
 from vidstar.sources.marks import MarkStore
 
 
@@ -136,7 +137,9 @@ def incremental_load(spark: SparkSession, landed: DataFrame, entity: Entity, sta
     fresh = new_rows(landed, old_mark)
     crawled = "fetched_at" in fresh.columns
     keep = ["source_file", "file_modified", *(["fetched_at"] if crawled else [])]
-    batch = stage(dated(fresh), entity, keep=keep)
+    # An append table replaces whole landing locations, so a new part file brings its neighbours along.
+    loaded = whole_units(landed, fresh) if strategy == "append" else fresh
+    batch = stage(dated(loaded), entity, keep=keep)
 
     days = None
     if strategy == "append":

@@ -78,7 +78,9 @@ def read_append(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
         rows = spark.read.schema(
             T.StructType([*schema.fields, T.StructField(FILE_PARTITION, T.StringType())])
         ).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return rows.select(*schema.names)
 
@@ -88,7 +90,9 @@ def read_snapshot(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
     schema = staged_schema(entity)
     try:
         rows = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return rows.select(*schema.names)
 
@@ -114,7 +118,9 @@ def read_buckets(spark: SparkSession, path: str, entity: Entity,
     full = T.StructType([*schema.fields, T.StructField(KEY_BUCKET, T.IntegerType())])
     try:
         rows = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
     if buckets is not None:
         rows = rows.where(F.col(KEY_BUCKET).isin(buckets))

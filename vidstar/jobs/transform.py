@@ -121,7 +121,9 @@ def read_fact(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     """Every day of a fact table (empty, with its schema, when missing)."""
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.names)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -37,6 +37,12 @@ def load_unit(source_file: Column) -> Column:
     return F.regexp_replace(source_file, r"/part-[^/]*$", "")
 
 
+def whole_units(landed: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The landed rows of every landing location that has a row in ``fresh``."""
+    units = fresh.select(load_unit(F.col("source_file")).alias("__unit")).distinct()
+    return landed.join(units, load_unit(landed["source_file"]) == units["__unit"], "left_semi")
+
+
 def write_landing(batch: DataFrame, root: str, entity: str,
                   run_date: dt.date | str | None = None, date_col: str | None = None,
                   sub_location: str | None = None) -> None:
@@ -131,13 +137,17 @@ def new_files(landed: DataFrame, mark: dt.datetime | None = None,
 
 def scan_new_landing(spark: SparkSession, root: str, entity: str, schema: T.StructType,
                      mark: dt.datetime | None) -> DataFrame:
-    """Landed rows of files modified strictly after ``mark`` (all when none).
+    """Landed rows of the locations with a file modified strictly after ``mark`` (all when none).
 
     The listing skips older files by modification time (``modifiedAfter``,
     whole seconds) and the exact, microsecond comparison is applied to the
-    scan's file metadata.
+    file metadata. Part files written together are one location: when one
+    is new, the rows of all are returned. The locations found, at most one
+    for each landing since the mark, then select the files to read.
     """
     if mark is None:
         return read_landing_files(spark, root, entity, schema)
-    rows = read_landing_files(spark, root, entity, schema, modified_after=mark)
-    return rows.where(F.col("file_modified") > F.lit(mark).cast("timestamp"))
+    recent = read_landing_files(spark, root, entity, schema, modified_after=mark)
+    recent = recent.where(F.col("file_modified") > F.lit(mark).cast("timestamp"))
+    units = [r[0] for r in recent.select(load_unit(F.col("source_file"))).distinct().collect()]
+    return read_landing_files(spark, root, entity, schema).where(load_unit(F.col("source_file")).isin(units))
