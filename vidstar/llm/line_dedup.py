@@ -204,22 +204,22 @@ def _without(texts: pd.Series, lines: pd.Series) -> pd.Series:
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with cleaned texts and the line numbers taken out of them in ``removed_lines`` (NULL: none).
+    """``docs`` with cleaned texts and the line numbers taken out of them in ``__removed`` (NULL: none).
 
     NULL and empty texts stay as they are. Rows equal in doc_id and text are one document and cleaned alike.
     """
     key = F.struct("doc_id", F.xxhash64(F.col("text").cast("string")).alias("hash"))
     keyed = docs.select("doc_id", F.col("text").cast("string").alias("text"), key.alias("doc"))
-    removed = repeated_lines(keyed).groupBy("doc").agg(F.collect_set("line").alias("removed_lines"))
+    removed = repeated_lines(keyed).groupBy("doc").agg(F.collect_set("line").alias("__removed"))
     removed = removed.withColumnRenamed("doc", "__doc")
     without = F.pandas_udf(_without, "string")
-    cut = F.when(F.col("removed_lines").isNotNull(), docs["text"])
+    cut = F.when(F.col("__removed").isNotNull(), docs["text"])
     found = docs.join(removed, key == removed["__doc"], "left")
-    columns = [F.coalesce(without(cut, "removed_lines"), docs["text"]).alias("text") if c == "text" else docs[c] for c in docs.columns]
-    return found.select(*columns, removed["removed_lines"])
+    columns = [F.coalesce(without(cut, "__removed"), docs["text"]).alias("text") if c == "text" else docs[c] for c in docs.columns]
+    return found.select(*columns, removed["__removed"])
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without repeated lines, in the columns of ``docs``; those with no word left go."""
     cleaned = clean_documents(docs)
-    return cleaned.where("removed_lines IS NULL OR text RLIKE '[^ \\\\t-\\\\r]'").drop("removed_lines")
+    return cleaned.where("__removed IS NULL OR text RLIKE '[^ \\\\t-\\\\r]'").drop("__removed")

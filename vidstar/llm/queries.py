@@ -73,7 +73,7 @@ def document_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line, and the numbers of those lines."""
     cleaned = line_dedup.clean_documents(table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", F.coalesce(F.size("removed_lines"), F.lit(0)).alias("n_removed"), "removed_lines", "text")
+    return cleaned.select("doc_id", F.coalesce(F.size("__removed"), F.lit(0)).alias("n_removed"), F.col("__removed").alias("removed_lines"), "text")
 
 
 def document_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
