@@ -172,11 +172,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     shared = words.groupBy("word").count().where("count > 1").select("word")
     words = settled(words.join(shared, "word"), "shared-words")
 
+    # The texts are read once, for all lines that any other passes the filters with.
+    partners = words.select(F.col("word").alias("other_word"), F.col("id").alias("other"), *(F.col(c).alias(f"other_{c}") for c in ("size", *_BITS, "place")))
+    ids = words.join(partners, F.expr("word = other_word AND id != other") & _may_match(), "left_semi").select("id").distinct()
+    full = settled(_wanted_sets(docs, sets.join(ids, "id", "left_semi"), ranks), "line-words")
+
     def matching(pairs: DataFrame) -> DataFrame:
         """Ids of later lines among the pairs (later, earlier) that match."""
-        pairs = settled(pairs.select("id", "other").distinct(), "line-pairs")
-        ids = pairs.select("id").union(pairs.select("other")).distinct()
-        full = settled(_wanted_sets(docs, sets.join(ids, "id", "left_semi"), ranks), "line-words")
+        pairs = pairs.select("id", "other").distinct()
         both = pairs.join(full, "id").join(full.select(F.col("id").alias("other"), F.col("words").alias("other_words")), "other")
         return settled(both.select("id", "words", "other_words").mapInArrow(_similar, "id long").distinct(), "matching-lines")
 

@@ -188,6 +188,13 @@ def judge_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """The documents that pass the base rules and the learned cutoffs, with all their columns."""
-    judged = judge_documents(docs, labels, stratum).where("kept").select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(judged, docs["doc_id"].eqNullSafe(judged["__kept"]), "left_semi")
+    """The documents that pass the base rules and the learned cutoffs, with all their columns.
+
+    Texts are measured twice, once for the cutoffs and once as they pass, so that none has to be shuffled.
+    """
+    texts = docs.select("doc_id", F.col(stratum).cast("string").alias("stratum"), "text")
+    cutoffs = learn_cutoffs(settled(measure_texts(texts, ["doc_id", "stratum"]), "quality-measures"), labels)
+    names = {c: f"__{i}" for i, c in enumerate(docs.columns)}  # apart from the names of the measures
+    measured = measure_texts(docs.toDF(*names.values()), list(names.values()), names["text"])
+    kept = measured.where(~base_failed() & (score() <= cutoffs.of(F.col(names[stratum]).cast("string"))))
+    return kept.select(*(F.col(name).alias(c) for c, name in names.items()))
