@@ -34,6 +34,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in f if line.strip())}
 
 
+def _token_bytes(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all tokens by id as a packed list; ids without a token have none."""
+    tokens: list[bytes] = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return np.frombuffer(b"".join(tokens), np.uint8), np.append(0, np.cumsum([len(t) for t in tokens], dtype=np.int64))
+
+
 def _taken(values: np.ndarray, ends: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Concatenates entries ``which`` of a packed list; entry i is ``values[ends[i]:ends[i + 1]]``. Also the new ends."""
     sizes = np.diff(ends)[which]
@@ -52,6 +60,11 @@ def _pieces(texts: tb.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, tb.SpanHashes(texts.data).of(starts, ends)
 
 
+def _hashes(pieces: pa.Array) -> np.ndarray:
+    parts = [tb.SpanHashes(p.data).of(p.offsets[:-1], p.offsets[1:]) for p in tb.texts_of(pieces)]
+    return np.concatenate([np.empty(0, np.uint64), *parts])
+
+
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [zlib.compress(t.as_buffer(), 6) for t in batch.column(1)]
@@ -83,13 +96,18 @@ def _distinct_pieces(block: pa.Table) -> pa.Table:
     return pa.table({"block": pa.array(np.full(len(pieces), number), pa.int64()), "piece": pieces})
 
 
-def _assembled(texts: pa.Table, coded: pa.Table, kind: str) -> pa.Table:
-    """The block's rows with the ids of their pieces in order."""
+def _assembled(texts: pa.Table, coded: pa.Table, kind: str, tokens: tuple[np.ndarray, np.ndarray]) -> pa.Table:
+    """The block's rows with the ids of their pieces in order.
+
+    The ids arrive without their pieces: the bytes of a piece's tokens are the piece.
+    """
     joined = lambda name, of: np.frombuffer(b"".join(coded.column(name).to_pylist()), of)
-    known = joined("pieces", np.uint64)
+    values, ends = joined("ids", kind), np.append(0, np.cumsum(joined("sizes", "<u4").astype(np.int64)))
+    data, bounds = _taken(*tokens, values)
+    known = _hashes(_packed(data, bounds[ends]))
     order = np.argsort(known)
     known = known[order]
-    values, ends = _taken(joined("ids", kind), np.append(0, np.cumsum(joined("sizes", "<u4").astype(np.int64))), order)
+    values, ends = _taken(values, ends, order)
     ids = []
     for part in _texts(texts.column("text")):
         starts, _, hashes = _pieces(part)
@@ -118,7 +136,6 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
         for batch in batches:
             if not len(batch):
                 continue
-            hashes = np.concatenate([tb.SpanHashes(p.data).of(p.offsets[:-1], p.offsets[1:]) for p in tb.texts_of(batch.column(0))])
             ids = [encoding.encode_ordinary(p.decode()) for p in batch.column(0).to_pylist()]
             ends = np.append(0, np.cumsum([len(i) for i in ids]))
             ids = np.array([x for i in ids for x in i], narrow)
@@ -130,15 +147,16 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
             rows = []
             for part in np.split(order, cuts):
                 packed, packed_ends = _taken(ids, ends, which[part])
-                rows.append((int(number[part[0]]), hashes[which[part]].tobytes(), np.diff(packed_ends).astype("<u4").tobytes(), packed.tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["block", "pieces", "sizes", "ids"])
+                rows.append((int(number[part[0]]), np.diff(packed_ends).astype("<u4").tobytes(), packed.tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["block", "sizes", "ids"])
 
     coded = (
         blocks.groupBy("block").applyInArrow(_distinct_pieces, "block long, piece binary")
         .groupBy("piece").agg(F.collect_list("block").alias("blocks"))
-        .mapInArrow(encode_pieces, "block long, pieces binary, sizes binary, ids binary")
+        .mapInArrow(encode_pieces, "block long, sizes binary, ids binary")
     )
-    assemble = lambda texts, coded: _assembled(texts, coded, narrow)
+    tokens = spark.sparkContext.broadcast(_token_bytes(ranks))
+    assemble = lambda texts, coded: _assembled(texts, coded, narrow, tokens.value)
     return (
         blocks.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(assemble, f"id {kind}, ids binary")
         .withColumnRenamed("id", id_column)
@@ -147,12 +165,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFrame:
     """``encoded`` with a column ``decoded``: the bytes its packed token ids stand for (NULL: empty)."""
-    tokens: list[bytes] = [b""] * (max(ranks.values(), default=-1) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    table = encoded.sparkSession.sparkContext.broadcast(
-        (np.frombuffer(b"".join(tokens), np.uint8), np.append(0, np.cumsum([len(t) for t in tokens])))
-    )
+    table = encoded.sparkSession.sparkContext.broadcast(_token_bytes(ranks))
     at = encoded.columns.index(ids)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
