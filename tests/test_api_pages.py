@@ -38,6 +38,10 @@ def test_bad_pages_are_reported_not_read(spark):
             (3, "videos", "c", 0, None, '{"items":[{"id":'),
             (4, "videos", "d", 0, None, '{"kind":"x"}'),
             (5, "videos", "e", 0, None, '[1, 2]'),
+            (6, "videos", "f", 0, None, '{"items":[{"id":"v2"}]} trailing'),
+            (7, "videos", "g", 0, None, '{"items":[]}{"items":[]}'),
+            (8, "videos", "h", 0, None, '{"items":[]},1] 2'),
+            (9, "videos", "i", 0, None, None),
         ],
         "page_id long, resource string, request_key string, page_no int, "
         "fetched_at timestamp, body string",
@@ -48,7 +52,7 @@ def test_bad_pages_are_reported_not_read(spark):
     assert [(r.page_id, r.item_id, r.next_page_token) for r in items] == [(1, "v1", "t")]
     bad = {r.page_id: (r.reason, r.error_code) for r in quarantine_failed_pages(pages).collect()}
     assert bad == {2: ("error", 403), 3: ("unparsable", None), 4: ("no_items", None),
-                   5: ("unparsable", None)}
+                   **{page: ("unparsable", None) for page in range(5, 10)}}
 
 
 def test_pages_saved_as_json_lines(spark, scratch):

@@ -20,17 +20,16 @@ from vidstar.jobs.staging_tables import (
     DEFAULT_BUCKETS,
     KEY_BUCKET,
     key_bucket,
+    finish_replacement,
     read_buckets,
     read_staging,
-    replace_buckets,
-    replace_days,
+    replace_partitions,
     scd2_schema,
     write_append,
 )
 from vidstar.operators.loads import load_scd2, load_snapshot, load_upsert
 from vidstar.operators.staging import dated, order_columns, stage
 from vidstar.schemas import STRATEGIES, Entity
-from vidstar.session import checkpoint_dir
 from vidstar.sources.landing import whole_units
 from vidstar.sources.marks import MarkStore
 
@@ -68,7 +67,7 @@ def merge_batch(target: DataFrame, batch: DataFrame, entity: Entity, strategy: s
         return load_snapshot(target, batch, entity.keys, order, batch_wins=False)
     if strategy == "scd2":
         tracked = tracked or tuple(c for c in entity.columns if c not in entity.keys)
-        order_names = ["file_modified", *(["fetched_at"] if crawled else [])]
+        order_names = [*(["fetched_at"] if crawled else []), "file_modified"]
         table, _late = load_scd2(
             target, batch, entity.keys, tracked,
             F.to_date(F.col("export_date"), "yyyyMMdd"), order_names,
@@ -85,14 +84,14 @@ def merge_snapshot_days(spark: SparkSession, batch: DataFrame, entity: Entity, p
     data) filter the target on its partition column, so other days are
     neither read nor written.
     """
+    finish_replacement(spark, path, "export_date")
     target = read_staging(spark, path, entity, "snapshot")
     days = sorted(r[0] for r in batch.select("export_date").distinct().collect())
     if not days:
         return days
     touched = target.where(F.col("export_date").isin(days))
     merged = merge_batch(touched, batch, entity, "snapshot", crawled)
-    checkpoint_dir(spark)
-    replace_days(spark, merged.checkpoint(eager=True), path)
+    replace_partitions(spark, merged, path, "export_date")
     return days
 
 
@@ -104,9 +103,9 @@ def merge_upsert_buckets(spark: SparkSession, batch: DataFrame, entity: Entity,
 
     Used for upsert and type-2 tables. The list of touched buckets is at
     most ``buckets`` long; the target is read for those buckets only (a
-    partition filter), merged, cut from its lineage with a reliable
-    checkpoint and written back over those buckets.
+    partition filter), merged and written back over those buckets.
     """
+    finish_replacement(spark, path, KEY_BUCKET)
     keyed = batch.withColumn(KEY_BUCKET, key_bucket(entity.keys, buckets))
     touched_ids = [r[0] for r in keyed.select(KEY_BUCKET).distinct().collect()]
     if not touched_ids:
@@ -115,9 +114,8 @@ def merge_upsert_buckets(spark: SparkSession, batch: DataFrame, entity: Entity,
     target = read_buckets(spark, path, entity, touched_ids, schema=schema)
     merged = merge_batch(target.drop(KEY_BUCKET), keyed.drop(KEY_BUCKET), entity, strategy,
                          crawled, tracked)
-    checkpoint_dir(spark)
     out = merged.withColumn(KEY_BUCKET, key_bucket(entity.keys, buckets))
-    replace_buckets(out.checkpoint(eager=True), path)
+    replace_partitions(spark, out, path, KEY_BUCKET)
 
 
 def incremental_load(spark: SparkSession, landed: DataFrame, entity: Entity, staging_path: str,

@@ -5,8 +5,8 @@
   own replaceable partition, so replaying a batch after a crash replaces
   its rows instead of adding them again.
 * ``snapshot`` tables are partitioned by ``export_date``: a load reads only
-  the days its batch touches (a filter on the partition column), merges them, cuts
-  the lineage with a reliable checkpoint and replaces just those days, so a
+  the days its batch touches (a filter on the partition column), merges them,
+  writes the result beside the table and replaces just those days, so a
   daily load costs one day, not the whole history.
 * ``upsert`` and ``scd2`` tables are partitioned into hash buckets of the
   key (every version of a key lives in its key's bucket): a load reads and
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from vidstar.schemas import Entity, staged_schema
 from vidstar.sources.landing import load_unit
+from vidstar.sources.tables import current_version, log_version, write_table
 
 FILE_PARTITION = "load_file"
 KEY_BUCKET = "key_bucket"
@@ -97,19 +98,39 @@ def read_snapshot(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
     return rows.select(*schema.names)
 
 
-def replace_days(spark: SparkSession, days: DataFrame, path: str) -> None:
-    """Replace the snapshot table's partitions of the days present in ``days``.
-
-    ``days`` is the merged content of those days, already cut from the
-    table's lineage, so the write never overwrites what it reads.
-    """
-    (days.hint("rebalance", "export_date")
+def _overwrite(rows: DataFrame, path: str, column: str) -> None:
+    (rows.hint("rebalance", column)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("export_date")
+     .partitionBy(column)
      .parquet(path))
 
 
+def finish_replacement(spark: SparkSession, path: str, column: str) -> None:
+    """Repeat the table's last replacement if it was stopped midway.
+
+    Every merge calls this before it reads the table.
+    """
+    pending = f"{path.rstrip('/')}_replacements"
+    version = current_version(spark, pending)
+    if version is None or version == current_version(spark, pending, "applied"):
+        return
+    _overwrite(spark.read.parquet(f"{pending}/data/v={version}"), path, column)
+    log_version(spark, pending, version, "applied")
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, column: str) -> None:
+    """Replace the table's partitions (days or key buckets) present in ``rows``.
+
+    Overwriting a partition deletes its old files before the new ones are in
+    place. The new content is therefore first written and committed beside
+    the table, where a later run finds it if this one stops in between. That
+    also lets ``rows`` be computed from the partitions it replaces.
+    """
+    write_table(spark, rows, f"{path.rstrip('/')}_replacements")
+    finish_replacement(spark, path, column)
+
+
 def read_buckets(spark: SparkSession, path: str, entity: Entity,
                  buckets: list[int] | None = None,
                  schema: T.StructType | None = None) -> DataFrame:
@@ -127,15 +148,6 @@ def read_buckets(spark: SparkSession, path: str, entity: Entity,
     return rows
 
 
-def replace_buckets(rows: DataFrame, path: str) -> None:
-    """Replace the upsert table's buckets present in ``rows``."""
-    (rows.hint("rebalance", KEY_BUCKET)
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(KEY_BUCKET)
-     .parquet(path))
-
-
 def read_staging(spark: SparkSession, path: str, entity: Entity, strategy: str,
                  tracked: tuple[str, ...] | None = None) -> DataFrame:
     """The current staging table of an entity under the given strategy."""

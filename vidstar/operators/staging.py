@@ -37,11 +37,13 @@ def order_columns(entity: Entity | None = None, crawled: bool = False) -> list[C
     """Load order, last first: export date, file time, then tie breaks.
 
     With ``crawled`` the rows carry ``fetched_at``, the crawl time of each
-    row, which orders rows of one landing file written from a crawl.
+    row. It ranks before the file time, as the part files of one crawl are
+    written in any order; rows without it come before all crawled ones.
     """
-    order = [F.col("export_date").desc_nulls_last(), F.col("file_modified").desc_nulls_last()]
+    order = [F.col("export_date").desc_nulls_last()]
     if crawled:
         order.append(F.col("fetched_at").desc_nulls_last())
+    order.append(F.col("file_modified").desc_nulls_last())
     for name, descending in (entity.tie_break if entity else ()):
         order.append(F.col(name).desc_nulls_last() if descending else F.col(name).asc_nulls_last())
     return order

@@ -82,7 +82,9 @@ def _run(spark: SparkSession, data_dir: str, job, entity: str) -> DataFrame:
     marks.create()
     pages = table(spark, data_dir, "api_pages")
     history = table(spark, data_dir, entity)
-    result = job(spark, pages, history, ws, marks, crawl_day(pages, history))
+    day = crawl_day(pages, history)
+    ingest.report_quarantine(pages, ws, day)
+    result = job(spark, pages, history, ws, marks, day)
     return result.table
 
 
@@ -118,9 +120,10 @@ def ingest_comment_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     marks.create()
     pages = table(spark, data_dir, "api_pages")
     comments = table(spark, data_dir, "video_comments")
+    day = crawl_day(pages, comments)
+    ingest.report_quarantine(pages, ws, day)
     out = ingest.ingest_comment_threads(
-        spark, pages, comments, table(spark, data_dir, "video_replies"), ws, marks,
-        crawl_day(pages, comments))
+        spark, pages, comments, table(spark, data_dir, "video_replies"), ws, marks, day)
     return out.comments
 
 

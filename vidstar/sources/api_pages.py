@@ -53,7 +53,11 @@ def with_document(pages: DataFrame) -> DataFrame:
     Reasons are checked in order: ``unparsable`` (not one JSON object),
     ``error`` (an ``error`` member), ``no_items`` (no ``items`` array).
     """
-    doc = F.try_parse_json("body")
+    # The parser stops after the first value. As an array's first element,
+    # followed by a hash of the body, a body with anything behind its object fails.
+    end = F.xxhash64("body")
+    whole = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), end.cast("string"), F.lit("]")))
+    doc = F.when(F.try_variant_get(whole, "$[1]", "bigint") == end, F.try_variant_get(whole, "$[0]", "variant"))
     parsed = pages.withColumn("doc", doc)
     reason = (
         F.when(F.col("doc").isNull() | ~_starts_object(F.col("body")), F.lit("unparsable"))
