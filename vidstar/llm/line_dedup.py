@@ -1,11 +1,16 @@
 """Removes lines that repeat an earlier line of the corpus, exactly or nearly.
 
 A line is the set of its words (A-Z lower-cased). Two lines match if the
-Jaccard similarity of their sets is 0.9 or more. Words are put in one global
-order, rarest first; matching lines must then share a word among their first
-few (prefix filter), at places (positional filter) and with sizes (length
-filter) that still allow the overlap. A bit for each word, 192 in all, bounds the
-words one line has and the other lacks. What passes is verified on the full sets.
+Jaccard similarity of their sets is 0.9 or more. Most lines are like no other,
+so they are set aside first: words are dealt into more parts than two matching
+sets can differ in words, so such sets agree on a whole part, and a set that
+shares no part with another matches none.
+
+The rest is joined. Words are put in one global order, rarest first; matching
+lines must then share a word among their first few (prefix filter), at places
+(positional filter) and with sizes (length filter) that still allow the
+overlap. A bit for each word, 192 in all, bounds the words one line has and the
+other lacks. What passes is verified on the full sets.
 
 Equal sets are reduced to one before any comparison. Lines that share a prefix
 word are first checked against the earliest of them; only lines left after that
@@ -31,15 +36,19 @@ SIMILARITY_PERCENT = 90
 MIN_WORDS = 5
 #: Words are counted in so many cells, which fixes the size of the table of frequencies.
 _CELLS = 1 << 16
+#: Text handled at a time; its arrays stay in a core's cache.
+_CHUNK_BYTES = 1 << 17
 _BITS = ("bits0", "bits1", "bits2")
+#: Numbers of parts in use. Few steps keep most sets at one number for all partners' sizes.
+_PARTS = np.array([2, 3, *(n << i for i in range(24) for n in (4, 6))])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     cells = np.zeros(_CELLS, np.int64)
     for batch in batches:
-        for part in tb.texts_of(batch.column(0)):
+        for part in tb.texts_of(batch.column(0), _CHUNK_BYTES):
             starts, ends = tb.runs(tb.WORD_BYTES[part.data], part.offsets)
-            words = tb.SpanHashes(part.data, tb.LOWER_VALUES).of(starts, ends)
+            words = tb.word_hashes(part.data, starts, ends)
             cells += np.bincount((words & np.uint64(_CELLS - 1)).astype(np.int64), minlength=_CELLS)
     used = np.flatnonzero(cells)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells[used])], ["cell", "n"])
@@ -60,14 +69,16 @@ def _line_sets(texts: tb.Texts, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
     """Row, number in its text, end in ``words`` and id of the set of every line long enough; their words in order."""
     data, offsets = texts.data, texts.offsets
     starts, ends = tb.runs(tb.WORD_BYTES[data], offsets)
-    words = tb.SpanHashes(data, tb.LOWER_VALUES).of(starts, ends)
+    words = tb.word_hashes(data, starts, ends)
     words = ranks[(words & np.uint64(_CELLS - 1)).astype(np.int64)] << np.uint64(48) | words >> np.uint64(16)
-    breaks = np.append(0, np.cumsum(data == 10))
+    feeds = np.flatnonzero(data == 10)
     rows = tb.rows_of(starts, offsets)
-    lines = breaks[starts] + rows  # a new number after every line feed and text
-    order = np.argsort(words)
-    lines = (lines - (lines[0] if len(lines) else 0)).astype(np.uint32)
-    order = order[np.argsort(lines[order], kind="stable")]
+    lines = np.searchsorted(feeds, starts) + rows  # a new number after every line feed and text
+    lines = (lines - (lines[0] if len(lines) else 0)).astype(np.uint64)
+    if len(lines) and lines[-1] >> np.uint64(16):
+        order = np.lexsort((words, lines))
+    else:
+        order = np.argsort(lines << np.uint64(48) | words >> np.uint64(16))
     words, lines, rows, starts = words[order], lines[order], rows[order], starts[order]
     new = np.ones(len(words), bool)
     new[1:] = (lines[1:] != lines[:-1]) | (words[1:] != words[:-1])
@@ -78,7 +89,7 @@ def _line_sets(texts: tb.Texts, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
     ids = tb.joined(total[first + sizes] - total[first], sizes)
     keep = sizes >= MIN_WORDS
     first, sizes = first[keep], sizes[keep]
-    numbers = breaks[starts[first]] - breaks[offsets[rows[first]]]
+    numbers = np.searchsorted(feeds, starts[first]) - np.searchsorted(feeds, offsets[rows[first]])
     return rows[first] + texts.first, numbers, first, sizes, ids[keep].view(np.int64), words.view(np.int64)
 
 
@@ -92,43 +103,69 @@ def _spans(first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.arange(ends[-1]) + np.repeat(first - ends[:-1], sizes), ends
 
 
+def _parts(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Hashes of the parts of each set; sets that match have one in common.
+
+    Sets of sizes n <= m that match differ in 2m(1 - t) / (1 + t) words at most, t being the similarity. Each set
+    is split for its own size and for that of its largest partner. Sets of up to eight words match none but equals.
+    """
+    t = SIMILARITY_PERCENT
+    own, most = (_PARTS[np.searchsorted(_PARTS, 2 * (100 - t) * n // (100 + t) + 1)] for n in (sizes, 100 * sizes // t))
+    large = sizes > 8
+    which = np.concatenate([np.flatnonzero(large), np.flatnonzero(large & (own != most))])
+    counts = np.concatenate([own[large], most[large & (own != most)]])
+    order = np.argsort(which, kind="stable")
+    which, counts = which[order], counts[order]
+    ends = np.append(0, np.cumsum(counts))
+    at, _ = _spans(first[which], sizes[which])
+    inside = words[at].view(np.uint64)
+    sums = np.zeros(ends[-1], np.uint64)
+    part = (inside & np.uint64(0xFFFFFFFF)).astype(np.int64) % np.repeat(counts, sizes[which])
+    np.add.at(sums, np.repeat(ends[:-1], sizes[which]) + part, tb.mixed(inside))
+    number = np.arange(ends[-1]) - np.repeat(ends[:-1], counts)
+    hashes = tb.joined(sums, np.repeat(counts, counts) << 32 | number).view(np.int64)
+    of_set = np.bincount(which, counts, len(sizes)).astype(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(of_set)), pa.int32()), pa.array(hashes))
+
+
 def _lines(docs: DataFrame, ranks) -> DataFrame:
+    """Every line long enough: its place, the id of its set and the set's parts."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in tb.texts_of(batch.column(1)):
+            for part in tb.texts_of(batch.column(1), _CHUNK_BYTES):
                 rows, numbers, first, sizes, ids, words = _line_sets(part, ranks.value)
-                at, ends = _spans(first, _prefix_size(sizes))
-                every, every_end = _spans(first, sizes)
-                cells = (words[every] & 0xFFFF) % (64 * len(_BITS))
-                bits = [np.where(cells // 64 == i, np.int64(1) << (cells & 63), 0) for i in range(len(_BITS))]
-                bits = [np.bitwise_or.reduceat(b, every_end[:-1]) if len(first) else first for b in bits]
-                prefix = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[at]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows)), *map(pa.array, (numbers, ids, sizes, *bits)), prefix],
-                    ["doc", "line", "id", "size", *_BITS, "prefix"])
+                    [batch.column(0).take(pa.array(rows)), pa.array(numbers), pa.array(ids), _parts(words, first, sizes)],
+                    ["doc", "line", "id", "parts"])
 
     doc = docs.schema["doc"].dataType.simpleString()
-    return docs.select("doc", "text").mapInArrow(find, f"doc {doc}, line long, id long, size long, {' long, '.join(_BITS)} long, prefix array<long>")
+    return docs.select("doc", "text").mapInArrow(find, f"doc {doc}, line long, id long, parts array<long>")
 
 
-def _wanted_sets(docs: DataFrame, sets: DataFrame, ranks) -> DataFrame:
-    """``id`` and the packed words of the given sets, read from the line each occurs in first."""
-    wanted = sets.groupBy("doc").agg(F.collect_set("line").alias("lines"))
+def _full_sets(docs: DataFrame, sets: DataFrame, ranks) -> DataFrame:
+    """The given sets (id, doc, line) with their size, bits, prefix and packed words, read from the texts."""
+    wanted = sets.groupBy("doc").agg(F.collect_list("line").alias("lines"))
+    names = ["id", "size", *_BITS, "prefix", "words"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in tb.texts_of(batch.column(0)):
-                rows, numbers, first, sizes, ids, words = _line_sets(part, ranks.value)
-                lines = batch.column(1).slice(part.first, len(part.offsets) - 1)
-                row = np.repeat(np.arange(len(lines)), np.diff(np.asarray(lines.offsets))) + part.first
-                keys = row << 32 | np.asarray(lines.flatten())
-                keep = np.isin(rows << 32 | numbers, keys)
-                at, ends = _spans(first[keep], sizes[keep])
-                packed = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(8 * ends), pa.py_buffer(words[at])])
-                yield pa.RecordBatch.from_arrays([pa.array(ids[keep]), packed.cast(pa.binary())], ["id", "words"])
+            split = (text.as_py().split("\n") for text in batch.column(0))
+            chosen = [parts[i] for parts, lines in zip(split, batch.column(1).to_pylist(), strict=True) for i in lines]
+            for part in tb.texts_of(pa.array(chosen, pa.large_string()), _CHUNK_BYTES):
+                _, _, first, sizes, ids, words = _line_sets(part, ranks.value)
+                at, ends = _spans(first, _prefix_size(sizes))
+                every, every_end = _spans(first, sizes)
+                cells = (words[every] & 0xFFFF) % (64 * len(_BITS))
+                bits = [np.where(cells // 64 == i, np.int64(1) << (cells & 63), 0) for i in range(len(_BITS))]
+                bits = [np.bitwise_or.reduceat(b, every_end[:-1]) if len(first) else first for b in bits]
+                prefix = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[at]))
+                packed = pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(8 * every_end), pa.py_buffer(words[every])])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (ids, sizes, *bits)), prefix, packed.cast(pa.binary())], names)
 
-    found = docs.join(wanted, "doc").select("text", "lines").mapInArrow(read, "id long, words binary")
-    return found.dropDuplicates(["id"])
+    schema = f"id long, size long, {' long, '.join(_BITS)} long, prefix array<long>, words binary"
+    found = docs.join(wanted, "doc").select("text", "lines").mapInArrow(read, schema)
+    return sets.join(found.dropDuplicates(["id"]), "id")  # repeated rows of a document are read alike
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,19 +200,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs))
     lines = settled(_lines(docs, ranks), "lines")
+    parts = lines.select("id", F.explode("parts").alias("part"))
+    shared = parts.groupBy("part").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
+    near = parts.join(shared, "part", "left_semi").select("id", F.lit(True).alias("near"))
+    equal = lines.groupBy("id").count().where("count > 1").select("id", F.lit(False).alias("near"))
+    alike = near.union(equal).groupBy("id").agg(F.max("near").alias("near"))
+    lines = settled(lines.drop("parts").join(alike, "id"), "alike-lines")
     place = F.struct("doc", "line")
-    sets = lines.groupBy("id").agg(F.min(place).alias("first"), *(F.any_value(c).alias(c) for c in ("size", *_BITS, "prefix")))
-    sets = settled(sets.select("id", "first.*", "size", *_BITS, "prefix"), "line-sets")
-
-    # Up to eight words leave no room for a difference, and equal sets are one already.
-    words = sets.where(F.col("size") > 8).select("id", "doc", "line", "size", *_BITS, F.posexplode("prefix").alias("place", "word"))
-    shared = words.groupBy("word").count().where("count > 1").select("word")
-    words = settled(words.join(shared, "word"), "shared-words")
+    sets = settled(lines.groupBy("id", "near").agg(F.min(place).alias("first")), "alike-sets")
 
-    # The texts are read once, for all lines that any other passes the filters with.
-    partners = words.select(F.col("word").alias("other_word"), F.col("id").alias("other"), *(F.col(c).alias(f"other_{c}") for c in ("size", *_BITS, "place")))
-    ids = words.join(partners, F.expr("word = other_word AND id != other") & _may_match(), "left_semi").select("id").distinct()
-    full = settled(_wanted_sets(docs, sets.join(ids, "id", "left_semi"), ranks), "line-words")
+    full = settled(_full_sets(docs, sets.where("near").select("id", "first.*"), ranks), "line-words")
+    words = full.select("id", "doc", "line", "size", *_BITS, F.posexplode("prefix").alias("place", "word"))
+    full = full.select("id", "words")
 
     def matching(pairs: DataFrame) -> DataFrame:
         """Ids of later lines among the pairs (later, earlier) that match."""
@@ -192,7 +228,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     pairs = left.join(earlier, "word").where("struct(other_doc, other_line) < struct(doc, line)")
     gone = gone.union(matching(pairs.where(_may_match())))
 
-    repeats = lines.join(sets.select("id", F.struct("doc", "line").alias("first")), "id").where(place != F.col("first"))
+    repeats = lines.join(sets.select("id", "first"), "id").where(place != F.col("first"))
     return repeats.select("doc", "line").union(lines.join(gone, "id", "left_semi").select("doc", "line")).distinct()
 
 

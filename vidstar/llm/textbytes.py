@@ -95,6 +95,22 @@ def joined(keys: np.ndarray, more: np.ndarray) -> np.ndarray:
     return mixed(keys * np.uint64(3) + mixed(more.astype(np.uint64) + np.uint64(1)))
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of spans as if A-Z were a-z, for spans as short as words: they are read eight bytes at a time."""
+    padded = np.append(LOWER[data], np.zeros(8, np.uint8))
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    sizes = ends - starts
+    masks = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+    hashes = mixed((eights[starts] & masks[np.minimum(sizes, 8)]) + sizes.astype(np.uint64) * np.uint64(_MULTIPLIER))
+    for done in range(8, 64, 8):
+        if not len(more := np.flatnonzero((sizes > done) & (sizes <= 64))):
+            break
+        hashes[more] = joined(hashes[more], eights[starts[more] + done] & masks[np.minimum(sizes[more] - done, 8)])
+    if len(long := np.flatnonzero(sizes > 64)):
+        hashes[long] = SpanHashes(data, LOWER_VALUES).of(starts[long], ends[long])
+    return hashes
+
+
 def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of True that no text boundary parts."""
     padded = np.zeros(len(inside) + 2, bool)
