@@ -26,6 +26,8 @@ from vidstar.llm import textbytes as tb
 from vidstar.llm.pretokens import PATTERN, piece_starts
 
 BLOCK_BYTES = 16 << 20
+#: Pieces spelled out at a time.
+_PIECES = 1 << 15
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -103,8 +105,12 @@ def _assembled(texts: pa.Table, coded: pa.Table, kind: str, tokens: tuple[np.nda
     """
     joined = lambda name, of: np.frombuffer(b"".join(coded.column(name).to_pylist()), of)
     values, ends = joined("ids", kind), np.append(0, np.cumsum(joined("sizes", "<u4").astype(np.int64)))
-    data, bounds = _taken(*tokens, values)
-    known = _hashes(_packed(data, bounds[ends]))
+    known = [np.empty(0, np.uint64)]
+    for low in range(0, len(ends) - 1, _PIECES):
+        some = ends[low : low + _PIECES + 1]
+        data, bounds = _taken(*tokens, values[some[0] : some[-1]])
+        known.append(_hashes(_packed(data, bounds[some - some[0]])))
+    known = np.concatenate(known)
     order = np.argsort(known)
     known = known[order]
     values, ends = _taken(values, ends, order)
