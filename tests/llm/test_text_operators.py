@@ -195,6 +195,17 @@ def test_licences(docs, texts, empty, spark):
     assert licence_scan.scan_licences(empty).count() == 0
 
 
+def test_every_quoted_licence_is_labelled(spark):
+    # Made-up texts: all notices in one text, and the last one after many words of the others; the rest makes words common.
+    notices = [notice for _, notice, _ in licence_scan.NOTICES]
+    scattered = " ".join(random.sample(" ".join(notices).split(), 100))
+    rows = [(1, " x ".join(notices)), (2, f"{scattered} x {notices[-1]}"), (2, f"{scattered} x {notices[-1]}")]
+    rows += [(10 + i, " ".join(words(20)) + " the of to software") for i in range(40)]
+    found = {r.doc_id: r for r in licence_scan.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert set(found[1].labels.split(",")) == {label for label, _, _ in licence_scan.NOTICES} and found[1].score == 1
+    assert "mpl-2.0" in found[2].labels.split(",")
+
+
 def test_text_parts_keep_rows():
     parts = list(textbytes.texts_of(pa.array(["ab", None, "c" * 50, "d"]), 10))
     assert [p.first for p in parts] == [0, 2, 3] and sum(len(p.offsets) - 1 for p in parts) == 4

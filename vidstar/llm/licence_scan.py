@@ -1,10 +1,10 @@
 """Licence notices in documents, by a positional index of rare licence words.
 
-Every text becomes lower-case words parted by single spaces. Texts that hold a
-notice's key phrase are looked up: their rarest licence words, by document
-frequency over the whole corpus, are joined with the word places of the
-notices, and matches at one relative position add up their weights. A notice
-counts if enough of its weight lines up and its key phrase is there.
+Every text becomes lower-case words parted by single spaces. A notice whose key
+phrase stands in a text is looked up there: its rarest words, by document
+frequency over the whole corpus, give the positions where it may start, and at
+each of them all its words are compared. A notice counts if enough of its
+weight lines up at one position.
 
 Only DataFrame operations are used.
 """
@@ -33,8 +33,8 @@ NOTICES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy", "permission is hereby granted"),
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
 )
-#: Rarest licence words of a text that are looked up, and the share of a notice's weight that must line up.
-LOOKUPS, SHARE = 16, 0.5
+#: Share of a notice's weight that must line up.
+SHARE = 0.5
 
 
 def _has(phrase: str) -> Column:
@@ -48,26 +48,33 @@ def _starts(phrase: str) -> Column:
     return F.expr(f"array_compact(transform(words, (w, i) -> CASE WHEN {same} THEN i END))")
 
 
-def _notice_labels(scanned: DataFrame) -> DataFrame:
-    """``doc``, the labels of the notices found in it and the best share."""
-    spark = scanned.sparkSession
+def _notice_index(scanned: DataFrame) -> Column:
+    """All notices with their weighted words, as one array.
+
+    ``rare`` marks the fewest words, rarest first, without which the rest of the notice weighs less than ``SHARE``:
+    wherever the notice counts, one of them is in its place.
+    """
     places = [(n, label, key, word, i) for n, (label, notice, key) in enumerate(NOTICES) for i, word in enumerate(notice.split())]
-    index = spark.createDataFrame(places, "notice int, label string, key string, word string, place int")
+    index = scanned.sparkSession.createDataFrame(places, "notice int, label string, key string, word string, place int")
     found = scanned.select(F.explode("licence_words").alias("word")).groupBy("word").agg(F.count("*").alias("n_docs"))
     weight = F.log((scanned.select(F.count("*").alias("n")).scalar() + 1) / (F.coalesce("n_docs", F.lit(0)) + 0.5)) + 0.01
-    index = index.join(F.broadcast(found), "word", "left").withColumn("weight", weight).drop("n_docs")
-    whole = Window.partitionBy("notice")
-    index = F.broadcast(index.withColumn("total", F.sum("weight").over(whole)))  # as many rows as NOTICES has words
+    index = index.join(F.broadcast(found), "word", "left").withColumn("weight", weight)
+    whole = Window.partitionBy("notice")  # as many rows as NOTICES has words
+    rest = F.sum("weight").over(whole.orderBy("weight", "place").rowsBetween(Window.unboundedPreceding, 0))
+    rare = rest >= (SHARE - 1e-9) * F.sum("weight").over(whole)
+    notices = index.withColumn("rare", rare).groupBy("notice", "label", "key").agg(
+        F.array_sort(F.collect_list(F.struct("place", "word", "weight", "rare"))).alias("places"))
+    return notices.agg(F.collect_list(F.struct("label", "key", "places"))).scalar()
+
 
-    words = scanned.where("body IS NOT NULL").select("doc", F.posexplode(F.split("body", " ")).alias("at", "word"))
-    weights = F.broadcast(index.groupBy("word").agg(F.max("weight").alias("rarity")))
-    rare = words.join(weights, "word").withColumn("rank", F.dense_rank().over(Window.partitionBy("doc").orderBy(F.desc("rarity"), "word")))
-    aligned = rare.where(F.col("rank") <= LOOKUPS).join(index, "word")
-    shares = aligned.groupBy("doc", "notice", "label", "key", (F.col("at") - F.col("place")).alias("offset")).agg(
-        F.least(F.lit(1.0), F.sum("weight") / F.first("total")).alias("share"))
-    verified = scanned.select("doc", F.explode("keys").alias("key")).distinct()
-    shares = shares.join(verified, ["doc", "key"])
-    return shares.where(F.col("share") >= SHARE).groupBy("doc").agg(F.collect_set("label").alias("notice_labels"), F.max("share").alias("share"))
+def _notices_found() -> Column:
+    """Label and best share of every notice of ``index`` that counts in ``words``."""
+    starts = ("array_distinct(flatten(transform(filter(n.places, p -> p.rare), p ->"
+              " array_compact(transform(words, (w, i) -> CASE WHEN w = p.word THEN i - p.place END)))))")
+    lined_up = "aggregate(n.places, 0D, (sum, p) -> sum + CASE WHEN get(words, start + p.place) = p.word THEN p.weight ELSE 0D END)"
+    total = "aggregate(n.places, 0D, (sum, p) -> sum + p.weight)"
+    share = f"array_max(transform({starts}, start -> {lined_up})) / {total}"
+    return F.expr(f"filter(transform(filter(index, n -> array_contains(keys, n.key)), n -> struct(n.label AS label, {share} AS share)), n -> n.share >= {SHARE})")
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
@@ -82,22 +89,22 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     keys = sorted({*PHRASES, *(key for _, _, key in NOTICES)})
     known = F.array(*map(F.lit, sorted({word for _, notice, _ in NOTICES for word in notice.split()})))
     found = F.array_compact(F.array(*(F.when(_has(key), F.lit(key)) for key in keys)))
-    texts = docs.select("doc_id", F.xxhash64("doc_id", text).alias("doc"), body.alias("body"))
+    texts = docs.select("doc_id", body.alias("body"))
     scanned = settled(texts.select("*", F.split("body", " ").alias("words"), found.alias("keys")).select(
-        "doc_id", "doc", F.when(F.col("body") == "", 0).otherwise(F.size("words")).cast("long").alias("n_words"),
+        "doc_id", F.when(F.col("body") == "", 0).otherwise(F.size("words")).cast("long").alias("n_words"),
         F.array_intersect("words", known).alias("licence_words"), "keys", F.when(F.size("keys") > 0, F.col("body")).alias("body"),
     ), "licence-words")
 
-    starts = scanned.withColumn("words", F.split("body", " ")).select(
-        "doc_id", "doc", "n_words", *(F.coalesce(_starts(p), F.array().cast("array<int>")).alias(label) for p, label in PHRASES.items()))
+    starts = scanned.withColumn("words", F.split("body", " ")).withColumn("index", _notice_index(scanned)).select(
+        "doc_id", "n_words", *(F.coalesce(_starts(p), F.array().cast("array<int>")).alias(label) for p, label in PHRASES.items()),
+        _notices_found().alias("notices"))
     every = F.concat(*(F.col(f"`{label}`") for label in PHRASES.values()))
     base = F.array_compact(F.array(*(F.when(F.size(f"`{label}`") > 0, F.lit(label)) for label in PHRASES.values())))
-    notices = _notice_labels(scanned).withColumnRenamed("doc", "__doc")
     none = F.array().cast("array<string>")
-    return starts.join(notices, starts["doc"] == notices["__doc"], "left").select(
+    return starts.select(
         "doc_id", "n_words", F.size(every).cast("long").alias("n_base"),
         F.array_min(every).cast("long").alias("first_word"), F.array_max(every).cast("long").alias("last_word"),
         F.array_join(F.array_sort(base), ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.array_union(base, F.coalesce("notice_labels", none))), ",").alias("labels"),
-        F.when(F.size(every) > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"),
+        F.array_join(F.array_sort(F.array_union(base, F.coalesce("notices.label", none))), ",").alias("labels"),
+        F.when(F.size(every) > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"),
     )
