@@ -129,12 +129,18 @@ def test_removed_lines_match_an_earlier_one_and_kept_lines_do_not(docs, texts, e
     gone = {r.doc_id: set(r[-1] or ()) for r in line_dedup.clean_documents(docs).collect()}
     lines = [(frozenset(line.translate(LOWER).split()), n in gone[i]) for i, t in texts.items() for n, line in enumerate((t or "").split("\n"))]
     for at, (one, removed) in enumerate(lines):
-        matches = [r for two, r in lines[:at] if len(one) >= 5 and len(two) >= 5 and 100 * len(one & two) >= 90 * len(one | two)]
+        matches = [r for two, r in lines[:at] if one and 100 * len(one & two) >= 90 * len(one | two)]
         assert bool(matches) if removed else all(matches)
     assert line_dedup.drop_repeated_lines(docs).columns == docs.columns
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_that_repeat_are_removed(spark):
+    rows = [(1, "All rights reserved.\n\none two"), (2, "three\n\nall rights reserved.\n" + "ab " * 50), (3, "ab " * 50 + "\nthree four"), (4, "one two")]
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "three\n\n" + "ab " * 50, 3: "three four"}
+
+
 def test_quality_measures_and_cutoffs(spark, empty):
     good = [" ".join(words(60)) for _ in range(400)]
     bad = [" ".join(w + "###" for w in words(60)) for _ in range(60)]

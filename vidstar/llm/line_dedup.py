@@ -32,8 +32,6 @@ from vidstar.llm import textbytes as tb
 from vidstar.llm.store import settled
 
 SIMILARITY_PERCENT = 90
-#: Shorter lines carry too little to be called repeats.
-MIN_WORDS = 5
 #: Words are counted in so many cells, which fixes the size of the table of frequencies.
 _CELLS = 1 << 16
 #: Text handled at a time; its arrays stay in a core's cache.
@@ -66,7 +64,7 @@ def word_ranks(docs: DataFrame) -> np.ndarray:
 
 
 def _line_sets(texts: tb.Texts, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, number in its text, end in ``words`` and id of the set of every line long enough; their words in order."""
+    """Row, number in its text, end in ``words`` and id of the set of every line with a word; their words in order."""
     data, offsets = texts.data, texts.offsets
     starts, ends = tb.runs(tb.WORD_BYTES[data], offsets)
     words = tb.word_hashes(data, starts, ends)
@@ -87,10 +85,8 @@ def _line_sets(texts: tb.Texts, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
     sizes = np.diff(np.append(first, len(words)))
     total = np.append(np.uint64(0), np.cumsum(tb.mixed(words)))
     ids = tb.joined(total[first + sizes] - total[first], sizes)
-    keep = sizes >= MIN_WORDS
-    first, sizes = first[keep], sizes[keep]
     numbers = np.searchsorted(feeds, starts[first]) - np.searchsorted(feeds, offsets[rows[first]])
-    return rows[first] + texts.first, numbers, first, sizes, ids[keep].view(np.int64), words.view(np.int64)
+    return rows[first] + texts.first, numbers, first, sizes, ids.view(np.int64), words.view(np.int64)
 
 
 def _prefix_size(sizes: np.ndarray) -> np.ndarray:
@@ -129,7 +125,7 @@ def _parts(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> pa.ListAr
 
 
 def _lines(docs: DataFrame, ranks) -> DataFrame:
-    """Every line long enough: its place, the id of its set and the set's parts."""
+    """Every line with a word: its place, the id of its set and the set's parts."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,8 +191,8 @@ def _may_match() -> Column:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc`` and ``line`` of the lines to remove; ``docs`` has doc, doc_id and text.
 
-    Every removed line matches an earlier one (by doc_id, then place in the text), and no two lines of five or
-    more words that stay match.
+    Every removed line matches an earlier one (by doc_id, then place in the text), and no two lines that
+    stay match. Lines without a word stay.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs))
     lines = settled(_lines(docs, ranks), "lines")
