@@ -155,6 +155,17 @@ def test_quality_measures_and_cutoffs(spark, empty):
     assert quality_rules.upper_bound(0, 100, 0.05) == pytest.approx(1 - 0.05**0.01)
 
 
+def test_languages_without_enough_labels_lose_no_document_to_learned_cutoffs(spark):
+    # Made-up languages: 400 good labels in one, 30 in another whose words are long, none in documents without a language.
+    rows = [(i, " ".join(words(60)), "en") for i in range(400)] + [(400 + i, " ".join(w + "###" for w in words(60)), "en") for i in range(60)]
+    rows += [(500 + i, " ".join(w + "###" for w in words(60)), "xx" if i < 30 else None) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(not 400 <= i < 500)) for i, _, _ in rows if i < 530], "doc_id long, quality int")
+    expected = {*range(400), *range(500, 540)}
+    assert {r.doc_id for r in quality_rules.keep_good_documents(docs, labels).collect()} == expected
+    assert {r.doc_id for r in quality_rules.judge_documents(docs, labels).where("kept").collect()} == expected
+
+
 def test_edited_benchmark_passages_are_found(spark, docs, empty):
     items = [" ".join(words(40)) for _ in range(8)]
     benchmark = spark.createDataFrame([*enumerate(items), (98, None), (99, " ")], "item_id long, text string")

@@ -5,14 +5,14 @@ are the holdout: for every stratum (language), a cutoff of the score is
 admitted only if the exact (Clopper-Pearson) upper bound of its false rejection
 rate, the share of good documents it would reject, stays below the allowed
 rate. The error probability is divided among all strata (Bonferroni), so the
-bound holds for all of them at once with the stated confidence.
+bound holds for all of them at once with the stated confidence. A stratum whose
+labels certify no cutoff is judged by the base rules only.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -123,18 +123,6 @@ def score() -> Column:
     )
 
 
-class Cutoffs(NamedTuple):
-    """Certified cutoffs of the score: one for all documents, and those of strata with labels enough."""
-
-    overall: float
-    strata: dict[str, float]
-
-    def of(self, stratum: Column) -> Column:
-        pairs = [F.lit(x) for pair in self.strata.items() for x in pair]
-        own = F.create_map(*pairs)[stratum] if pairs else F.lit(None).cast("double")
-        return F.coalesce(own, F.lit(self.overall))
-
-
 def certified(good: int, bad: int, rejected: list[tuple[int, int]], risk: float, delta: float) -> float | None:
     """The cutoff that best parts bad from good documents, of those whose false rejections are bounded by ``risk``.
 
@@ -151,27 +139,33 @@ def certified(good: int, bad: int, rejected: list[tuple[int, int]], risk: float,
     return best
 
 
-def learn_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.02, confidence: float = 0.95,
-                  max_strata: int = 100) -> Cutoffs:
+def learn_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.02, confidence: float = 0.95) -> DataFrame:
     """Cutoffs that reject at most ``risk`` of the good documents of each stratum, with ``confidence`` for all at once.
 
     ``measured`` has doc_id, stratum and the measures; ``labels`` has doc_id and quality (1: good, 0: bad; NULL is
-    skipped, and an id labelled both ways counts as bad). The ``max_strata`` strata with most labels get cutoffs
-    of their own; the others, and strata whose labels certify nothing, use the overall cutoff. Without enough
-    labels nothing is rejected.
+    skipped, and an id labelled both ways counts as bad). The result has ``of_stratum`` and ``cutoff`` of the strata
+    with a certified cutoff; documents without a stratum are one of their own.
     """
     marks = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("good"))
-    counts = [F.count_if(F.col("good") == 1).alias("good"), F.count_if(F.col("good") != 1).alias("bad")]
-    for i, cutoff in enumerate(CUTOFFS):
-        counts += [F.count_if((F.col("good") == g) & (F.col("score") > cutoff)).alias(f"r{g}_{i}") for g in (1, 0)]
+    rejected = [F.array(*(F.count_if(kind & (F.col("score") > cutoff)) for cutoff in (-1.0, *CUTOFFS)))  # first, all of them
+                for kind in (F.col("good") == 1, F.col("good") != 1)]
     held = measured.where(~base_failed()).select("doc_id", "stratum", score().alias("score")).join(marks, "doc_id")
-    by_stratum = held.groupBy("stratum").agg(*counts).orderBy(F.desc("good"), "stratum")
-    rows = by_stratum.where("stratum IS NOT NULL").limit(max_strata).collect()
-    total = held.agg(*counts).first()
-    delta = (1 - confidence) / (len(rows) + 1)
-    choose = lambda r: certified(r.good, r.bad, [(r[f"r1_{i}"], r[f"r0_{i}"]) for i in range(len(CUTOFFS))], risk, delta)
-    strata = {r.stratum: cutoff for r in rows if (cutoff := choose(r)) is not None}
-    return Cutoffs(choose(total) or math.inf, strata)
+    counts = settled(held.groupBy("stratum").agg(rejected[0].alias("good"), rejected[1].alias("bad")), "quality-counts")
+    delta = (1 - confidence) / max(counts.count(), 1)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [certified(good[0], bad[0], list(zip(good[1:], bad[1:], strict=True)), risk, delta)
+                     for good, bad in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], ["of_stratum", "cutoff"])
+
+    return settled(counts.mapInArrow(choose, "of_stratum string, cutoff double").where("cutoff IS NOT NULL"), "quality-cutoffs")
+
+
+def _with_cutoff(measured: DataFrame, cutoffs: DataFrame, stratum: Column) -> DataFrame:
+    """``measured`` with the cutoff of each document's stratum; without a certified one it is infinite."""
+    found = measured.join(cutoffs, stratum.eqNullSafe(F.col("of_stratum")), "left")
+    return found.withColumn("cutoff", F.coalesce("cutoff", F.lit(math.inf))).drop("of_stratum")
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -182,9 +176,9 @@ def judge_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -
     texts = docs.select("doc_id", F.col(stratum).cast("string").alias("stratum"), "text")
     measured = settled(measure_texts(texts, ["doc_id", "stratum"]), "quality-measures")
     cutoffs = learn_cutoffs(measured, labels)
-    return measured.withColumn("base_failed", base_failed()).withColumn(
-        "kept", ~base_failed() & (score() <= cutoffs.of(F.col("stratum")))
-    )
+    return _with_cutoff(measured, cutoffs, F.col("stratum")).withColumn("base_failed", base_failed()).withColumn(
+        "kept", ~base_failed() & (score() <= F.col("cutoff"))
+    ).drop("cutoff")
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -196,5 +190,5 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang
     cutoffs = learn_cutoffs(settled(measure_texts(texts, ["doc_id", "stratum"]), "quality-measures"), labels)
     names = {c: f"__{i}" for i, c in enumerate(docs.columns)}  # apart from the names of the measures
     measured = measure_texts(docs.toDF(*names.values()), list(names.values()), names["text"])
-    kept = measured.where(~base_failed() & (score() <= cutoffs.of(F.col(names[stratum]).cast("string"))))
+    kept = _with_cutoff(measured.where(~base_failed()), cutoffs, F.col(names[stratum]).cast("string")).where(score() <= F.col("cutoff"))
     return kept.select(*(F.col(name).alias(c) for c, name in names.items()))
