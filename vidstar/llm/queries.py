@@ -18,9 +18,12 @@ from vidstar.llm import (
     line_dedup,
     near_duplicates,
     page_text,
+    personal_data,
     quality_rules,
     repeated_spans,
+    source_divergence,
     token_counts,
+    whitening,
 )
 
 CONTEXT_TOKENS = 1024
@@ -89,3 +92,23 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices of every document."""
     return licence_scan.scan_licences(table(spark, data_dir, "documents"))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding vector in up to eight uncorrelated components of variance one."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: how many finds of each strict kind, and where all finds stand."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(number, personal_data.STRICT), F.sha2(written("strict"), 256).alias("base_sha256"),
+        written(F.concat("strict", "learned")).alias("spans"))
+
+
+def document_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the document sources of each language differ, and the words that set each one apart."""
+    return source_divergence.audit(table(spark, data_dir, "documents"))
