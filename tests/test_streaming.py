@@ -3,14 +3,16 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from vidstar.schemas import VIDEO_COMMENTS, VIDEO_DETAILS
+from vidstar.schemas import ENTITIES, VIDEO_COMMENTS, VIDEO_DETAILS
 from vidstar.sources.marks import MarkStore
 from vidstar.jobs.staging_tables import read_staging
 from vidstar.streaming.landing_stream import (
     read_increments,
     stream_comment_increments,
+    stream_lake_to_staging,
     stream_mark,
     stream_landing_to_staging,
 )
@@ -106,19 +108,77 @@ def test_snapshot_stream_restart_matches_one_load(spark, scratch):
     assert hashes == 0
 
 
+def _parts(spark, landing, name, ids, parts, updated="2025-01-05T00:00:00Z"):
+    """Made-up comments landed by Spark in several part files, without a source path of their own."""
+    rows = spark.createDataFrame([_comment(i, updated, None) for i in ids], COMMENT_SCHEMA)
+    path = os.path.join(landing, "video_comments", "year=2025", "month=01", name)
+    rows.repartition(parts).write.mode("append").parquet(path)
+
+
+def _increments(spark, scratch, **options):
+    marks = MarkStore(spark, os.path.join(scratch, "marks"))
+    out = os.path.join(scratch, "out")
+    stream_comment_increments(spark, os.path.join(scratch, "landing"), VIDEO_COMMENTS, out,
+                              os.path.join(scratch, "late"), marks, os.path.join(scratch, "ckpt"), **options)
+    return sorted(r.comment_id for r in read_increments(spark, out, VIDEO_COMMENTS).collect())
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3, 1000])
+def test_part_files_of_one_landing_are_one_file(spark, scratch, files_per_batch):
+    landing, first = os.path.join(scratch, "landing"), [f"a{i:02d}" for i in range(40)]
+    _parts(spark, landing, "day=05", first, 4)
+    assert _increments(spark, scratch, files_per_batch=files_per_batch) == first
+    # A further part of the same landing arrives after the others were taken.
+    _parts(spark, landing, "day=05", ["b1", "b2"], 1)
+    assert _increments(spark, scratch, files_per_batch=files_per_batch) == [*first, "b1", "b2"]
+    _parts(spark, landing, "day=06", ["late"], 1)
+    assert _increments(spark, scratch, files_per_batch=files_per_batch) == [*first, "b1", "b2"]
+
+
+def test_files_that_arrive_out_of_order_give_the_same_increments(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    schema = COMMENT_SCHEMA
+
+    def land(name, landed, *comments):
+        # Made-up files that tell when they landed, whatever their storage time.
+        rows = [(*_comment(i, u, name)[:-1], landed) for i, u in comments]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, name))
+
+    land("f3", dt.datetime(2025, 1, 9), ("c", "2025-01-05T00:00:00Z"), ("d", "2025-01-08T00:00:00Z"))
+    assert _increments(spark, scratch) == ["c", "d"]
+    land("f1", dt.datetime(2025, 1, 7), ("a", "2025-01-06T00:00:00Z"))
+    assert _increments(spark, scratch) == ["a", "d"]
+    land("f2", dt.datetime(2025, 1, 8), ("b", "2025-01-09T00:00:00Z"))
+    assert _increments(spark, scratch) == ["a", "b"]
+
+
 def test_replayed_comment_batch_is_filtered_as_the_first_time(spark, scratch):
-    from vidstar.streaming.landing_stream import BatchMarks, keep_after_running_mark
-
-    batch_marks = BatchMarks(spark, os.path.join(scratch, "stream_marks"))
-    assert batch_marks.before(0) is None
-    batch_marks.save(0, dt.datetime(2025, 1, 2))
-    # Batch 1 saved its mark, then the stream stopped before committing it.
-    batch_marks.save(1, dt.datetime(2025, 1, 9))
-    replay_mark = batch_marks.before(1)
-    assert replay_mark == dt.datetime(2025, 1, 2)
-    assert batch_marks.latest() == dt.datetime(2025, 1, 9)
-    rows = spark.createDataFrame(
-        [_comment("x", "2025-01-05T00:00:00Z", "f9")], COMMENT_SCHEMA
-    ).withColumn("file_modified", F.lit(dt.datetime(2025, 1, 9)))
-    kept, _ = keep_after_running_mark(rows, "comment_updated_at", replay_mark)
-    assert [r.comment_id for r in kept.collect()] == ["x"]
+    landing, commits = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt", "commits")
+    _parts(spark, landing, "day=05", ["a"], 1)
+    _increments(spark, scratch)
+    _parts(spark, landing, "day=06", ["b"], 1, "2025-01-09T00:00:00Z")
+    assert _increments(spark, scratch) == ["a", "b"]
+    # The stream stopped after writing batch 1 and before committing it.
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(commits, name))
+    assert _increments(spark, scratch) == ["a", "b"]
+
+
+def test_one_stream_feeds_tables_of_every_strategy(spark, scratch, odd_dir):
+    from vidstar.jobs.staging_tables import read_staging
+    from vidstar.operators.staging import stage, staged_digest, staged_snapshot, staged_upsert, dated
+    from vidstar.plans.io import table
+
+    names = ("video_details", "video_playlists", "video_replies")
+    entities = [ENTITIES[n] for n in names]
+    landing, staging = os.path.join(scratch, "landing"), lambda name: os.path.join(scratch, "staging", name)
+    for part, condition in enumerate(("file_modified <= '2025-01-10'", "file_modified > '2025-01-10'")):
+        for name in names:
+            rows = table(spark, odd_dir, name).where(condition).withColumn("day", F.sha2("source_file", 256))
+            rows.repartition(2, "video_id" if "video_id" in rows.columns else "reply_comment_id").write.partitionBy(
+                "day").parquet(os.path.join(landing, name, str(part)))
+        stream_lake_to_staging(spark, landing, entities, staging, os.path.join(scratch, "ckpt"), files_per_batch=150)
+    got = staged_digest({e.name: read_staging(spark, staging(e.name), e, e.strategy) for e in entities})
+    whole = {"snapshot": staged_snapshot, "upsert": staged_upsert, "append": lambda rows, _: dated(rows)}
+    want = staged_digest({e.name: stage(whole[e.strategy](table(spark, odd_dir, e.name), e), e) for e in entities})
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))

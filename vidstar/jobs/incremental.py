@@ -13,22 +13,33 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidstar.jobs.staging_tables import (
-    DEFAULT_BUCKETS,
     KEY_BUCKET,
-    key_bucket,
+    LOAD_ORDER,
+    LOAD_ORDER_TYPES,
+    appended_elsewhere,
     finish_replacement,
+    key_bucket,
+    load_order,
+    ordered_schema,
     read_buckets,
+    read_parquet,
     read_staging,
     replace_partitions,
     scd2_schema,
+    table_buckets,
     write_append,
 )
-from vidstar.operators.loads import load_scd2, load_snapshot, load_upsert
-from vidstar.operators.staging import dated, order_columns, stage
+from vidstar.operators.loads import (
+    load_scd2,
+    load_snapshot,
+    load_upsert,
+    reject_if_repeated,
+)
+from vidstar.operators.staging import dated, stage
 from vidstar.schemas import STRATEGIES, Entity
 from vidstar.sources.landing import whole_units
 from vidstar.sources.marks import MarkStore
@@ -48,6 +59,9 @@ class LoadResult:
     new_mark: object
     # Export days replaced in a snapshot table (None for other strategies).
     days: list[str] | None = None
+    # Rows a type-2 load left out because they are older than the active
+    # version (None for other strategies).
+    skipped: DataFrame | None = None
 
 
 def new_rows(landed: DataFrame, mark) -> DataFrame:
@@ -57,27 +71,21 @@ def new_rows(landed: DataFrame, mark) -> DataFrame:
     return landed.where(F.col("file_modified") > F.lit(mark).cast("timestamp"))
 
 
-def merge_batch(target: DataFrame, batch: DataFrame, entity: Entity, strategy: str,
-                crawled: bool, tracked: tuple[str, ...] | None = None) -> DataFrame:
-    """Merge a staged batch (with ordering columns) into a staging table."""
-    order = order_columns(entity, crawled)
-    if strategy == "upsert":
-        return load_upsert(target, batch, entity.keys, order, batch_wins=False)
-    if strategy == "snapshot":
-        return load_snapshot(target, batch, entity.keys, order, batch_wins=False)
-    if strategy == "scd2":
-        tracked = tracked or tuple(c for c in entity.columns if c not in entity.keys)
-        order_names = [*(["fetched_at"] if crawled else []), "file_modified"]
-        table, _late = load_scd2(
-            target, batch, entity.keys, tracked,
-            F.to_date(F.col("export_date"), "yyyyMMdd"), order_names,
-        )
-        return table
-    raise UnknownStrategy(strategy)
+def stage_landed(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Landed rows in staging form, with ``source_file`` and their load order."""
+    told = [c for c in LOAD_ORDER_TYPES if c in rows.columns]
+    staged = stage(rows, entity, keep=["source_file", *told])
+    return staged.select(*entity.columns, "export_date", "row_hash", "source_file", load_order(told))
+
 
+def _last_first(entity: Entity) -> list[Column]:
+    """The row that replaces all others first: newest export day, then load order, then tie breaks."""
+    ties = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last()
+            for c, descending in entity.tie_break]
+    return [F.col("export_date").desc_nulls_last(), F.col(LOAD_ORDER).desc_nulls_last(), *ties]
 
-def merge_snapshot_days(spark: SparkSession, batch: DataFrame, entity: Entity, path: str,
-                        crawled: bool) -> list[str]:
+
+def merge_snapshot_days(spark: SparkSession, batch: DataFrame, entity: Entity, path: str) -> list[str]:
     """Merge a staged batch into a snapshot table, touching only its days.
 
     The batch's export days (a list bounded by the calendar, not by the
@@ -85,70 +93,92 @@ def merge_snapshot_days(spark: SparkSession, batch: DataFrame, entity: Entity, p
     neither read nor written.
     """
     finish_replacement(spark, path, "export_date")
-    target = read_staging(spark, path, entity, "snapshot")
     days = sorted(r[0] for r in batch.select("export_date").distinct().collect())
     if not days:
         return days
-    touched = target.where(F.col("export_date").isin(days))
-    merged = merge_batch(touched, batch, entity, "snapshot", crawled)
-    replace_partitions(spark, merged, path, "export_date")
+    schema = ordered_schema(entity)
+    touched = read_parquet(spark, path, schema).where(F.col("export_date").isin(days))
+    merged = load_snapshot(touched.select(*schema.names), batch.select(*schema.names), entity.keys,
+                           _last_first(entity), batch_wins=False)
+    replace_partitions(spark, merged, path, "export_date", touched)
     return days
 
 
-def merge_upsert_buckets(spark: SparkSession, batch: DataFrame, entity: Entity, path: str,
-                         crawled: bool, buckets: int = DEFAULT_BUCKETS,
-                         strategy: str = "upsert",
-                         tracked: tuple[str, ...] | None = None) -> None:
+def merge_buckets(spark: SparkSession, batch: DataFrame, entity: Entity, path: str,
+                  strategy: str = "upsert",
+                  tracked: tuple[str, ...] | None = None) -> DataFrame | None:
     """Merge a staged batch into a key-bucketed table, touching only its buckets.
 
-    Used for upsert and type-2 tables. The list of touched buckets is at
-    most ``buckets`` long; the target is read for those buckets only (a
-    partition filter), merged and written back over those buckets.
+    Used for upsert and type-2 tables. Only the buckets that the batch's keys
+    fall into are read (a partition filter), merged and written back. Returns
+    the rows that a type-2 load skipped, None for an upsert.
     """
     finish_replacement(spark, path, KEY_BUCKET)
+    buckets = table_buckets(spark, path, batch)
     keyed = batch.withColumn(KEY_BUCKET, key_bucket(entity.keys, buckets))
-    touched_ids = [r[0] for r in keyed.select(KEY_BUCKET).distinct().collect()]
-    if not touched_ids:
-        return
-    schema = scd2_schema(entity, tracked) if strategy == "scd2" else None
-    target = read_buckets(spark, path, entity, touched_ids, schema=schema)
-    merged = merge_batch(target.drop(KEY_BUCKET), keyed.drop(KEY_BUCKET), entity, strategy,
-                         crawled, tracked)
-    out = merged.withColumn(KEY_BUCKET, key_bucket(entity.keys, buckets))
-    replace_partitions(spark, out, path, KEY_BUCKET)
+    touched = [r[0] for r in keyed.select(KEY_BUCKET).distinct().collect()]
+    skipped = None
+    if strategy == "scd2":
+        tracked = tracked or tuple(c for c in entity.columns if c not in entity.keys)
+        target = read_buckets(spark, path, entity, touched, scd2_schema(entity, tracked))
+        merged, late = load_scd2(target.drop(KEY_BUCKET), batch, entity.keys, tracked,
+                                 F.to_date(F.col("export_date"), "yyyyMMdd"), [LOAD_ORDER])
+        # Written before the table changes, as it is computed from the old versions.
+        report = f"{path.rstrip('/')}_skipped"
+        late.write.mode("overwrite").parquet(report)
+        skipped = spark.read.schema(late.schema).parquet(report)
+    else:
+        schema = ordered_schema(entity)
+        target = read_buckets(spark, path, entity, touched, schema)
+        merged = load_upsert(target.select(*schema.names), batch.select(*schema.names), entity.keys,
+                             _last_first(entity), batch_wins=False)
+    if touched:
+        replace_partitions(spark, merged.withColumn(KEY_BUCKET, key_bucket(entity.keys, buckets)),
+                           path, KEY_BUCKET, target)
+    return skipped
 
 
 def incremental_load(spark: SparkSession, landed: DataFrame, entity: Entity, staging_path: str,
                      marks: MarkStore, strategy: str | None = None,
-                     tracked: tuple[str, ...] | None = None) -> LoadResult:
+                     tracked: tuple[str, ...] | None = None,
+                     check_keys: bool = False) -> LoadResult:
     """Load landed files newer than the table's file mark, then advance the mark.
 
     ``landed`` is the landing area as rows with ``source_file`` and
-    ``file_modified`` (and optionally ``export_date`` and ``fetched_at``).
-    Rows of undated files are not loaded. An unknown strategy is rejected
-    before anything is read, and the mark does not move.
+    ``file_modified``, optionally also ``export_date``, and for crawled rows
+    ``fetched_at``, ``page_id`` and ``item_pos``: of several rows with one
+    key the last by these wins. Rows of undated files are not loaded. An
+    unknown strategy is rejected before anything is read, and the mark does
+    not move.
+
+    With ``check_keys`` the batch is rejected as a whole
+    (:class:`~vidstar.operators.loads.BatchRejected`, mark and table
+    unchanged) when a key is NULL or repeats within a landed file. An append
+    table takes each key once: there, keys that repeat anywhere in the batch
+    or that the table already has reject the batch as well.
     """
     strategy = strategy or entity.strategy
     if strategy not in STRATEGIES:
         raise UnknownStrategy(f"unknown load strategy {strategy!r}; use one of {STRATEGIES}")
     old_mark = marks.get(entity.name, "file")
     fresh = new_rows(landed, old_mark)
-    crawled = "fetched_at" in fresh.columns
-    keep = ["source_file", "file_modified", *(["fetched_at"] if crawled else [])]
     # An append table replaces whole landing locations, so a new part file brings its neighbours along.
     loaded = whole_units(landed, fresh) if strategy == "append" else fresh
-    batch = stage(dated(loaded), entity, keep=keep)
-
-    days = None
+    batch = stage_landed(dated(loaded), entity)
+    if check_keys:
+        if strategy == "append":
+            kept = appended_elsewhere(spark, staging_path, entity, batch)
+            reject_if_repeated(kept, batch, entity.keys)
+        else:
+            reject_if_repeated(batch.limit(0), batch, [*entity.keys, "source_file"])
+
+    days = skipped = None
     if strategy == "append":
-        write_append(batch.drop("file_modified", *(["fetched_at"] if crawled else [])),
-                     staging_path)
+        write_append(batch.drop(LOAD_ORDER), staging_path)
     elif strategy == "snapshot":
-        days = merge_snapshot_days(spark, batch.drop("source_file"), entity, staging_path,
-                                   crawled)
+        days = merge_snapshot_days(spark, batch, entity, staging_path)
     else:
-        merge_upsert_buckets(spark, batch.drop("source_file"), entity, staging_path, crawled,
-                             strategy=strategy, tracked=tracked)
+        skipped = merge_buckets(spark, batch, entity, staging_path, strategy, tracked)
 
     # The mark is the greatest file time read, saved only after the write.
     stats = fresh.agg(
@@ -159,4 +189,4 @@ def incremental_load(spark: SparkSession, landed: DataFrame, entity: Entity, sta
     if new_mark is not None and new_mark != old_mark:
         marks.save(entity.name, "file", new_mark)
     table = read_staging(spark, staging_path, entity, strategy, tracked)
-    return LoadResult(table, stats["files"], old_mark, new_mark, days)
+    return LoadResult(table, stats["files"], old_mark, new_mark, days, skipped)

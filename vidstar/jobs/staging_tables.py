@@ -11,25 +11,46 @@
 * ``upsert`` and ``scd2`` tables are partitioned into hash buckets of the
   key (every version of a key lives in its key's bucket): a load reads and
   replaces only the buckets its batch's keys fall into, the same way, so a
-  small batch does not rewrite the whole table.
+  small batch does not rewrite the whole table. The number of buckets is
+  chosen from the first load and kept with the table.
+
+Snapshot and upsert tables also store where each row came from in
+``load_order``. Later loads compare with it, so the newest row wins in
+whatever order files are loaded.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidstar.schemas import Entity, staged_schema
 from vidstar.sources.landing import load_unit
-from vidstar.sources.tables import current_version, log_version, write_table
 
 FILE_PARTITION = "load_file"
 KEY_BUCKET = "key_bucket"
-# Hash buckets of an upsert table; size so that one bucket holds a few
-# hundred megabytes at the table's expected size.
+LOAD_ORDER = "load_order"
+# A table has at least so many hash buckets, and more when its first load
+# brings more rows than so many for each.
 DEFAULT_BUCKETS = 16
+BUCKET_ROWS = 2_000_000
+
+# Where a row came from, in the order in which rows replace each other:
+# landed history has no fetch time and comes before crawled rows.
+LOAD_ORDER_TYPES = {"fetched_at": T.TimestampType(), "page_id": T.LongType(),
+                    "item_pos": T.IntegerType(), "file_modified": T.TimestampType()}
+
+
+def load_order(columns: list[str]) -> Column:
+    """The ordering value of a row from those of its columns that tell it."""
+    return F.struct(*[
+        (F.col(c) if c in columns else F.lit(None)).cast(t).alias(c)
+        for c, t in LOAD_ORDER_TYPES.items()
+    ]).alias(LOAD_ORDER)
 
 
 def key_bucket(keys: tuple[str, ...] | list[str], buckets: int = DEFAULT_BUCKETS):
@@ -49,12 +70,28 @@ def scd2_schema(entity: Entity, tracked: tuple[str, ...] | None = None) -> T.Str
     return T.StructType(fields)
 
 
+def ordered_schema(entity: Entity) -> T.StructType:
+    """Staging columns and the load order, as snapshot and upsert tables store them."""
+    order = T.StructType([T.StructField(c, t) for c, t in LOAD_ORDER_TYPES.items()])
+    return T.StructType([*staged_schema(entity).fields, T.StructField(LOAD_ORDER, order)])
+
+
 def file_partition(source_file: str = "source_file"):
     """Partition value naming one landing location (a file, or the folder
     of the part files Spark wrote together)."""
     return F.substring(F.sha2(load_unit(F.col(source_file)), 256), 1, 20)
 
 
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table, or an empty one with its schema when it isn't there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_append(batch: DataFrame, path: str, keep_source: bool = False) -> None:
     """Write staged rows into their files' partitions, replacing those only.
 
@@ -64,38 +101,30 @@ def write_append(batch: DataFrame, path: str, keep_source: bool = False) -> None
     tasks and small ones share a task.
     """
     rows = batch.withColumn(FILE_PARTITION, file_partition())
-    (rows.drop(*([] if keep_source else ["source_file"]))
-     .hint("rebalance", FILE_PARTITION)
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(FILE_PARTITION)
-     .parquet(path))
+    _overwrite(rows.drop(*([] if keep_source else ["source_file"])), path, FILE_PARTITION)
+
+
+def _with_file_partition(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(FILE_PARTITION, T.StringType())])
 
 
 def read_append(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
     """All rows of an append table (empty, with its schema, when missing)."""
     schema = staged_schema(entity)
-    try:
-        rows = spark.read.schema(
-            T.StructType([*schema.fields, T.StructField(FILE_PARTITION, T.StringType())])
-        ).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-    return rows.select(*schema.names)
+    return read_parquet(spark, path, _with_file_partition(schema)).select(*schema.names)
+
+
+def appended_elsewhere(spark: SparkSession, path: str, entity: Entity, batch: DataFrame) -> DataFrame:
+    """Rows of an append table that loading ``batch`` (with ``source_file``) would leave in place."""
+    table = read_parquet(spark, path, _with_file_partition(staged_schema(entity)))
+    replaced = batch.select(file_partition().alias(FILE_PARTITION)).distinct()
+    return table.join(replaced, FILE_PARTITION, "left_anti")
 
 
 def read_snapshot(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
     """All days of a snapshot table (empty, with its schema, when missing)."""
     schema = staged_schema(entity)
-    try:
-        rows = spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-    return rows.select(*schema.names)
+    return read_parquet(spark, path, schema).select(*schema.names)
 
 
 def _overwrite(rows: DataFrame, path: str, column: str) -> None:
@@ -106,43 +135,68 @@ def _overwrite(rows: DataFrame, path: str, column: str) -> None:
      .parquet(path))
 
 
+def _write_copy(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").parquet(path)
+
+
 def finish_replacement(spark: SparkSession, path: str, column: str) -> None:
     """Repeat the table's last replacement if it was stopped midway.
 
-    Every merge calls this before it reads the table.
+    Every merge calls this before it reads the table. Once the new content
+    is in the table its copy is emptied, so loads leave no copies behind.
     """
     pending = f"{path.rstrip('/')}_replacements"
-    version = current_version(spark, pending)
-    if version is None or version == current_version(spark, pending, "applied"):
+    if read_parquet(spark, f"{pending}/ready", _READY).isEmpty():
         return
-    _overwrite(spark.read.parquet(f"{pending}/data/v={version}"), path, column)
-    log_version(spark, pending, version, "applied")
+    rows = spark.read.parquet(f"{pending}/data")
+    _overwrite(rows, path, column)
+    _write_copy(spark.createDataFrame([], _READY), f"{pending}/ready")
+    _write_copy(spark.createDataFrame([], rows.schema), f"{pending}/data")
 
 
-def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, column: str) -> None:
+_READY = T.StructType([T.StructField("ready", T.BooleanType())])
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, column: str,
+                       replaced: DataFrame) -> None:
     """Replace the table's partitions (days or key buckets) present in ``rows``.
 
     Overwriting a partition deletes its old files before the new ones are in
-    place. The new content is therefore first written and committed beside
-    the table, where a later run finds it if this one stops in between. That
-    also lets ``rows`` be computed from the partitions it replaces.
+    place. The new content is therefore first written beside the table and
+    marked as ready, where a later run finds it if this one stops in between.
+    That also lets ``rows`` be computed from the partitions it replaces.
+    When those (``replaced``) hold no rows yet, as on a new day, nothing can
+    be lost and the rows are written at once.
     """
-    write_table(spark, rows, f"{path.rstrip('/')}_replacements")
+    if replaced.isEmpty():
+        _overwrite(rows, path, column)
+        return
+    pending = f"{path.rstrip('/')}_replacements"
+    _write_copy(rows, f"{pending}/data")
+    _write_copy(spark.range(1).select(F.lit(True).alias("ready")).coalesce(1), f"{pending}/ready")
     finish_replacement(spark, path, column)
 
 
+def table_buckets(spark: SparkSession, path: str, batch: DataFrame) -> int:
+    """Number of key buckets of a table; chosen and stored when ``batch`` is its first load."""
+    schema = T.StructType([T.StructField("buckets", T.IntegerType())])
+    layout = f"{path.rstrip('/')}_layout"
+    stored = read_parquet(spark, layout, schema).first()
+    if stored:
+        return stored.buckets
+    is_new = read_parquet(spark, path, T.StructType([T.StructField(KEY_BUCKET, T.IntegerType())])).isEmpty()
+    buckets = max(DEFAULT_BUCKETS, math.ceil(batch.count() / BUCKET_ROWS)) if is_new else DEFAULT_BUCKETS
+    spark.createDataFrame([(buckets,)], schema).coalesce(1).write.mode("overwrite").parquet(layout)
+    return buckets
+
+
 def read_buckets(spark: SparkSession, path: str, entity: Entity,
                  buckets: list[int] | None = None,
                  schema: T.StructType | None = None) -> DataFrame:
     """A bucketed table (or only some of its buckets), with its bucket column."""
     schema = schema or staged_schema(entity)
-    full = T.StructType([*schema.fields, T.StructField(KEY_BUCKET, T.IntegerType())])
-    try:
-        rows = spark.read.schema(full).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], full)
+    rows = read_parquet(spark, path,
+                        T.StructType([*schema.fields, T.StructField(KEY_BUCKET, T.IntegerType())]))
     if buckets is not None:
         rows = rows.where(F.col(KEY_BUCKET).isin(buckets))
     return rows

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from vidstar.jobs import ingest
 from vidstar.jobs.concurrency import run_side_by_side
+from vidstar.jobs.ingest import History
 from vidstar.operators import star
 from vidstar.operators.staging import dated
 from vidstar.operators.quality import KeyCheck, Relationship, quality_report
@@ -193,19 +194,6 @@ def build_star_schema(spark: SparkSession, src: Sources, warehouse: str,
     return quality_report(keys, rels)
 
 
-@dataclass(frozen=True)
-class History:
-    """The landing history of every entity, as landed rows."""
-
-    channel_overview: DataFrame
-    all_videos: DataFrame
-    video_details: DataFrame
-    video_comments: DataFrame
-    video_replies: DataFrame
-    playlist: DataFrame
-    video_playlists: DataFrame
-
-
 def daily_channel_run(spark: SparkSession, pages: DataFrame, history: History,
                       ws: ingest.Workspace, run_date: dt.date) -> DataFrame:
     """One run date end to end: ingest in dependency order, models, tests.
@@ -216,28 +204,9 @@ def daily_channel_run(spark: SparkSession, pages: DataFrame, history: History,
     """
     marks = MarkStore(spark, ws.marks)
     marks.create()
-    ingest.report_quarantine(pages, ws, run_date)
-    args = (ws, marks, run_date)
-    # Channels give the uploads lists, uploads give the videos whose details
-    # and comments are read; playlists give the playlist entries. Jobs of one
-    # wave do not depend on each other and run side by side.
-    first = run_side_by_side({
-        "ch": lambda: ingest.ingest_channel_overview(spark, pages, history.channel_overview,
-                                                     *args),
-        "pl": lambda: ingest.ingest_playlists(spark, pages, history.playlist, *args),
-    })
-    second = run_side_by_side({
-        "av": lambda: ingest.ingest_all_videos(spark, pages, history.all_videos, *args),
-        "vp": lambda: ingest.ingest_video_playlists(spark, pages, history.video_playlists,
-                                                    *args),
-    })
-    third = run_side_by_side({
-        "vd": lambda: ingest.ingest_video_details(spark, pages, history.video_details, *args),
-        "comments": lambda: ingest.ingest_comment_threads(
-            spark, pages, history.video_comments, history.video_replies, *args),
-    })
-    src = Sources(first["ch"].table, second["av"].table, third["vd"].table, first["pl"].table,
-                  second["vp"].table)
-    days = sorted(set(first["ch"].days or []) | set(third["vd"].days or []))
+    done = ingest.ingest_crawl(spark, pages, history, ws, marks, run_date)
+    src = Sources(*(done[name].table for name in (
+        "channel_overview", "all_videos", "video_details", "playlist", "video_playlists")))
+    days = sorted(set(done["channel_overview"].days or []) | set(done["video_details"].days or []))
     report = build_star_schema(spark, src, ws.warehouse, days)
     return report.withColumn("run_date", F.lit(run_date))

@@ -9,12 +9,13 @@ strategy.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidstar.functions import export_date_from_path, row_hash
-from vidstar.schemas import Entity
+from vidstar.schemas import ENTITIES, Entity
 
 
 def with_export_date(landed: DataFrame, path_col: str = "source_file") -> DataFrame:
@@ -103,3 +104,17 @@ def staged_upsert(landed: DataFrame, entity: Entity) -> DataFrame:
     """Upsert staging of dated files: the last row per key over all files."""
     rows = _with_file_time(dated(landed))
     return latest_per_key(rows, entity.keys, order_columns(entity, "fetched_at" in rows.columns))
+
+
+def staged_digest(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row for each row of several staging tables: its table, id, export day and hash.
+
+    ``tables`` is keyed by entity name; the id is the entity's first column.
+    Two runs left the same staging behind when their digests are equal.
+    """
+    parts = [
+        table.select(F.lit(name).alias("table_name"), F.col(ENTITIES[name].columns[0]).alias("key_value"),
+                     "export_date", "row_hash")
+        for name, table in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -17,6 +17,6 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     if name in ENTITIES:
         return spark.read.schema(ENTITIES[name].landed_schema()).parquet(path)
-    if name == "api_pages":
+    if name in ("api_pages", "crawl_pages"):
         return spark.read.schema(API_PAGES_SCHEMA).parquet(path)
     return spark.read.parquet(path)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from vidstar.functions import yyyymmdd_to_date
 from vidstar.jobs import ingest
 from vidstar.jobs.transform import History, build_star_schema, daily_channel_run as run_day
-from vidstar.operators.staging import dated
+from vidstar.jobs.staging_tables import read_staging
+from vidstar.operators.staging import dated, staged_digest
 from vidstar.plans.api import DURATION_OF_D_SQL, GOOD_ITEMS_SQL
 from vidstar.plans.checks import star_sources
 from vidstar.plans.scalars import EXPORT_DATE_SQL, UTC_TS_SQL
@@ -142,6 +143,16 @@ def daily_channel_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_day(spark, pages, history, ws, crawl_day(pages, history.channel_overview))
 
 
+def catch_up_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Several saved crawl days ingested in turn; returns a digest of the seven staging tables."""
+    ws = ingest.Workspace(run_dir(spark, "catch-up"))
+    marks = MarkStore(spark, ws.marks)
+    marks.create()
+    ingest.catch_up_crawls(spark, table(spark, data_dir, "crawl_pages"), ingest.History.empty(spark), ws, marks)
+    return staged_digest({name: read_staging(spark, ws.staging(name), entity, entity.strategy)
+                          for name, entity in ENTITIES.items()})
+
+
 # Expected staging tables of the ingest jobs, in DuckDB: the landed history
 # plus the crawl (flattened from the good pages, dated the crawl day), staged
 # by each entity's strategy.

@@ -43,8 +43,23 @@ def read_json_pages(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _starts_object(body: Column) -> Column:
-    return body.rlike(r"^[ \t\r\n]*\{")
+REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def _parsed(pages: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add ``text`` parsed as JSON; of a repeated member name the last one counts.
+
+    An exploded array of one element keeps the optimizer from copying the
+    parse into every expression that uses it. The setting for repeated
+    names is fixed when the column is added, so the session keeps its own.
+    """
+    conf = pages.sparkSession.conf
+    before = conf.get(REPEATED_MEMBERS)
+    conf.set(REPEATED_MEMBERS, "true")
+    try:
+        return pages.select("*", F.explode(F.array(F.try_parse_json(text))).alias(name))
+    finally:
+        conf.set(REPEATED_MEMBERS, before)
 
 
 def with_document(pages: DataFrame) -> DataFrame:
@@ -56,11 +71,12 @@ def with_document(pages: DataFrame) -> DataFrame:
     # The parser stops after the first value. As an array's first element,
     # followed by a hash of the body, a body with anything behind its object fails.
     end = F.xxhash64("body")
-    whole = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), end.cast("string"), F.lit("]")))
-    doc = F.when(F.try_variant_get(whole, "$[1]", "bigint") == end, F.try_variant_get(whole, "$[0]", "variant"))
-    parsed = pages.withColumn("doc", doc)
+    parsed = _parsed(pages, F.concat(F.lit("["), "body", F.lit(","), end.cast("string"), F.lit("]")), "_whole")
+    whole = (F.try_variant_get("_whole", "$[1]", "bigint") == end) & F.col("body").rlike(r"^[ \t\r\n]*\{")
+    doc = F.when(whole, F.try_variant_get("_whole", "$[0]", "variant"))
+    parsed = parsed.select(*pages.columns, F.explode(F.array(doc)).alias("doc"))
     reason = (
-        F.when(F.col("doc").isNull() | ~_starts_object(F.col("body")), F.lit("unparsable"))
+        F.when(F.col("doc").isNull(), F.lit("unparsable"))
         .when(F.try_variant_get("doc", "$.error", "variant").isNotNull(), F.lit("error"))
         .when(
             F.try_variant_get("doc", "$.items", "array<variant>").isNull(),

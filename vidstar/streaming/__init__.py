@@ -2,7 +2,8 @@
 
 from vidstar.streaming.landing_stream import (
     stream_comment_increments,
+    stream_lake_to_staging,
     stream_landing_to_staging,
 )
 
-__all__ = ["stream_comment_increments", "stream_landing_to_staging"]
+__all__ = ["stream_comment_increments", "stream_lake_to_staging", "stream_landing_to_staging"]

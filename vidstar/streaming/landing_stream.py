@@ -5,39 +5,92 @@ a restart neither repeats nor skips a file; each micro-batch is merged with
 an idempotent step, so a batch replayed after a crash (written but not yet
 committed) changes nothing. ``trigger(availableNow=True)`` makes a run end
 once no file is left, which suits a scheduled job.
+
+Part files that were written together are one landed file, even when they
+arrive in different micro-batches. Where a step needs a landed file as a
+whole, the stream only tells which ones have news; their rows are read
+again from the landing area.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidstar.functions import parse_utc_timestamp
-from vidstar.jobs.incremental import merge_snapshot_days, merge_upsert_buckets
-from vidstar.jobs.staging_tables import write_append
-from vidstar.operators.staging import stage
-from vidstar.schemas import Entity
-from vidstar.sources.landing import landing_export_date
+from vidstar.jobs.incremental import merge_buckets, merge_snapshot_days, stage_landed
+from vidstar.jobs.staging_tables import LOAD_ORDER, read_parquet, write_append
+from vidstar.operators.incremental import UPDATED_AT
+from vidstar.schemas import LANDING_COLUMNS, Entity
+from vidstar.sources.landing import landing_export_date, load_unit
 from vidstar.sources.marks import MarkStore
 
 
-def _landed_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
-                   files_per_batch: int | None) -> DataFrame:
-    reader = (
-        spark.readStream.schema(schema)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
+def _with_source(files: DataFrame) -> DataFrame:
+    """Landed rows with where and when they landed.
+
+    Files may carry ``source_file`` and ``file_modified`` of the file they
+    were landed as; without them, the scan's own path and time are used.
+    """
+    path = F.col("_metadata.file_path")
+    return files.select(
+        *[c for c in files.columns if c not in LANDING_COLUMNS],
+        F.coalesce("source_file", path).alias("source_file"),
+        F.coalesce("file_modified", "_metadata.file_modification_time").alias("file_modified"),
+        load_unit(path).alias("_unit"),
     )
+
+
+def _reader(reader, schema: T.StructType):
+    return (reader.schema(schema).option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet"))
+
+
+def _run(spark: SparkSession, landing_dir: str, schema: T.StructType, checkpoint: str,
+         files_per_batch: int | None, step: Callable[[DataFrame, int], None]) -> None:
+    """Hand every new landed file to ``step``, batch by batch, until none is left."""
+    reader = _reader(spark.readStream, schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(landing_dir)
-    return stream.select(
-        "*",
-        F.col("_metadata.file_path").alias("_landed_path"),
-        F.col("_metadata.file_modification_time").alias("_landed_time"),
+    query = (
+        _with_source(reader.parquet(landing_dir)).writeStream.foreachBatch(step)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
+    query.awaitTermination()
+
+
+def _units(batch: DataFrame) -> list[str]:
+    """The landing locations with new files (at most one for each new file)."""
+    return [r[0] for r in batch.select("_unit").distinct().collect()]
+
+
+def _whole(spark: SparkSession, landing_dir: str, schema: T.StructType, units: Iterable[str]) -> DataFrame:
+    """All rows that the given landing locations hold now."""
+    files = _reader(spark.read, schema).parquet(landing_dir)
+    return _with_source(files.where(load_unit(F.col("_metadata.file_path")).isin(list(units))))
+
+
+def _merge(spark: SparkSession, landed: DataFrame, entity: Entity, staging_path: str,
+           whole: Callable[[list[str]], DataFrame]) -> None:
+    """Merge landed rows into the entity's staging table by its strategy."""
+    if entity.strategy == "append":
+        units = _units(landed)
+        if not units:
+            return
+        landed = whole(units)
+    rows = landed.withColumn("export_date", landing_export_date(F.col("source_file")))
+    staged = stage_landed(rows.where(F.col("export_date").isNotNull()), entity)
+    if entity.strategy == "append":
+        write_append(staged.drop(LOAD_ORDER), staging_path)
+    elif entity.strategy == "snapshot":
+        merge_snapshot_days(spark, staged, entity, staging_path)
+    else:
+        merge_buckets(spark, staged, entity, staging_path, entity.strategy)
 
 
 def stream_landing_to_staging(spark: SparkSession, landing_dir: str, entity: Entity,
@@ -45,63 +98,55 @@ def stream_landing_to_staging(spark: SparkSession, landing_dir: str, entity: Ent
                               files_per_batch: int | None = None) -> None:
     """Load every landed file of ``landing_dir`` into staging, as a stream.
 
-    Files carry the entity columns and, optionally, ``source_file`` and
-    ``file_modified`` of the file they were landed as; without them the
-    stream's own path and modification time are used. A snapshot entity's
-    micro-batch replaces only the days it carries. Runs until no file is
-    left.
+    Works for every load strategy; the result is the same for any
+    ``files_per_batch`` and any restart. Runs until no file is left.
     """
-    data = entity.landed_schema()
-    stream = _landed_stream(spark, landing_dir, data, files_per_batch)
-    landed = stream.select(
-        *entity.columns,
-        F.coalesce("source_file", "_landed_path").alias("source_file"),
-        F.coalesce("file_modified", "_landed_time").alias("file_modified"),
-    ).withColumn("export_date", landing_export_date(F.col("source_file")))
-
-    def merge(batch: DataFrame, _epoch: int) -> None:
-        rows = batch.where(F.col("export_date").isNotNull())
-        staged = stage(rows, entity, keep=["file_modified"])
-        if entity.strategy == "snapshot":
-            merge_snapshot_days(spark, staged, entity, staging_path, crawled=False)
-            return
-        merge_upsert_buckets(spark, staged, entity, staging_path, crawled=False,
-                             strategy=entity.strategy)
+    schema = entity.landed_schema()
+    _run(spark, landing_dir, schema, checkpoint, files_per_batch,
+         lambda batch, _epoch: _merge(spark, batch, entity, staging_path,
+                                      lambda units: _whole(spark, landing_dir, schema, units)))
 
-    query = (
-        landed.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+
+def stream_lake_to_staging(spark: SparkSession, landing_dir: str, entities: Iterable[Entity],
+                           staging_path: Callable[[str], str], checkpoint: str,
+                           files_per_batch: int | None = None) -> None:
+    """Keep the staging tables of several entities up to date from one stream.
+
+    ``landing_dir`` has a folder for each entity, ``staging_path`` gives the
+    table of an entity's name. The stream reads the columns of all entities
+    (a file leaves those of others NULL) and deals its batches to the tables
+    by folder, each with its own load strategy. All of them share one
+    checkpoint, so progress is the same for every table.
+    """
+    entities = list(entities)
+    fields = {f.name: f for e in entities for f in e.landed_schema()}
+    schema = T.StructType([fields[c] for c in sorted(fields, key=lambda c: c in LANDING_COLUMNS)])
+    folder = F.regexp_extract("_unit", rf"^.*/({'|'.join(e.name for e in entities)})(/|$)", 1)
+
+    def step(batch: DataFrame, _epoch: int) -> None:
+        arrived = {r[0] for r in batch.select(folder).distinct().collect()}
+        for entity in entities:
+            if entity.name in arrived:
+                own = batch.where(folder == entity.name).select(*entity.columns, *LANDING_COLUMNS, "_unit")
+                _merge(spark, own, entity, staging_path(entity.name),
+                       lambda units, e=entity: _whole(spark, f"{landing_dir}/{e.name}", e.landed_schema(), units))
+
+    _run(spark, landing_dir, schema, checkpoint, files_per_batch, step)
 
 
-def keep_after_running_mark(batch: DataFrame, time_text: str, mark) -> tuple[DataFrame, DataFrame]:
-    """Split one micro-batch into kept rows and per-file late counts.
+def running_marks(files: DataFrame) -> DataFrame:
+    """``mark`` of every landed file: the newest update time in all files that landed before it.
 
-    Files are taken in modification order. The mark before a file is the
-    greatest update time over all rows of earlier files (and the saved mark
-    of earlier batches); rows of one file are not compared with each other.
-    A row is kept when there is no mark or its time is strictly after it.
-    The running mark is computed on one row per file, so the window is as
-    small as the batch's file list.
+    ``files`` has one row for each landed file (``unit``, ``landed``,
+    ``newest``), so the window over all of them stays small.
     """
-    ts = parse_utc_timestamp(time_text)
-    rows = batch.withColumn("_ts", ts)
-    per_file = rows.groupBy("source_file", "file_modified").agg(F.max("_ts").alias("_file_max"))
-    w = Window.orderBy("file_modified", "source_file").rowsBetween(
-        Window.unboundedPreceding, -1)
-    before = per_file.select(
-        "source_file",
-        F.greatest(F.max("_file_max").over(w), F.lit(mark).cast("timestamp")).alias("_mark"),
-    )
-    marked = rows.join(F.broadcast(before), "source_file")
-    keep = F.col("_mark").isNull() | (F.col("_ts") > F.col("_mark"))
-    kept = marked.where(keep).drop("_ts", "_mark")
-    late = marked.where(~keep).groupBy("source_file").agg(
-        F.count(F.lit(1)).cast("bigint").alias("late_rows"))
-    return kept, late
+    earlier = Window.orderBy("landed", "unit").rowsBetween(Window.unboundedPreceding, -1)
+    return files.select("unit", F.max("newest").over(earlier).alias("mark"))
+
+
+def after_running_mark(time_text: str) -> Column:
+    """Whether a row with a ``mark`` is newer than it, or has none to pass."""
+    return F.col("mark").isNull() | F.coalesce(parse_utc_timestamp(time_text) > F.col("mark"), F.lit(False))
 
 
 def stream_comment_increments(spark: SparkSession, landing_dir: str, entity: Entity,
@@ -110,106 +155,81 @@ def stream_comment_increments(spark: SparkSession, landing_dir: str, entity: Ent
                               files_per_batch: int = 1000) -> None:
     """Append comments (or replies) from a file stream, dropping rows at or before the mark.
 
-    The entity decides the time column: ``comment_updated_at`` for comments,
-    ``reply_updated_at`` for replies, each stream with its own mark.
-
-    Kept rows are written into their file's partition of ``output_path``
-    (so a replayed batch replaces, never adds), the number of late rows per
-    file is written to ``report_path``, and the event-time mark is saved
-    after each appended batch, under that batch's id (see
-    :class:`BatchMarks`). A restart resumes from the saved marks and the
-    stream's file progress; a batch replayed after a stop reads the mark of
-    the batch before it and writes the same rows. Use one ``mark_name`` per
-    stream checkpoint. ``files_per_batch`` bounds the per-file mark
-    list that each micro-batch broadcasts; the result does not depend on it.
+    The mark of a landed file is the greatest update time over all rows of
+    files that landed before it; rows of one file are not compared with each
+    other. The stream keeps a ledger with one row for each landed file, saved
+    after each appended batch (see :class:`FileLedger`). When a file arrives
+    out of order, or a further part of one, the files whose mark it changes
+    are filtered again. So the result depends neither on ``files_per_batch``
+    nor on the order of arrival.
+
+    Kept rows are written into their file's partition of ``output_path`` (so
+    a replayed batch replaces, never adds), and the number of late rows per
+    file to ``report_path``. Use one ``mark_name`` per stream checkpoint.
     """
-    data = entity.landed_schema()
-    stream = _landed_stream(spark, landing_dir, data, files_per_batch)
-    landed = stream.select(
-        *entity.columns,
-        F.coalesce("source_file", "_landed_path").alias("source_file"),
-        F.coalesce("file_modified", "_landed_time").alias("file_modified"),
-    )
-    time_col = "comment_updated_at" if "comment_updated_at" in entity.columns else "reply_updated_at"
-
-    batch_marks = BatchMarks(spark, f"{marks.path}_streams/{mark_name}")
+    schema, time_col = entity.landed_schema(), UPDATED_AT[entity.name]
+    ledger = FileLedger(spark, f"{marks.path}_streams/{mark_name}")
 
     def append(batch: DataFrame, epoch: int) -> None:
-        # The mark before this batch is the one the previous batch saved, so
-        # a batch replayed after a stop is filtered exactly as the first time.
-        mark = batch_marks.before(epoch)
-        kept, late = keep_after_running_mark(batch, time_col, mark)
-        write_append(kept.select(*entity.columns, "source_file", "file_modified"), output_path,
-                     keep_source=True)
-        (late.withColumn("load_file", F.substring(F.sha2("source_file", 256), 1, 20))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_file").parquet(report_path))
-        newest = batch.agg(F.max(parse_utc_timestamp(time_col))).collect()[0][0]
-        if mark is not None and (newest is None or newest < mark):
-            newest = mark
-        batch_marks.save(epoch, newest)
-
-    query = (
-        landed.writeStream.foreachBatch(append)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-class BatchMarks:
-    """The running mark of one stream, saved once per batch id.
-
-    Batch ``n`` saves the mark after it under ``batch=<n>``; batch ``n`` reads
-    the mark before it from ``batch=<n-1>`` only, so the cost of a batch does
-    not grow with the stream's age. A replayed batch rewrites its own entry.
+        units = _units(batch)
+        if not units:
+            return
+        known = ledger.files(before=epoch)
+        rows = _whole(spark, landing_dir, schema, units)
+        ledger.save(epoch, rows.groupBy(F.col("_unit").alias("unit")).agg(
+            F.max("file_modified").alias("landed"), F.max(parse_utc_timestamp(time_col)).alias("newest")))
+        now, before = running_marks(ledger.files(before=epoch + 1)), running_marks(known)
+        changed = now.join(before.withColumnRenamed("mark", "old"), "unit").where(~F.col("mark").eqNullSafe(F.col("old")))
+        again = {r.unit for r in changed.select("unit").collect()}.union(units)
+        marked = _whole(spark, landing_dir, schema, again).join(now.withColumnRenamed("unit", "_unit"), "_unit")
+        keep = after_running_mark(time_col)
+        # A row without values for each file, so that one without kept rows replaces its old partition too.
+        late = marked.groupBy(load_unit(F.col("source_file")).alias("source_file")).agg(
+            F.sum(F.when(keep, 0).otherwise(1)).alias("late_rows"))
+        write_append(
+            marked.where(keep).select(*entity.columns, *LANDING_COLUMNS, F.lit(True).alias("kept")).unionByName(
+                late.select("source_file", F.lit(False).alias("kept")), allowMissingColumns=True),
+            output_path, keep_source=True)
+        write_append(late.where("late_rows > 0"), report_path, keep_source=True)
+
+    _run(spark, landing_dir, schema, checkpoint, files_per_batch, append)
+
+
+class FileLedger:
+    """The landed files that one stream has seen: ``unit``, ``landed`` (time) and ``newest`` (update time).
+
+    Batch ``n`` saves the files it brought under ``batch=<n>`` and compares
+    with batches before it only, so a replayed batch finds what it found the
+    first time and rewrites its own entry.
     """
 
+    SCHEMA = "unit string, landed timestamp, newest timestamp, batch long"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _path(self, epoch: int) -> str:
-        return f"{self.root}/batch={epoch:012d}"
-
-    def save(self, epoch: int, mark) -> None:
-        """Save the mark after batch ``epoch``."""
-        (self.spark.createDataFrame([(mark,)], "last_updated timestamp")
-         .coalesce(1).write.mode("overwrite").parquet(self._path(epoch)))
-
-    def before(self, epoch: int):
-        """The mark after batch ``epoch - 1`` (None for the first batch)."""
-        if epoch == 0:
-            return None
-        try:
-            rows = self.spark.read.schema("last_updated timestamp").parquet(
-                self._path(epoch - 1)).collect()
-            return rows[0][0] if rows else None
-        except AnalysisException:
-            return self.latest(below=epoch)
-
-    def latest(self, below: int | None = None):
-        """The mark of the newest saved batch (below ``below`` when given)."""
-        try:
-            log = (self.spark.read.schema("last_updated timestamp, batch long")
-                   .parquet(self.root))
-        except AnalysisException:
-            return None
-        if below is not None:
-            log = log.where(F.col("batch") < below)
-        rows = log.agg(F.max_by("last_updated", "batch")).collect()
-        return rows[0][0] if rows else None
+    def save(self, epoch: int, files: DataFrame) -> None:
+        """Save the files that batch ``epoch`` brought, as they are now."""
+        files.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/batch={epoch:012d}")
+
+    def files(self, before: int | None = None) -> DataFrame:
+        """One row for each file seen (before batch ``before`` when given), as last saved."""
+        log = read_parquet(self.spark, self.root, T.StructType.fromDDL(self.SCHEMA))
+        if before is not None:
+            log = log.where(F.col("batch") < before)
+        last = F.max_by(F.struct("landed", "newest"), "batch").alias("last")
+        return log.groupBy("unit").agg(last).select("unit", "last.landed", "last.newest")
 
 
 def stream_mark(spark: SparkSession, marks: MarkStore,
                 mark_name: str = "video_comments_stream"):
     """The running event-time mark after the last appended batch."""
-    return BatchMarks(spark, f"{marks.path}_streams/{mark_name}").latest()
+    return FileLedger(spark, f"{marks.path}_streams/{mark_name}").files().agg(F.max("newest")).first()[0]
 
 
 def read_increments(spark: SparkSession, output_path: str, entity: Entity) -> DataFrame:
     """Rows appended by :func:`stream_comment_increments`."""
     schema = entity.landed_schema()
-    full = T.StructType([*schema.fields, T.StructField("load_file", T.StringType())])
-    return spark.read.schema(full).parquet(output_path).drop("load_file")
+    full = T.StructType([*schema.fields, T.StructField("kept", T.BooleanType())])
+    return spark.read.schema(full).parquet(output_path).where("kept").drop("kept")
