@@ -91,3 +91,8 @@ def partition_stamp(run_date: ColumnOrName) -> list[Column]:
         F.date_format(d, "MM").alias("month"),
         F.date_format(d, "dd").alias("day"),
     ]
+
+
+def utc_day(time: ColumnOrName) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(time)) / 86_400_000_000).cast("int"))

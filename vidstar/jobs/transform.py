@@ -11,6 +11,7 @@ The ten data tests run on the written tables, after all five exist.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -22,6 +23,7 @@ from vidstar.jobs import ingest
 from vidstar.jobs.concurrency import run_side_by_side
 from vidstar.jobs.ingest import History
 from vidstar.operators import star
+from vidstar.operators.measures import DateLike, dashboard
 from vidstar.operators.staging import dated
 from vidstar.operators.quality import KeyCheck, Relationship, quality_report
 from vidstar.sources.marks import MarkStore
@@ -194,13 +196,35 @@ def build_star_schema(spark: SparkSession, src: Sources, warehouse: str,
     return quality_report(keys, rels)
 
 
+DASHBOARD_TABLE = "dashboard"
+DASHBOARD_SCHEMA = _schema(("measure", _S), ("channel_id", _S), ("d_date", _D), ("duration_group", _S),
+                           ("value", T.DoubleType()))
+
+
+def refresh_dashboard(spark: SparkSession, models: dict[str, DataFrame], durations: DataFrame,
+                      video_channels: DataFrame, warehouse: str, lo: DateLike = None, hi: DateLike = None,
+                      channels: Sequence[str] | None = None) -> DataFrame:
+    """Compute all dashboard measures and replace the ``dashboard`` table of the warehouse.
+
+    The new content becomes current only once it is complete, so readers
+    never see a half-written dashboard. Returns the table.
+    """
+    path = f"{warehouse}/{DASHBOARD_TABLE}"
+    write_table(spark, dashboard(models["fact_channel_overview"], models["fact_video_detail"], models["dim_date"],
+                                 durations, video_channels, lo, hi, channels), path)
+    return read_table(spark, path, DASHBOARD_SCHEMA)
+
+
 def daily_channel_run(spark: SparkSession, pages: DataFrame, history: History,
-                      ws: ingest.Workspace, run_date: dt.date) -> DataFrame:
+                      ws: ingest.Workspace, run_date: dt.date, lo: DateLike = None, hi: DateLike = None,
+                      channels: Sequence[str] | None = None) -> DataFrame:
     """One run date end to end: ingest in dependency order, models, tests.
 
     Order follows the data: channels give the uploads playlists, uploads
     give the videos whose details and comments are read; playlists give the
-    playlist entries. Returns the data-test report of the rebuilt schema.
+    playlist entries. Then the dashboard table is refreshed for the selected
+    dates and channels (all by default). Returns the data-test report of the
+    rebuilt schema.
     """
     marks = MarkStore(spark, ws.marks)
     marks.create()
@@ -209,4 +233,6 @@ def daily_channel_run(spark: SparkSession, pages: DataFrame, history: History,
         "channel_overview", "all_videos", "video_details", "playlist", "video_playlists")))
     days = sorted(set(done["channel_overview"].days or []) | set(done["video_details"].days or []))
     report = build_star_schema(spark, src, ws.warehouse, days)
+    refresh_dashboard(spark, read_models(spark, ws.warehouse), star.video_duration_groups(src.video_details),
+                      star.channel_videos(src.channel_overview, src.all_videos), ws.warehouse, lo, hi, channels)
     return report.withColumn("run_date", F.lit(run_date))

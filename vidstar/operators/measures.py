@@ -384,3 +384,135 @@ def views_by_playlist(fact_video: DataFrame, titles: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("videos"),
         F.sum("video_view_count").cast("bigint").alias("view_count"),
     )
+
+
+def growth_by_attribute(fact_video: DataFrame, attributes: DataFrame, lo: DateLike = None,
+                        hi: DateLike = None) -> DataFrame:
+    """Daily view, like and comment growth by every attribute of the videos, in one pass.
+
+    ``attributes`` has ``video_id`` and one text column for each attribute.
+    Changes are taken per video before they are summed. Videos without a
+    value, or without a row in ``attributes``, count under NULL, so on each
+    day the sums over all values are the same for every attribute.
+    """
+    def change(value: str, out: str) -> Column:
+        return change_from_previous(value, ["video_id"], null_current_as_zero=False).alias(out)
+
+    rows = fact_video.where(in_range("d_date", lo, hi)).select(
+        "video_id", "d_date", change("video_view_count", "view_change"),
+        change("video_like_count", "like_change"), change("video_comment_count", "comment_change"))
+    names = [c for c in attributes.columns if c != "video_id"]
+    pairs = F.array(*[F.struct(F.lit(n).alias("attribute"), F.col(n).alias("attribute_value")) for n in names])
+    long = rows.join(attributes, "video_id", "left").select(
+        "d_date", "view_change", "like_change", "comment_change", F.inline(pairs))
+    return long.groupBy("d_date", "attribute", "attribute_value").agg(
+        *[F.sum(c).alias(c) for c in ("view_change", "like_change", "comment_change")])
+
+
+def _value_range(value: str) -> Column:
+    """Number that rises with an integer and takes about 900 values for each power of ten."""
+    digits = F.abs(value).cast("string")
+    return F.signum(value).cast("int") * (F.length(digits) * 1000 + F.substring(digits, 1, 3).cast("int"))
+
+
+def view_curve_by_age(fact_video: DataFrame, video_channels: DataFrame, published: DataFrame) -> DataFrame:
+    """Median views of a channel's videos at each age in days.
+
+    ``published`` has ``video_id`` and ``publish_date``. The median is exact.
+    Videos of a channel and age are counted by ranges of views first; only
+    the ranges that hold the middle values are looked into, so no group is
+    sorted as a whole.
+    """
+    group = ["channel_id", "age_days"]
+    aged = fact_video.where("video_view_count IS NOT NULL").join(published, "video_id").select(
+        "video_id", F.date_diff("d_date", "publish_date").alias("age_days"), F.col("video_view_count").alias("views"))
+    counts = aged.where("age_days >= 0").join(video_channels.select("video_id", "channel_id"), "video_id").groupBy(
+        *group, _value_range("views").alias("range"), "views").agg(F.count("*").alias("n"))
+    rising = Window.partitionBy(*group).orderBy("range")
+    ranges = counts.groupBy(*group, "range").agg(F.sum("n").alias("n")).select(
+        *group, "range", F.sum("n").over(Window.partitionBy(*group)).alias("videos"),
+        (F.sum("n").over(rising) - F.col("n")).alias("below"), F.sum("n").over(rising).alias("upto"))
+    # The middle values are the (n + 1) / 2 th and the (n + 2) / 2 th, both rounded down.
+    lower, upper = F.expr("(videos + 1) DIV 2"), F.expr("(videos + 2) DIV 2")
+    holding = ranges.where((F.col("below") < upper) & (F.col("upto") >= lower))
+    within = Window.partitionBy(*group, "range").orderBy("views")
+    upto = F.col("below") + F.sum("n").over(within)
+    middle = counts.join(holding.drop("upto"), [*group, "range"]).select(*group, "videos", "views", (upto - F.col("n")).alias("below"), upto.alias("upto"))
+    holds = lambda place: (F.col("below") < place) & (F.col("upto") >= place)
+    return middle.groupBy(*group, "videos").agg(
+        ((F.max(F.when(holds(lower), F.col("views"))) + F.max(F.when(holds(upper), F.col("views")))) / 2).alias("median_views")
+    ).select("channel_id", "age_days", "videos", F.col("median_views").cast("double"))
+
+
+def _long(measures: dict[str, Column], **keys: Column) -> Column:
+    """One row of the dashboard table for each measure, as an array."""
+    columns = {"channel_id": "string", "d_date": "date", "duration_group": "string"}
+    return F.array(*[
+        F.struct(F.lit(name).alias("measure"),
+                 *[keys.get(c, F.lit(None)).cast(t).alias(c) for c, t in columns.items()],
+                 value.cast("double").alias("value"))
+        for name, value in measures.items()])
+
+
+def _channel_measures(fact_channel: DataFrame, dim_date: DataFrame, lo: DateLike, hi: DateLike) -> DataFrame:
+    """Daily changes and latest counts of each channel, from one pass over the fact."""
+    last = last_date(dim_date, lo, hi)
+    days = F.broadcast(selected_dates(dim_date, lo, hi).withColumn("_selected", F.lit(True)))
+    rows = fact_channel.join(days, "d_date", "left")
+    own = Window.partitionBy("channel_id")
+    counts = {"view": "view_count", "subscriber": "subscriber_count", "video": "video_count"}
+    latest = {f"count_{n}_latest": F.max(F.when(F.col("d_date") == last, F.col(c))).over(own) for n, c in counts.items()}
+    wide = rows.select(
+        "channel_id", "d_date", "_selected", (F.row_number().over(own.orderBy("d_date")) == 1).alias("_once"),
+        *[v.alias(n) for n, v in latest.items()],
+        *[change_from_previous(c, ["channel_id", "_selected"]).alias(f"{n}_per_day") for n, c in counts.items()])
+    channel = F.col("channel_id")
+    return wide.select(F.inline(F.concat(
+        F.when(F.col("_selected"), _long({f"{n}_per_day": F.col(f"{n}_per_day") for n in counts}, channel_id=channel, d_date=F.col("d_date")))
+        .otherwise(F.array()),
+        F.when(F.col("_once"), _long({n: F.col(n) for n in latest}, channel_id=channel, d_date=last)).otherwise(F.array()))))
+
+
+def _video_measures(fact_video: DataFrame, dim_date: DataFrame, durations: DataFrame, lo: DateLike, hi: DateLike) -> DataFrame:
+    """Growth and latest totals over all videos, and views gained by duration group.
+
+    All of them come from one small table of daily sums by duration group. A
+    video is counted on the first of its selected days.
+    """
+    first, last = period_bounds(dim_date, lo, hi)
+    rows = on_selected_dates(fact_video, dim_date, lo, hi).withColumn(
+        "_first", F.row_number().over(Window.partitionBy("video_id").orderBy("d_date")) == 1)
+    group = F.coalesce("duration_group", F.lit("1. <=5m")).alias("duration_group")
+    daily = rows.join(durations.select("video_id", "duration_group"), "video_id", "left").groupBy("d_date", group).agg(
+        F.count_if("_first").alias("videos"), F.sum("video_view_count").alias("views"),
+        F.sum("video_like_count").alias("likes"), F.sum("video_comment_count").alias("comments"))
+
+    totals = daily.groupBy("d_date").agg(F.sum("likes").alias("likes"), F.sum("comments").alias("comments"))
+    growth = totals.select("d_date", change_from_previous("likes", []).alias("likes"), change_from_previous("comments", []).alias("comments"))
+    growth = growth.select(F.inline(_long({"like_per_day": F.col("likes"), "comment_per_day": F.col("comments")}, d_date=F.col("d_date"))))
+    on = lambda day, value: F.sum(F.when(F.col("d_date") == day, F.col(value)))
+    latest = daily.agg(on(last, "likes").alias("likes"), on(last, "comments").alias("comments")).select(F.inline(_long(
+        {"count_like_latest": F.col("likes"), "count_comment_latest": F.col("comments")}, d_date=last)))
+    gained = daily.groupBy("duration_group").agg(
+        F.sum("videos").alias("videos"), on(last, "views").alias("on_last"), on(first, "views").alias("on_first"))
+    per_video = gained.select(F.inline(_long(
+        {"view_per_video": safe_divide(_gained(), F.col("videos"))}, duration_group=F.col("duration_group"))))
+    return growth.unionByName(latest).unionByName(per_video)
+
+
+def dashboard(fact_channel: DataFrame, fact_video: DataFrame, dim_date: DataFrame, durations: DataFrame,
+              video_channels: DataFrame, lo: DateLike = None, hi: DateLike = None,
+              channels: Sequence[str] | None = None) -> DataFrame:
+    """Every dashboard measure for the selected dates and channels, in one long table.
+
+    Columns: ``measure``, ``channel_id``, ``d_date`` and ``duration_group``
+    (NULL where the measure has no such key) and ``value``. With ``channels``
+    only these and their videos count, a video of several channels once; the
+    first and last selected dates still come from all of ``dim_date``.
+    """
+    if channels is not None:
+        chosen = F.col("channel_id").isin(list(channels))
+        fact_channel = fact_channel.where(chosen)
+        fact_video = fact_video.join(video_channels.where(chosen).select("video_id").distinct(), "video_id", "left_semi")
+    return _channel_measures(fact_channel, dim_date, lo, hi).unionByName(
+        _video_measures(fact_video, dim_date, durations, lo, hi))

@@ -212,6 +212,17 @@ def latest_duration(video_details: DataFrame) -> DataFrame:
     return newest.select("video_id", F.col("video_duration").cast("bigint").alias("video_duration"))
 
 
+def video_attributes(all_videos: DataFrame, video_playlists: DataFrame, playlist: DataFrame,
+                     video_details: DataFrame) -> DataFrame:
+    """Playlist title, duration group and publish year of each staged video, one row per video."""
+    titles = lookup_playlist_title(resolve_playlist(all_videos, video_playlists), playlist)
+    years = staged_videos(all_videos).select(
+        "video_id", F.year(to_day("video_published_at")).cast("string").alias("publish_year"))
+    groups = video_duration_groups(video_details).select("video_id", "duration_group")
+    return titles.join(years, "video_id").join(groups, "video_id", "left").select(
+        "video_id", "playlist_title", "duration_group", "publish_year")
+
+
 def video_duration_groups(video_details: DataFrame) -> DataFrame:
     """Each video's latest duration, its dashboard group and the group's order."""
     d = latest_duration(video_details)
@@ -267,6 +278,17 @@ def uploads_playlist(channel_overview: DataFrame) -> DataFrame:
     return newest.select("channel_id", "playlist_id")
 
 
+def channel_videos(channel_overview: DataFrame, all_videos: DataFrame,
+                   channels: Sequence[str] | None = None) -> DataFrame:
+    """Each (channel, video) pair that an uploads playlist of the channel has ever listed."""
+    uploads = channel_overview.select("channel_id", "playlist_id")
+    if channels is not None:
+        uploads = uploads.where(F.col("channel_id").isin(list(channels)))
+    uploads = uploads.where(F.col("playlist_id").isNotNull()).distinct()
+    listed = all_videos.select("video_id", "playlist_id").distinct()
+    return listed.join(uploads, "playlist_id").select("channel_id", "video_id").distinct()
+
+
 def scope_to_channel(channel_overview: DataFrame, all_videos: DataFrame,
                      video_details: DataFrame, video_comments: DataFrame,
                      channels: Sequence[str] | None = None) -> DataFrame:
@@ -276,12 +298,7 @@ def scope_to_channel(channel_overview: DataFrame, all_videos: DataFrame,
     video with a very large share of the comments is pre-aggregated on the
     map side rather than joined row by row.
     """
-    uploads = channel_overview.select("channel_id", "playlist_id")
-    if channels is not None:
-        uploads = uploads.where(F.col("channel_id").isin(list(channels)))
-    uploads = uploads.where(F.col("playlist_id").isNotNull()).distinct()
-    listed = all_videos.select("video_id", "playlist_id").distinct()
-    pairs = listed.join(uploads, "playlist_id").select("channel_id", "video_id").distinct()
+    pairs = channel_videos(channel_overview, all_videos, channels)
     details = video_details.groupBy("video_id").agg(F.count(F.lit(1)).alias("detail_rows"))
     comments = video_comments.groupBy("video_id").agg(F.count(F.lit(1)).alias("comment_rows"))
     out = pairs.join(details, "video_id", "left").join(comments, "video_id", "left")

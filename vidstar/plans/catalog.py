@@ -14,6 +14,7 @@ from vidstar.plans import (
     history,
     insights,
     jobs,
+    reports,
     scalars,
     warehouse,
 )
@@ -23,7 +24,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """Name to query function; every function takes (spark, data_dir)."""
-    modules = (api, scalars, warehouse, dashboard, checks, comments, history, insights, jobs)
+    modules = (api, scalars, warehouse, dashboard, checks, comments, history, insights, jobs, reports)
     found: dict[str, Query] = {}
     for module in modules:
         for name, fn in vars(module).items():
