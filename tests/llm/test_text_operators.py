@@ -85,6 +85,19 @@ def test_byte_bpe_equals_the_library_and_decodes(docs, texts, empty):
     assert byte_bpe.decode(byte_bpe.encode(empty, ranks), ranks).count() == 0
 
 
+def test_long_words_that_are_built_to_collide_stay_apart(spark):
+    # Made-up words: each letter tells whether its position has an odd number of ones; the other word swaps the letters.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    two = one.translate({97: 98, 98: 97})
+    df = spark.createDataFrame([(1, f"x {one}"), (2, f"x {two}"), (3, one + two)], "doc_id long, text string").coalesce(1)
+    path = tokenizer_path("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    texts = {r.doc_id: r.text for r in df.collect()}
+    assert {r.doc_id: r.n_tokens for r in token_counts.count_tokens(df, path).collect()} == {i: len(library.encode(t)) for i, t in texts.items()}
+    ranks = byte_bpe.read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    assert {r.doc_id: bytes(r.decoded).decode() for r in byte_bpe.decode(byte_bpe.encode(df, ranks), ranks).collect()} == texts
+
+
 def test_near_duplicates_equal_brute_force(docs, texts, empty):
     sets = {i: shingle_set(t) for i, t in texts.items()}
     group = {i: i for i in sets}

@@ -59,11 +59,11 @@ def _packed(data: np.ndarray, ends: np.ndarray) -> pa.Array:
 def _pieces(texts: tb.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts = piece_starts(texts.data, texts.offsets)
     ends = np.append(starts[1:], len(texts.data))
-    return starts, ends, tb.SpanHashes(texts.data).of(starts, ends)
+    return starts, ends, tb.span_hashes(texts.data, starts, ends)
 
 
 def _hashes(pieces: pa.Array) -> np.ndarray:
-    parts = [tb.SpanHashes(p.data).of(p.offsets[:-1], p.offsets[1:]) for p in tb.texts_of(pieces)]
+    parts = [tb.span_hashes(p.data, p.offsets[:-1], p.offsets[1:]) for p in tb.texts_of(pieces)]
     return np.concatenate([np.empty(0, np.uint64), *parts])
 
 

@@ -79,6 +79,26 @@ class SpanHashes:
         return mixed((self.sums[ends] - self.sums[starts]) * self._inverses[starts])
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of byte spans, for spans that may be built to collide.
+
+    A prefix sum, as in :class:`SpanHashes`, has known pairs of long spans with
+    equal hashes. Here every step mixes two halves: from the hashes of all
+    strings of one length come those of twice that length, and a span takes
+    the two longest ones that cover it.
+    """
+    hashes, sizes = np.zeros(len(starts), np.uint64), ends - starts
+    level, width = BYTE_VALUES[data], 1
+    longest = int(sizes.max(initial=0))
+    while width <= longest:
+        own = np.flatnonzero((sizes >= width) & (sizes < 2 * width))
+        hashes[own] = joined(level[starts[own]] + sizes[own].astype(np.uint64), level[ends[own] - width])
+        if 2 * width <= longest:
+            level = mixed(level[:-width] * np.uint64(_MULTIPLIER) + level[width:])
+        width *= 2
+    return hashes
+
+
 #: Byte values for hashing texts as if A-Z were a-z.
 LOWER_VALUES = BYTE_VALUES[LOWER]
 

@@ -54,7 +54,7 @@ class TokenCounter:
         if self._in_pieces:
             starts = piece_starts(data, offsets)
             ends = np.append(starts[1:], len(data))
-            hashes = tb.SpanHashes(data).of(starts, ends)
+            hashes = tb.span_hashes(data, starts, ends)
             pieces, first, which = np.unique(hashes, return_index=True, return_inverse=True)
             if len(self._known) > MAX_KNOWN_PIECES:
                 self._known.clear()
