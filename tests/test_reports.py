@@ -9,7 +9,8 @@ from vidstar.operators import measures
 from vidstar.operators.comments import comment_sentiment_by_day, returning_commenters
 from vidstar.plans import reports
 
-CASES = ["landing_gaps", "growth_by_attribute", "view_curve_by_age", "returning_commenters", "comment_sentiment_by_day", "dashboard_refresh"]
+CASES = ["landing_gaps", "growth_by_attribute", "view_curve_by_age", "returning_commenters", "comment_sentiment_by_day", "dashboard_refresh",
+         "channel_engagement_range", "video_duration_changes", "growth_by_title", "restated_growth"]
 
 
 @pytest.mark.parametrize("name", CASES)

@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidstar.functions import quarter_no, safe_divide
+from vidstar.functions import export_date_from_path, quarter_no, safe_divide, to_count, yyyymmdd_to_date
+from vidstar.functions.calendar import utc_day
 
 DateLike = dt.date | str | None
 
@@ -516,3 +517,72 @@ def dashboard(fact_channel: DataFrame, fact_video: DataFrame, dim_date: DataFram
         fact_video = fact_video.join(video_channels.where(chosen).select("video_id").distinct(), "video_id", "left_semi")
     return _channel_measures(fact_channel, dim_date, lo, hi).unionByName(
         _video_measures(fact_video, dim_date, durations, lo, hi))
+
+
+def channel_engagement_range(fact_video: DataFrame, video_channels: DataFrame, lo: DateLike = None,
+                             hi: DateLike = None) -> DataFrame:
+    """Views, likes, comments and engagement rate of each channel's videos on every day of a range with rows.
+
+    Each pair of ``video_channels`` counts, so a video of two channels is in both.
+    """
+    rows = fact_video.where(in_range("d_date", lo, hi)).join(video_channels.select("video_id", "channel_id"), "video_id")
+    sums = rows.groupBy("channel_id", "d_date").agg(
+        F.sum("video_view_count").alias("views"), F.sum("video_like_count").alias("likes"),
+        F.sum("video_comment_count").alias("comments"))
+    engaged = F.coalesce("likes", F.lit(0)) + F.coalesce("comments", F.lit(0))
+    return sums.withColumn("engagement_rate", safe_divide(engaged, F.coalesce("views", F.lit(0))))
+
+
+def duration_changes(daily: DataFrame) -> DataFrame:
+    """Days on which a video's duration differs from its closest earlier snapshot, NULL being a value of its own.
+
+    ``daily`` has one row per ``video_id`` and ``d_date``, with ``video_duration``.
+    """
+    by_day = Window.partitionBy("video_id").orderBy("d_date")
+    compared = daily.select(
+        "video_id", "d_date", F.lag("d_date").over(by_day).alias("previous_date"),
+        F.lag("video_duration").over(by_day).alias("old_duration"), F.col("video_duration").alias("new_duration"))
+    return compared.where("previous_date IS NOT NULL AND old_duration IS DISTINCT FROM new_duration")
+
+
+def growth_by_title(growth: DataFrame, titles: DataFrame) -> DataFrame:
+    """Views that each video gained under each of its titles, and per day.
+
+    ``growth`` is the result of :func:`video_view_growth`, ``titles`` the title
+    history (``start_date`` and ``end_date`` inclusive, an open end NULL). The
+    growth up to the first day with a new title counts for the new title.
+    """
+    spans = titles.select("video_id", "start_date", "end_date", "video_title")
+    valid = (F.col("d_date") >= F.col("start_date")) & (F.col("end_date").isNull() | (F.col("d_date") <= F.col("end_date")))
+    sums = growth.join(spans, "video_id").where(valid).groupBy("video_id", "start_date", "video_title").agg(
+        F.sum("view_change").alias("views_gained"), F.sum(F.coalesce("days_since_previous", F.lit(0))).alias("days"))
+    return sums.withColumn("views_per_day", safe_divide(F.col("views_gained"), F.col("days")))
+
+
+def restated_growth(video_details: DataFrame) -> DataFrame:
+    """Daily view growth that was published and that files written later have changed.
+
+    A day's publication uses the files written up to that UTC day. The growth
+    of a video's day is first published with the first file that holds it.
+    It depends on the view counts of that day and of the closest earlier day
+    known by then, so each row is compared with the rows written no later,
+    within one video.
+    """
+    rows = video_details.select(
+        "video_id", yyyymmdd_to_date(export_date_from_path("source_file")).alias("d_date"), "file_modified",
+        utc_day("file_modified").alias("written"), to_count("video_view_count").alias("views")).where("d_date IS NOT NULL")
+    # What each day of a video showed after each day of writing: a video has few of them.
+    shown = rows.groupBy("video_id", "d_date", "written").agg(F.max_by("views", "file_modified").alias("views"))
+    history = shown.groupBy("video_id").agg(F.array_sort(F.collect_list(F.struct("d_date", "written", "views"))).alias("all"))
+    days = shown.groupBy("video_id", "d_date").agg(F.min("written").alias("first_published")).join(history, "video_id")
+
+    def change(until: Column | None) -> Column:
+        known = F.filter("all", lambda r: (r["d_date"] <= F.col("d_date")) & (F.lit(True) if until is None else r["written"] <= until))
+        own = F.element_at(known, -1)
+        earlier = F.filter(known, lambda r: r["d_date"] < F.col("d_date"))
+        before = F.try_element_at(earlier, F.lit(-1))
+        return F.coalesce(own["views"] - before["views"], F.lit(0)).cast("bigint")
+
+    both = days.select("video_id", "d_date", "first_published", change(F.col("first_published")).alias("first_change"),
+                       change(None).alias("final_change"))
+    return both.where("first_change <> final_change")

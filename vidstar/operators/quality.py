@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -78,18 +78,21 @@ def check_not_null(checks: Sequence[KeyCheck]) -> DataFrame:
 
 
 def _orphans(r: Relationship) -> DataFrame:
+    """Fact keys that the dimension lacks, with their ``fact_rows``.
+
+    Fact rows are counted per key before the join, so it sees each key once.
+    """
     keys = r.dimension.select(F.col(r.dimension_column).alias(r.column)).distinct()
-    return r.fact.select(r.column).where(F.col(r.column).isNotNull()).join(
-        keys, r.column, "left_anti"
-    )
+    counted = r.fact.where(F.col(r.column).isNotNull()).groupBy(r.column).agg(
+        F.count(F.lit(1)).alias("fact_rows"))
+    return counted.join(keys, r.column, "left_anti")
 
 
 def check_relationships(relationships: Sequence[Relationship]) -> DataFrame:
     """Non-NULL fact keys without a matching dimension row, with their row counts."""
     parts = []
     for r in relationships:
-        counts = _orphans(r).groupBy(r.column).agg(F.count(F.lit(1)).alias("fact_rows"))
-        parts.append(counts.select(
+        parts.append(_orphans(r).select(
             F.lit(r.table_name).alias("table_name"),
             F.lit(r.column).alias("column_name"),
             _as_text(r.column).alias("key_value"),
@@ -120,10 +123,10 @@ def check_primary_key(batches: Sequence[KeyCheck], batch_col: str = "source_file
     return _union(parts)
 
 
-def _report_row(table: str, test: str, column: str, failures: DataFrame) -> DataFrame:
+def _report_row(table: str, test: Column, column: str, failures: DataFrame) -> DataFrame:
     return failures.select(
         F.lit(table).alias("table_name"),
-        F.lit(test).alias("test"),
+        test.alias("test"),
         F.lit(column).alias("column_name"),
         F.col("failures").cast("bigint"),
         (F.col("failures") == 0).alias("passed"),
@@ -140,18 +143,17 @@ def quality_report(keys: Sequence[KeyCheck], relationships: Sequence[Relationshi
     """
     rows = []
     for c in keys:
-        repeated = (
-            c.frame.where(F.col(c.column).isNotNull())
-            .groupBy(c.column).agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1)
-            .agg(F.count(F.lit(1)).alias("failures"))
-        )
-        rows.append(_report_row(c.table_name, "unique", c.column, repeated))
-        nulls = c.frame.agg(
-            F.count(F.when(F.col(c.column).isNull(), F.lit(1))).alias("failures")
-        )
-        rows.append(_report_row(c.table_name, "not_null", c.column, nulls))
+        # Both tests of a key come from one count of its rows by value.
+        counted = c.frame.groupBy(c.column).agg(F.count(F.lit(1)).alias("n"))
+        missing = F.col(c.column).isNull()
+        both = counted.agg(
+            F.count_if(~missing & (F.col("n") > 1)).alias("unique"),
+            F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).alias("not_null"))
+        tests = both.select(F.inline(F.array(*[
+            F.struct(F.lit(t).alias("test"), F.col(t).cast("bigint").alias("failures"))
+            for t in ("unique", "not_null")])))
+        rows.append(_report_row(c.table_name, F.col("test"), c.column, tests))
     for r in relationships:
-        missing = _orphans(r).agg(F.count(F.lit(1)).alias("failures"))
-        rows.append(_report_row(r.table_name, "relationships", r.column, missing))
+        missing = _orphans(r).agg(F.coalesce(F.sum("fact_rows"), F.lit(0)).alias("failures"))
+        rows.append(_report_row(r.table_name, F.lit("relationships"), r.column, missing))
     return _union(rows)

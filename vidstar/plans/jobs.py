@@ -56,7 +56,9 @@ def publish_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
     url = f"jdbc:derby:{folder}/warehouse;create=true"
     publish_jdbc(fact, url, "fact_video_detail", DERBY_DRIVER, partitions=4)
     publish_jdbc(fact, url, "fact_video_detail", DERBY_DRIVER, partitions=4)
-    return read_jdbc(spark, url, "fact_video_detail", fact.schema, DERBY_DRIVER)
+    days = fact.agg(F.min("d_date"), F.max("d_date")).first()
+    by_day = {"partition_column": "d_date", "bounds": tuple(map(str, days))} if days[0] else {}
+    return read_jdbc(spark, url, "fact_video_detail", fact.schema, DERBY_DRIVER, partitions=4, **by_day)
 
 
 def crawl_day(pages: DataFrame, history: DataFrame | None = None) -> dt.date | None:

@@ -8,14 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidstar.functions import to_day
+from vidstar.functions import to_day, yyyymmdd_to_date
 from vidstar.jobs.transform import refresh_dashboard
 from vidstar.operators import comments as comment_ops
 from vidstar.operators import crawls, measures, star
-from vidstar.operators.staging import staged_upsert
-from vidstar.plans import dashboard
+from vidstar.operators.staging import staged_snapshot, staged_upsert
+from vidstar.plans import dashboard, history
 from vidstar.plans.io import table
-from vidstar.plans.scalars import COMPACT_DATE_SQL, EXPORT_DATE_SQL, LANDED_TABLES, TO_DAY_SQL, UTC_TS_SQL
+from vidstar.plans.scalars import COMPACT_DATE_SQL, EXPORT_DATE_SQL, LANDED_TABLES, TO_COUNT_SQL, TO_DAY_SQL, UTC_TS_SQL
 from vidstar.plans.warehouse import STAR_SCHEMA_CTES
 from vidstar.schemas import VIDEO_DETAILS
 from vidstar.session import run_dir
@@ -74,6 +74,29 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, lo: Day = None, hi: Da
     return refresh_dashboard(spark, models, star.video_duration_groups(details), pairs, run_dir(spark, "dashboard"), lo, hi, channels)
 
 
+def channel_engagement_range(spark: SparkSession, data_dir: str, lo: Day = "2024-12-15", hi: Day = "2025-01-31") -> DataFrame:
+    """Daily engagement of each channel's videos within a date range."""
+    pairs = star.channel_videos(table(spark, data_dir, "channel_overview"), table(spark, data_dir, "all_videos"))
+    return measures.channel_engagement_range(star.fact_video_detail(table(spark, data_dir, "video_details")), pairs, lo, hi)
+
+
+def video_duration_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a video's duration changed, which repeats its key in the video dimension."""
+    landed = table(spark, data_dir, "video_details").unionByName(table(spark, data_dir, "recut_videos"))
+    daily = staged_snapshot(landed, VIDEO_DETAILS)
+    return measures.duration_changes(daily.select("video_id", yyyymmdd_to_date("export_date").alias("d_date"), "video_duration"))
+
+
+def growth_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views per day that each video gained under each of its titles."""
+    return measures.growth_by_title(dashboard.video_view_growth(spark, data_dir), history.video_title_history(spark, data_dir))
+
+
+def restated_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published daily view growth that late files changed afterwards."""
+    return measures.restated_growth(table(spark, data_dir, "video_details"))
+
+
 LANDING_GAPS_SQL = "WITH f AS (" + " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, {COMPACT_DATE_SQL.format(c='d')} AS day, timezone('UTC', file_modified) AS t FROM"
     f" (SELECT {EXPORT_DATE_SQL.format(c='source_file')} AS d, file_modified FROM {name})" for name in LANDED_TABLES
@@ -120,6 +143,37 @@ x AS (SELECT comment_id, video_id, day, unnest(list_distinct(regexp_extract_all(
 j AS (SELECT comment_id, video_id, day, max(coalesce(p, false)::INT) AS p, max(coalesce(n, false)::INT) AS n FROM x LEFT JOIN w ON w.word = lower(x.word) GROUP BY ALL)
 SELECT video_id, day, count(*) AS comments, avg(p) AS positive_share, avg(n) AS negative_share FROM j GROUP BY 1, 2"""
 
+CHANNEL_ENGAGEMENT_RANGE_SQL = STAR_SCHEMA_CTES + """, pairs AS (SELECT DISTINCT c.channel_id, a.video_id FROM all_videos a
+  JOIN channel_overview c ON c.playlist_id = a.playlist_id)
+SELECT channel_id, d_date, CAST(sum(video_view_count) AS BIGINT) AS views, CAST(sum(video_like_count) AS BIGINT) AS likes,
+  CAST(sum(video_comment_count) AS BIGINT) AS comments, CASE WHEN coalesce(sum(video_view_count), 0) = 0 THEN 0.0
+  ELSE (coalesce(sum(video_like_count), 0) + coalesce(sum(video_comment_count), 0)) / sum(video_view_count) END AS engagement_rate
+FROM fact_video_detail f JOIN pairs ON pairs.video_id = f.video_id WHERE d_date BETWEEN '2024-12-15' AND '2025-01-31' GROUP BY 1, 2"""
+
+VIDEO_DURATION_CHANGES_SQL = "WITH r AS (SELECT *, " + EXPORT_DATE_SQL.format(c="source_file") + """ AS e FROM
+  (SELECT * FROM video_details UNION ALL BY NAME SELECT * FROM recut_videos)),
+s AS (SELECT video_id, """ + COMPACT_DATE_SQL.format(c="e") + """ AS d_date, video_duration FROM r WHERE e IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY video_id, e ORDER BY file_modified DESC NULLS LAST) = 1),
+l AS (SELECT video_id, d_date, lag(d_date) OVER w AS previous_date, lag(video_duration) OVER w AS old_duration, video_duration AS new_duration
+  FROM s WINDOW w AS (PARTITION BY video_id ORDER BY d_date))
+SELECT * FROM l WHERE previous_date IS NOT NULL AND old_duration IS DISTINCT FROM new_duration"""
+
+GROWTH_BY_TITLE_SQL = f"""SELECT g.video_id, h.start_date, h.video_title, CAST(sum(view_change) AS BIGINT) AS views_gained,
+CAST(sum(coalesce(days_since_previous, 0)) AS BIGINT) AS days,
+CASE WHEN sum(coalesce(days_since_previous, 0)) = 0 THEN 0.0 ELSE sum(view_change) / sum(days_since_previous) END AS views_per_day
+FROM ({dashboard.VIDEO_VIEW_GROWTH_SQL}) g JOIN ({history.VIDEO_TITLE_HISTORY_SQL}) h ON h.video_id = g.video_id
+AND g.d_date >= h.start_date AND (h.end_date IS NULL OR g.d_date <= h.end_date) GROUP BY 1, 2, 3"""
+
+RESTATED_GROWTH_SQL = "WITH r AS (SELECT video_id, views, file_modified, " + COMPACT_DATE_SQL.format(c="e") + """ AS d_date,
+  CAST(timezone('UTC', file_modified) AS DATE) AS written FROM (SELECT *, """ + EXPORT_DATE_SQL.format(c="source_file") + """ AS e,
+  """ + TO_COUNT_SQL.format(c="video_view_count") + """ AS views FROM video_details) WHERE e IS NOT NULL),
+p AS (SELECT DISTINCT written AS p FROM r),
+s AS (SELECT p, video_id, d_date, views FROM p JOIN r ON written <= p QUALIFY row_number() OVER
+  (PARTITION BY p, video_id, d_date ORDER BY file_modified DESC NULLS LAST) = 1),
+c AS (SELECT p, video_id, d_date, coalesce(views - lag(views) OVER (PARTITION BY p, video_id ORDER BY d_date), 0) AS change FROM s)
+SELECT video_id, d_date, min(p) AS first_published, CAST(arg_min(change, p) AS BIGINT) AS first_change, CAST(arg_max(change, p) AS BIGINT) AS final_change
+FROM c GROUP BY 1, 2 HAVING arg_min(change, p) <> arg_max(change, p)"""
+
 # Measure: its own SQL, its keys in the dashboard table, and its value.
 _MEASURES = {
     "view_per_day": (dashboard.VIEW_PER_DAY_SQL, "channel_id, d_date, NULL", "view_change"),
