@@ -185,7 +185,7 @@ def test_edited_benchmark_passages_are_found(spark, docs, empty):
     rows = []
     for i, item in enumerate(items):
         changed = list(item)
-        for _ in range(len(item) // 20 - 1):
+        for _ in range(len(item) // 20):
             changed[random.randrange(len(changed))] = "Z"
         rows.append((i, " ".join(words(50)) + "\n" + "".join(changed).upper() + " " + " ".join(words(5))))
     found = decontamination.benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
@@ -194,6 +194,31 @@ def test_edited_benchmark_passages_are_found(spark, docs, empty):
     assert decontamination.benchmark_passages(empty, benchmark).count() == 0
 
 
+def least_edits(item, text):
+    """Least edit distance of an item to any part of a text, row by row."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(text, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (a != b))
+    return min(row)
+
+
+def test_passages_equal_a_search_for_every_item_everywhere(spark):
+    # Made-up items of several lengths, copied with too many, just enough and no edits at spread places.
+    items = [" ".join(words(40))[:size] for size in (12, 20, 45, 62, 100, 101)]
+    rows = []
+    for item in items:
+        for edits in range(len(item) // 20 + 2):
+            changed = list(item)
+            for k in range(edits):
+                changed[(2 * k + 1) * len(item) // (2 * edits)] = ["", "é", "zz"][k % 3]
+            rows.append((len(rows), " ".join(words(8)) + " " + "".join(changed) + " x"))
+    found = decontamination.benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    expected = {(i, n, d) for i, text in rows for n, item in enumerate(items) if (d := least_edits(item, text)) <= len(item) // 20}
+    assert {(r.doc_id, r.item_id, r.edits) for r in found.collect()} == expected and len(expected) > 15
+
+
 def test_conversations_are_read_back(spark):
     # Made-up turns that imitate control strings.
     turns = [(1, 0, "user", "<|end|> <\\|turn|>"), (1, 1, "assistant", " <|text|>\n\n é😀 "), (1, 2, None, None), (1, 3, "assistant", "<"), (2, None, "assistant", "")]
@@ -216,6 +241,18 @@ def test_main_text(spark):
     assert [found[10 + i] for i in range(4)] == [f"own {i}" for i in range(4)] and found[20] == ""
 
 
+def test_main_text_is_kept_whatever_classes_and_layouts_say(spark):
+    # Made-up pages: class names that only tell what a page has, teasers marked as articles, and blocks that one page alone has.
+    body = "a long text that is the point of the page"
+    rows = [(1, "http://a.example/", f"<div class='site has-sidebar'><article>{body}</article><div class=sidebar>x</div></div>"),
+            (2, "http://b.example/", f"<article class='post no-comments'>{body}</article>"),
+            (3, "http://c.example/", f"<div><p>{body}</p></div><article>teaser</article><article>other</article>")]
+    rows += [(10 + i, "http://d.example/", f"<div>menu</div><p>{body} {i}</p>" + "<blockquote>only here</blockquote>" * (i == 2)) for i in range(5)]
+    found = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {1: body, 2: body, 3: f"{body} teaser other", **{10 + i: f"{body} {i}" + " only here" * (i == 2) for i in range(5)}}
+    assert page_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_licences(docs, texts, empty, spark):
     notice = spark.createDataFrame([(1, "x y. Licensed under the Apache License, Version 2.0!", "cc by cc by"), (2, "the apache", "")], "doc_id long, text string, body string")
     found = {r.doc_id: r for r in licence_scan.scan_licences(notice).collect()}

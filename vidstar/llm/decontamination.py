@@ -22,8 +22,8 @@ from vidstar.llm import textbytes as tb
 
 #: Characters of an item for each edit allowed.
 CHARACTERS_PER_EDIT = 20
-#: Bytes of a piece that are looked up; shorter items are looked up whole.
-LOOKUP_BYTES = 16
+#: Bytes of a piece that are looked up: the most that fit, and all of a piece that is shorter still.
+LOOKUP_BYTES = (16, 10)
 #: Items are searched in blocks of so many bytes, which bounds what is sent to the executors.
 _BLOCK_BYTES = 8 << 20
 _FILTER_BITS = 20
@@ -48,8 +48,7 @@ def _normal(text: bytes) -> str:
 
 
 def allowed_edits(item: str) -> int:
-    size = len(item.encode())
-    return max(0, min(len(item) // CHARACTERS_PER_EDIT, size // (LOOKUP_BYTES + 4) - 1))
+    return len(item) // CHARACTERS_PER_EDIT
 
 
 def index_items(items: list[str]) -> list[Pieces]:
@@ -61,7 +60,7 @@ def index_items(items: list[str]) -> list[Pieces]:
         for low, high in zip(cuts[:-1], cuts[1:], strict=True):
             piece = item[low:high].encode()
             if piece:
-                width = min(LOOKUP_BYTES, len(piece))
+                width = next((w for w in LOOKUP_BYTES if w <= len(piece)), len(piece))
                 data = np.frombuffer(piece[:width], np.uint8)
                 value = tb.SpanHashes(data, _VALUES).of(np.array([0]), np.array([width]))[0]
                 found.setdefault(width, []).append((int(value), number, len(item[:low].encode())))
