@@ -74,3 +74,21 @@ def test_latest_total_is_null_without_rows_on_last_date(spark):
     out = measures.video_latest_total(fact, _days(spark, [1, 2, 3]), "video_like_count",
                                       "like_count").collect()
     assert [(r.d_latest, r.like_count) for r in out] == [(dt.date(2024, 9, 3), None)]
+
+
+def test_queries_take_a_date_range(spark, small_dir):
+    from vidstar.plans import dashboard
+
+    lo, hi = "2024-12-20", "2025-01-10"
+    for query in (dashboard.view_per_day, dashboard.like_per_day, dashboard.channel_trend):
+        days = {str(r.d_date) for r in query(spark, small_dir, lo=lo, hi=hi).select("d_date").collect()}
+        assert min(days) == lo and max(days) == hi
+    one = dashboard.channel_daily_growth(spark, small_dir, lo, hi).where("d_date = '2024-12-20'").collect()
+    assert one and all(r.view_change == 0 for r in one)
+
+
+def test_command_line_refuses_a_selection_a_query_lacks(capsys):
+    from vidstar.__main__ import main
+
+    assert main(["run", "dim_date", "nowhere", "--from", "2025-01-01"]) == 2
+    assert "selection" in capsys.readouterr().err

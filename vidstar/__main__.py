@@ -1,7 +1,11 @@
 """Command line: run a named query over a data folder, or list the queries.
 
     python -m vidstar list
-    python -m vidstar run NAME DATA_DIR [--out PATH] [--show N] [--master URL]
+    python -m vidstar run NAME DATA_DIR [--from DATE] [--to DATE] [--channel ID ...]
+                          [--out PATH] [--show N] [--master URL]
+
+``--from``, ``--to`` (both included) and ``--channel`` narrow the dashboard
+queries that take them.
 
 ``--out`` writes the result as Parquet (replacing that folder); otherwise
 the first ``--show`` rows are printed. Jobs that write intermediate data use
@@ -11,6 +15,7 @@ the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 
@@ -22,6 +27,9 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one query")
     run.add_argument("name")
     run.add_argument("data_dir")
+    run.add_argument("--from", dest="lo", metavar="DATE")
+    run.add_argument("--to", dest="hi", metavar="DATE")
+    run.add_argument("--channel", dest="channels", metavar="ID", action="append")
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--master")
@@ -39,10 +47,16 @@ def main(argv: list[str] | None = None) -> int:
         print(f"unknown query {args.name!r}; see 'python -m vidstar list'", file=sys.stderr)
         return 2
 
+    query = queries[args.name]
+    selection = {name: value for name in ("lo", "hi", "channels") if (value := getattr(args, name)) is not None}
+    if refused := selection.keys() - inspect.signature(query).parameters.keys():
+        print(f"{args.name} has no selection by {', '.join(sorted(refused))}", file=sys.stderr)
+        return 2
+
     from vidstar.session import build_session
 
     spark = build_session(args.master)
-    result = queries[args.name](spark, args.data_dir)
+    result = query(spark, args.data_dir, **selection)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -1,15 +1,17 @@
 """Dashboard queries: daily changes, latest totals, views per video, rollups.
 
-Each query evaluates one dashboard measure for the whole period (every
-snapshot day selected). The operators in ``vidstar.operators.measures``
-take a date range for narrower selections.
+Each query evaluates one dashboard measure for the snapshot days from ``lo``
+to ``hi`` (dates or ISO text, both included), by default for all of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vidstar.operators import measures, star
+from vidstar.operators.measures import DateLike
 from vidstar.plans.io import table
 from vidstar.plans.warehouse import STAR_SCHEMA_CTES
 
@@ -34,110 +36,111 @@ class _Star:
         return star.fact_video_detail(self.details)
 
 
-def video_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_per_day(spark: SparkSession, data_dir: str, lo: DateLike = None, hi: DateLike = None) -> DataFrame:
     """Each channel's daily change in video count."""
     s = _Star(spark, data_dir)
-    return measures.channel_change(s.fact_channel, s.dim_date, "video_count", "video_change")
+    return measures.channel_change(s.fact_channel, s.dim_date, "video_count", "video_change", lo=lo, hi=hi)
 
 
-def view_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_per_day(spark: SparkSession, data_dir: str, lo: DateLike = None, hi: DateLike = None) -> DataFrame:
     """Each channel's daily change in total views."""
     s = _Star(spark, data_dir)
-    return measures.channel_change(s.fact_channel, s.dim_date, "view_count", "view_change")
+    return measures.channel_change(s.fact_channel, s.dim_date, "view_count", "view_change", lo=lo, hi=hi)
 
 
-def subscriber_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscriber_per_day(spark: SparkSession, data_dir: str, lo: DateLike = None, hi: DateLike = None) -> DataFrame:
     """Each channel's daily change in subscribers."""
     s = _Star(spark, data_dir)
     return measures.channel_change(s.fact_channel, s.dim_date, "subscriber_count",
-                                   "subscriber_change")
+                                   "subscriber_change", lo=lo, hi=hi)
 
 
-def channel_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_daily_growth(spark: SparkSession, data_dir: str, lo: DateLike = None, hi: DateLike = None) -> DataFrame:
     """Views, subscribers and videos of every channel per day, with their changes."""
     s = _Star(spark, data_dir)
-    return measures.channel_daily_growth(s.fact_channel, s.dim_date)
+    return measures.channel_daily_growth(s.fact_channel, s.dim_date, lo=lo, hi=hi)
 
 
-def like_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def like_per_day(spark: SparkSession, data_dir: str, lo: DateLike = None, hi: DateLike = None) -> DataFrame:
     """Total likes over all videos per day, and the daily growth."""
     s = _Star(spark, data_dir)
-    return measures.video_total_change(s.fact_video, s.dim_date, "video_like_count", "like")
+    return measures.video_total_change(s.fact_video, s.dim_date, "video_like_count", "like", lo=lo, hi=hi)
 
 
-def comment_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_per_day(spark: SparkSession, data_dir: str, lo: DateLike = None, hi: DateLike = None) -> DataFrame:
     """Total comment counts over all videos per day, and the daily growth."""
     s = _Star(spark, data_dir)
     return measures.video_total_change(s.fact_video, s.dim_date, "video_comment_count",
-                                       "comment")
+                                       "comment", lo=lo, hi=hi)
 
 
-def video_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_view_growth(spark: SparkSession, data_dir: str, lo: DateLike = None, hi: DateLike = None) -> DataFrame:
     """Views each video gained since its previous snapshot."""
-    return measures.video_view_growth(_Star(spark, data_dir).fact_video)
+    return measures.video_view_growth(_Star(spark, data_dir).fact_video, lo=lo, hi=hi)
 
 
-def select_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_period(spark: SparkSession, data_dir: str, lo: DateLike = None, hi: DateLike = None) -> DataFrame:
     """Channel facts of the period, flagging its first and last days."""
     s = _Star(spark, data_dir)
-    return measures.select_period(s.fact_channel, s.dim_date)
+    return measures.select_period(s.fact_channel, s.dim_date, lo=lo, hi=hi)
 
 
-def count_subscriber_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_subscriber_latest(spark: SparkSession, data_dir: str, lo: DateLike = None, hi: DateLike = None) -> DataFrame:
     """Subscribers of each channel on the last selected day."""
     s = _Star(spark, data_dir)
-    return measures.channel_latest(s.fact_channel, s.dim_date, "subscriber_count")
+    return measures.channel_latest(s.fact_channel, s.dim_date, "subscriber_count", lo=lo, hi=hi)
 
 
-def count_video_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_video_latest(spark: SparkSession, data_dir: str, lo: DateLike = None, hi: DateLike = None) -> DataFrame:
     """Video count of each channel on the last selected day."""
     s = _Star(spark, data_dir)
-    return measures.channel_latest(s.fact_channel, s.dim_date, "video_count")
+    return measures.channel_latest(s.fact_channel, s.dim_date, "video_count", lo=lo, hi=hi)
 
 
-def count_view_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_view_latest(spark: SparkSession, data_dir: str, lo: DateLike = None, hi: DateLike = None) -> DataFrame:
     """Total views of each channel on the last selected day."""
     s = _Star(spark, data_dir)
-    return measures.channel_latest(s.fact_channel, s.dim_date, "view_count")
+    return measures.channel_latest(s.fact_channel, s.dim_date, "view_count", lo=lo, hi=hi)
 
 
-def count_like_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_like_latest(spark: SparkSession, data_dir: str, lo: DateLike = None, hi: DateLike = None) -> DataFrame:
     """Likes over all videos on the last selected day."""
     s = _Star(spark, data_dir)
     return measures.video_latest_total(s.fact_video, s.dim_date, "video_like_count",
-                                       "like_count")
+                                       "like_count", lo=lo, hi=hi)
 
 
-def count_comment_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_comment_latest(spark: SparkSession, data_dir: str, lo: DateLike = None, hi: DateLike = None) -> DataFrame:
     """Comments over all videos on the last selected day."""
     s = _Star(spark, data_dir)
     return measures.video_latest_total(s.fact_video, s.dim_date, "video_comment_count",
-                                       "comment_count")
+                                       "comment_count", lo=lo, hi=hi)
 
 
-def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_cards(spark: SparkSession, data_dir: str, lo: DateLike = None, hi: DateLike = None) -> DataFrame:
     """The five latest totals of the dashboard's cards, in one row."""
     s = _Star(spark, data_dir)
-    return measures.kpi_cards(s.fact_channel, s.fact_video, s.dim_date)
+    return measures.kpi_cards(s.fact_channel, s.fact_video, s.dim_date, lo=lo, hi=hi)
 
 
-def view_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_per_video(spark: SparkSession, data_dir: str, lo: DateLike = None, hi: DateLike = None) -> DataFrame:
     """Average views gained per video in the period, by duration group."""
     s = _Star(spark, data_dir)
     groups = star.video_duration_groups(s.details)
-    return measures.view_per_video(s.fact_video, s.dim_date, groups)
+    return measures.view_per_video(s.fact_video, s.dim_date, groups, lo=lo, hi=hi)
 
 
-def date_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_hierarchy_rollup(spark: SparkSession, data_dir: str, lo: DateLike = None, hi: DateLike = None) -> DataFrame:
     """View changes and summed views by year, quarter, month and day."""
     s = _Star(spark, data_dir)
-    return measures.date_hierarchy_rollup(s.fact_channel, s.dim_date)
+    return measures.date_hierarchy_rollup(s.fact_channel, s.dim_date, lo=lo, hi=hi)
 
 
-def channel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views and subscribers of all channels by day, for the trend chart."""
+def channel_trend(spark: SparkSession, data_dir: str, lo: DateLike = None, hi: DateLike = None,
+                  channels: Sequence[str] | None = None) -> DataFrame:
+    """Views and subscribers of the selected channels (all by default) by day, for the trend chart."""
     s = _Star(spark, data_dir)
-    return measures.channel_trend(s.fact_channel, s.dim_date)
+    return measures.channel_trend(s.fact_channel, s.dim_date, lo, hi, channels)
 
 
 _SELECTED_CHANNEL = (
