@@ -6,7 +6,6 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vidstar.functions import to_day, yyyymmdd_to_date
 from vidstar.jobs.transform import refresh_dashboard
