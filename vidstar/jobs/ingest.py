@@ -11,6 +11,7 @@ to it, so the loader sees exactly what is on disk.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -267,6 +268,14 @@ def crawl_days(pages: DataFrame) -> list[dt.date]:
     return [dt.date(1970, 1, 1) + dt.timedelta(days=r.day) for r in sorted(days)]
 
 
+def pages_by_day(pages: DataFrame) -> Iterator[tuple[dt.date, DataFrame]]:
+    """Each crawl day with its own pages, oldest first."""
+    for day in crawl_days(pages):
+        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        fetched = F.col("fetched_at")
+        yield day, pages.where((fetched >= F.lit(start)) & (fetched < F.lit(start + dt.timedelta(days=1))))
+
+
 def catch_up_crawls(spark: SparkSession, pages: DataFrame, history: History, ws: Workspace,
                     marks: MarkStore) -> None:
     """Ingest several saved crawl days one after the other, each from the marks the day before left.
@@ -274,8 +283,5 @@ def catch_up_crawls(spark: SparkSession, pages: DataFrame, history: History, ws:
     A day that is run again from its old marks replaces its landing files
     and the rows staged from them, so a run stopped midway can start over.
     """
-    for day in crawl_days(pages):
-        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
-        fetched = F.col("fetched_at")
-        own = pages.where((fetched >= F.lit(start)) & (fetched < F.lit(start + dt.timedelta(days=1))))
+    for day, own in pages_by_day(pages):
         ingest_crawl(spark, own, history, ws, marks, day, BY_POSITION)

@@ -100,6 +100,7 @@ def write_append(batch: DataFrame, path: str, keep_source: bool = False) -> None
     file partition, so one very large landing file is split over several
     tasks and small ones share a task.
     """
+    finish_replacement(batch.sparkSession, path, FILE_PARTITION)
     rows = batch.withColumn(FILE_PARTITION, file_partition())
     _overwrite(rows.drop(*([] if keep_source else ["source_file"])), path, FILE_PARTITION)
 

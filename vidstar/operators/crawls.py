@@ -78,6 +78,23 @@ def crawl_gaps(pages: DataFrame) -> DataFrame:
         *REQUEST, "missing_page", "error_code", F.coalesce("missing_ids", F.array().cast("array<string>")).alias("missing_ids"))
 
 
+def gone_videos(pages: DataFrame) -> DataFrame:
+    """Ids of videos that were deleted or made private, each once.
+
+    A video is gone when a completely answered request asked for it and no
+    good page of that day or a later one has it. Requests with failed or
+    missing pages tell nothing, and neither do videos nobody asked for.
+    """
+    saved = _pages_of_requests(pages.where((F.col("resource") == "videos") & F.col("fetched_at").isNotNull()))
+    answered = followed_pages(saved).groupBy(*REQUEST).agg(F.max("missing_page").alias("missing_page")).where("missing_page IS NULL")
+    asked = answered.select("crawl_day", F.explode(F.split("request_key", ",")).alias("video_id")).where("video_id <> ''")
+    seen = saved.where("reason IS NULL").select("crawl_day", F.explode("ids").alias("video_id"))
+    days = asked.select("video_id", F.col("crawl_day").alias("asked"), F.lit(None).cast("date").alias("seen")).unionByName(
+        seen.select("video_id", F.lit(None).cast("date").alias("asked"), F.col("crawl_day").alias("seen")))
+    return days.groupBy("video_id").agg(F.max("asked").alias("asked"), F.max("seen").alias("seen")).where(
+        "asked IS NOT NULL AND (seen IS NULL OR seen < asked)").select("video_id")
+
+
 def playlist_changes(pages: DataFrame) -> DataFrame:
     """Videos that entered or left a playlist between two crawl days.
 

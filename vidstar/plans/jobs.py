@@ -12,16 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidstar.functions import yyyymmdd_to_date
-from vidstar.jobs import ingest
+from vidstar.jobs import ingest, upkeep
+from vidstar.jobs.concurrency import run_side_by_side
+from vidstar.jobs.incremental import incremental_load
 from vidstar.jobs.transform import History, build_star_schema, daily_channel_run as run_day
 from vidstar.jobs.staging_tables import read_staging
+from vidstar.operators.crawls import gone_videos
 from vidstar.operators.staging import dated, staged_digest
 from vidstar.plans.api import DURATION_OF_D_SQL, GOOD_ITEMS_SQL
 from vidstar.plans.checks import star_sources
 from vidstar.plans.scalars import EXPORT_DATE_SQL, UTC_TS_SQL
 from vidstar.plans.io import table
 from vidstar.plans.warehouse import fact_video_detail
-from vidstar.schemas import ENTITIES, VIDEO_DETAILS
+from vidstar.schemas import ALL_VIDEOS, ENTITIES, VIDEO_COMMENTS, VIDEO_DETAILS, VIDEO_PLAYLISTS, VIDEO_REPLIES
 from vidstar.session import run_dir
 from vidstar.sources.landing import read_landing_files, write_landing as land
 from vidstar.sources.marks import MarkStore
@@ -155,6 +158,27 @@ def catch_up_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
                           for name, entity in ENTITIES.items()})
 
 
+def purge_deleted_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed videos staged, then those deleted or made private since removed; returns the rows deleted."""
+    ws = ingest.Workspace(run_dir(spark, "purge"))
+    marks = MarkStore(spark, ws.marks)
+    marks.create()
+    run_side_by_side({e.name: lambda e=e: incremental_load(spark, table(spark, data_dir, e.name), e, ws.staging(e.name), marks)
+                      for e in (ALL_VIDEOS, VIDEO_DETAILS, VIDEO_PLAYLISTS, VIDEO_COMMENTS, VIDEO_REPLIES)})
+    return upkeep.purge_videos(spark, gone_videos(table(spark, data_dir, "crawl_pages")), ws.staging, f"{ws.root}/purged")
+
+
+def recover_missed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comment threads of several crawl days ingested, then what the marks passed over appended and returned."""
+    ws = ingest.Workspace(run_dir(spark, "recover"))
+    marks = MarkStore(spark, ws.marks)
+    marks.create()
+    pages, history = table(spark, data_dir, "crawl_pages"), ingest.History.empty(spark)
+    for day, own in ingest.pages_by_day(pages):
+        ingest.ingest_comment_threads(spark, own, history.video_comments, history.video_replies, ws, marks, day)
+    return upkeep.recover_missed_comments(spark, pages, ws.staging, f"{ws.root}/recovered")
+
+
 # Expected staging tables of the ingest jobs, in DuckDB: the landed history
 # plus the crawl (flattened from the good pages, dated the crawl day), staged
 # by each entity's strategy.
