@@ -98,6 +98,40 @@ def test_long_words_that_are_built_to_collide_stay_apart(spark):
     assert {r.doc_id: bytes(r.decoded).decode() for r in byte_bpe.decode(byte_bpe.encode(df, ranks), ranks).collect()} == texts
 
 
+def test_measures_and_duplicates_tell_colliding_words_and_lines_apart(spark):
+    # Made-up words as above, as lines, as repeated windows and as whole texts.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    two = one.translate({97: 98, 98: 97})
+    rows = [(1, f"{one}\n{two}\n{one}"), (2, f"{one} a b c d e f g {two} a b c d e f g"), (3, one), (4, two), (5, one)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    measured = {r.doc_id: (r.n_dup_lines, r.n_repeat_words) for r in quality_rules.judge_documents(
+        df.selectExpr("*", "'en' AS lang"), spark.createDataFrame([], "doc_id long, quality int")).collect()}
+    assert measured == {1: (1, 0), 2: (0, 0), 3: (0, 0), 4: (0, 0), 5: (0, 0)}
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(df).collect()} == {1: 1, 2: 2, 3: 3, 4: 4, 5: 3}
+    assert {r.doc_id for r in line_dedup.drop_repeated_lines(df.where("doc_id > 2")).where("text <> ''").collect()} == {3, 4}
+
+
+def counted_by_hand(text):
+    """The quality measures of one text, word by word and line by line."""
+    text = text or ""
+    found = re.findall(r"[^\x20\x09-\x0D]+", text)
+    windows = [tuple(found[i : i + 8]) for i in range(len(found) - 7)]
+    covered = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(8)}
+    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    failed = len(found) < 20 or 100 * len(covered) > 30 * len(found)
+    return len(found), sum(map(len, found)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(covered), failed
+
+
+def test_quality_measures_equal_counting_by_hand(docs, texts, spark):
+    short = {i: t for i, t in texts.items() if len(t or "") < 5000}
+    extra = {1000: "a b c d e f g h i a b c d e f g h i\n \n \nx\nx\r\nx", 1001: "# <b> " * 12 + "\n" + " ".join(words(90)), 1002: " ".join(["é漢"] * 30)}
+    df = docs.select("doc_id", "text", "lang").where(~docs.doc_id.isin([i for i in texts if i not in short])).union(
+        spark.createDataFrame([(i, t, None) for i, t in extra.items()], "doc_id long, text string, lang string"))
+    found = {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed)
+             for r in quality_rules.judge_documents(df, spark.createDataFrame([], "doc_id long, quality int")).collect()}
+    assert found == {i: counted_by_hand(t) for i, t in (short | extra).items()}
+
+
 def test_near_duplicates_equal_brute_force(docs, texts, empty):
     sets = {i: shingle_set(t) for i, t in texts.items()}
     group = {i: i for i in sets}

@@ -42,7 +42,7 @@ def shingles(texts: tb.Texts) -> tuple[np.ndarray, np.ndarray]:
     """Row and hash of every distinct shingle, in order of row and hash."""
     starts, ends = tb.runs(tb.WORD_BYTES[texts.data], texts.offsets)
     rows = tb.rows_of(starts, texts.offsets)
-    words = tb.SpanHashes(texts.data, tb.LOWER_VALUES).of(starts, ends)
+    words = tb.word_hashes(texts.data, starts, ends)
     hashes = tb.window_hashes(words, SHINGLE_WORDS)
     whole = rows[: len(hashes)] == rows[len(rows) - len(hashes) :]
     rows_out, hashes = rows[: len(hashes)][whole], hashes[whole]

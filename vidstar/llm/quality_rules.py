@@ -33,20 +33,24 @@ def _measures(texts: tb.Texts) -> dict[str, np.ndarray]:
     in_word = tb.WORD_BYTES[data]
     starts, ends = tb.runs(in_word, offsets)
     rows = tb.rows_of(starts, offsets)
-    hashes = tb.SpanHashes(data)
 
     # Lines that hold a word, and how many of them repeat an earlier one of their text.
     line_starts, line_ends = tb.runs(data != 10, offsets)
     with_word = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     line_starts, line_ends = line_starts[with_word], line_ends[with_word]
     line_rows = tb.rows_of(line_starts, offsets)
-    keys = tb.joined(hashes.of(line_starts, line_ends), line_rows)
+    keys = tb.joined(tb.SpanHashes(data).of(line_starts, line_ends), line_rows)
+    _, group, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+    # Different long lines can be built to share this hash, so lines that look equal are told apart by another one.
+    alike = np.flatnonzero(sizes[group] > 1)
+    own, stops = tb.gathered(data, line_starts[alike], line_ends[alike])
+    keys[alike] = tb.joined(keys[alike], tb.span_hashes(own, stops - (line_ends - line_starts)[alike], stops))
     _, first = np.unique(keys, return_index=True)
     dup_lines = np.bincount(line_rows, minlength=n) - np.bincount(line_rows[first], minlength=n)
 
     # Words inside windows that occur at least twice in their text.
     covered = np.zeros(len(starts) + 1, np.int64)
-    windows = tb.window_hashes(hashes.of(starts, ends), _REPEAT_WORDS)
+    windows = tb.window_hashes(tb.word_hashes(data, starts, ends, tb.SAME), _REPEAT_WORDS)
     at = np.flatnonzero(rows[: len(windows)] == rows[len(rows) - len(windows) :])
     keys = tb.joined(windows[at], rows[at])
     order = np.argsort(keys)

@@ -22,9 +22,9 @@ BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint6
 #: Space, tab, line feed, vertical tab, form feed and carriage return part words.
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 WORD_BYTES = ~SPACES
-#: Maps A-Z to a-z and every other byte to itself.
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
+#: Maps every byte to itself, and A-Z to a-z.
+SAME = np.arange(256, dtype=np.uint8)
+LOWER = SAME + 32 * np.isin(SAME, range(65, 91)).astype(np.uint8)
 
 
 class Texts(NamedTuple):
@@ -99,10 +99,6 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return hashes
 
 
-#: Byte values for hashing texts as if A-Z were a-z.
-LOWER_VALUES = BYTE_VALUES[LOWER]
-
-
 def mixed(keys: np.ndarray) -> np.ndarray:
     """Spreads every input bit over the whole 64-bit result."""
     keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -115,9 +111,19 @@ def joined(keys: np.ndarray, more: np.ndarray) -> np.ndarray:
     return mixed(keys * np.uint64(3) + mixed(more.astype(np.uint64) + np.uint64(1)))
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of spans as if A-Z were a-z, for spans as short as words: they are read eight bytes at a time."""
-    padded = np.append(LOWER[data], np.zeros(8, np.uint8))
+def gathered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some spans one after the other, and where each span ends among them."""
+    sizes = ends - starts
+    stops = np.cumsum(sizes)
+    return data[np.repeat(starts - stops + sizes, sizes) + np.arange(stops[-1] if len(stops) else 0)], stops
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: np.ndarray = LOWER) -> np.ndarray:
+    """Hashes of spans as short as words, which are read eight bytes at a time; ``letters`` maps bytes that count as equal.
+
+    Longer spans are hashed on their own, so that none are known to collide.
+    """
+    padded = np.append(letters[data], np.zeros(8, np.uint8))
     eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
     sizes = ends - starts
     masks = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -127,7 +133,8 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
             break
         hashes[more] = joined(hashes[more], eights[starts[more] + done] & masks[np.minimum(sizes[more] - done, 8)])
     if len(long := np.flatnonzero(sizes > 64)):
-        hashes[long] = SpanHashes(data, LOWER_VALUES).of(starts[long], ends[long])
+        own, stops = gathered(padded, starts[long], ends[long])
+        hashes[long] = span_hashes(own, stops - sizes[long], stops)
     return hashes
 
 
