@@ -287,6 +287,15 @@ def test_main_text_is_kept_whatever_classes_and_layouts_say(spark):
     assert page_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_notice_of_few_pages_is_template_however_varied_the_host(spark):
+    # Made-up pages: every other one has a notice, the rest have 1,100 elements each that no other page has.
+    odd = lambda i: "".join(f"<x{i}-{j}>w</x{i}-{j}>" for j in range(1100))
+    rows = [(i, "http://a.example/", f"<p>own {i}</p>" + (odd(i) if i % 2 else "<legal>all rights</legal>")) for i in range(8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    found = {r.page_id: r.text for r in page_text.extract_pages(pages).collect()}
+    assert found == {i: f"own {i}" + " w" * 1100 * (i % 2) for i in range(8)}
+
+
 def test_licences(docs, texts, empty, spark):
     notice = spark.createDataFrame([(1, "x y. Licensed under the Apache License, Version 2.0!", "cc by cc by"), (2, "the apache", "")], "doc_id long, text string, body string")
     found = {r.doc_id: r for r in licence_scan.scan_licences(notice).collect()}

@@ -44,7 +44,7 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", r
 _STATES = re.compile(r"(?:has|no|not|with|without|is|hide|show)[-_]", re.I)
 #: Pages that must agree on a text before it counts as template.
 TEMPLATE_PAGES = 3
-#: From so many parts on, a wrapper forgets those that few pages have.
+#: From so many parts on, a wrapper sets those aside that few pages have; they are counted by path instead of aligned.
 LONG_WRAPPER = 1000
 
 
@@ -113,8 +113,8 @@ def page_wrapper(blocks: list[tuple[str, str]]) -> list[Part]:
     return _folded(Part((path,), False, False, hashlib.blake2b(text.encode(), digest_size=8).hexdigest(), 1) for path, text in blocks)
 
 
-def aligned(one: list[Part], two: list[Part]) -> list[Part]:
-    """The wrapper of the pages of both."""
+def aligned(one: list[Part], two: list[Part], aside: list[Part]) -> list[Part]:
+    """The wrapper of the pages of both; what a long one sets aside is added to ``aside``."""
     if one == two:
         return one
     merged: list[Part] = []
@@ -125,6 +125,7 @@ def aligned(one: list[Part], two: list[Part]) -> list[Part]:
         else:
             merged += [p._replace(optional=True) for p in one[a:b] + two[c:d]]
     if len(merged) > LONG_WRAPPER:
+        aside += [p for p in merged if p.optional and p.pages < TEMPLATE_PAGES]
         merged = [p for p in merged if not p.optional or p.pages >= TEMPLATE_PAGES]
     return _folded(merged)
 
@@ -141,13 +142,15 @@ def _rows(wrappers: dict[str, tuple[int, list[Part]]]) -> pa.RecordBatch:
 
 
 def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One wrapper for each host of a task's pages."""
+    """One wrapper for each host of a task's pages, and rows of 0 pages with the parts set aside."""
     found: dict[str, tuple[int, list[Part]]] = {}
     for batch in batches:
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             new = page_wrapper(text_blocks(page.as_py()))
             pages, old = found.get(host, (0, new))
-            found[host] = (pages + 1, aligned(old, new))
+            found[host] = (pages + 1, aligned(old, new, aside := []))
+            if aside:
+                yield _rows({host: (0, aside)})
         if len(found) > 10_000:
             yield _rows(found)
             found = {}
@@ -155,13 +158,18 @@ def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The wrappers of each host as one; the rows come in order of host."""
+    """The wrappers of each host as one; the rows come in order of host. Parts set aside pass through."""
     last, pages, wrapper = None, 0, []
     for batch in batches:
         for row in batch.to_pylist():
             new = [Part(tuple(p["paths"]), p["repeated"], p["optional"], p["text"], p["pages"]) for p in row["wrapper"]]
+            if not row["pages"]:
+                yield _rows({row["host"]: (0, new)})
+                continue
             if row["host"] == last:
-                pages, wrapper = pages + row["pages"], aligned(wrapper, new)
+                pages, wrapper = pages + row["pages"], aligned(wrapper, new, aside := [])
+                if aside:
+                    yield _rows({last: (0, aside)})
                 continue
             if last is not None:
                 yield _rows({last: (pages, wrapper)})
@@ -171,12 +179,37 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, its number of ``pages`` and its ``wrapper``; ``pages`` has host and html."""
+    """``host``, its number of ``pages`` and its ``wrapper``; ``pages`` has host and html.
+
+    Further rows of a host, with 0 pages, have the parts that its wrapper set aside.
+    """
     schema = f"host string, pages long, wrapper {_WRAPPER_SQL}"
     partial = pages.select("host", "html").mapInArrow(_infer, schema)
     return partial.repartition("host").sortWithinPartitions("host").mapInArrow(_merge, schema)
 
 
+def template_paths(wrappers: DataFrame) -> DataFrame:
+    """``host`` and its ``template``: the paths whose texts its pages share.
+
+    A part set aside meets others of its paths here, those that few pages have
+    in the wrapper included. They count as one part of all their pages.
+    """
+    parts = wrappers.select("host", (F.col("pages") == 0).alias("aside"), F.explode("wrapper").alias("part")).select("host", "aside", "part.*")
+    few = F.col("aside") | F.col("optional") & (F.col("pages") < TEMPLATE_PAGES)
+    text = F.coalesce("text", F.lit(""))
+    counted = parts.groupBy("host", "paths").agg(
+        F.bool_or(~F.col("aside") & F.col("text").isNotNull() & (F.col("pages") >= TEMPLATE_PAGES)).alias("fixed"),
+        F.bool_or(~F.col("aside") & F.col("text").isNull()).alias("slot"),
+        F.bool_or("aside").alias("aside"), F.sum(F.when(few, F.col("pages"))).alias("pages"),
+        F.min(F.when(few, text)).alias("first"), F.max(F.when(few, text)).alias("last"))
+    shared = (F.col("first") == F.col("last")) & (F.col("first") != "")
+    paths = counted.select(
+        "host", F.explode("paths").alias("path"), (F.col("fixed") | F.col("aside") & shared & (F.col("pages") >= TEMPLATE_PAGES)).alias("fixed"),
+        "slot")
+    found = paths.groupBy("host", "path").agg((F.bool_or("fixed") & ~F.bool_or("slot")).alias("fixed")).where("fixed")
+    return found.groupBy("host").agg(F.collect_list("path").alias("template"))
+
+
 def main_text(page: str, template: set[str]) -> str:
     """The page's main text; ``template`` has the paths whose texts the host's pages share.
 
@@ -204,10 +237,6 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[^:/?#]+://([^/?#]*)", 1))
     pages = pages.select("page_id", "url", host.alias("host"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    wrappers = infer_wrappers(pages)
-    slots = "flatten(transform(filter(wrapper, p -> p.text IS NULL), p -> p.paths))"
-    fixed = f"flatten(transform(filter(wrapper, p -> p.text IS NOT NULL AND p.pages >= {TEMPLATE_PAGES}), p -> p.paths))"
-    template = F.expr(f"array_except({fixed}, {slots})")
-    found = pages.join(wrappers.select("host", template.alias("template")), "host", "left").select("page_id", "url", "html", "template")
+    found = pages.join(template_paths(infer_wrappers(pages)), "host", "left").select("page_id", "url", "html", "template")
     kinds = ", ".join(f"{c} {pages.schema[c].dataType.simpleString()}" for c in ("page_id", "url"))
     return found.mapInArrow(_extract, f"{kinds}, text string")
