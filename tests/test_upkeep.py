@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.test_crawls import FAILED, _pages, _thread, _videos
-from vidstar.jobs import upkeep
+from vidstar.jobs import staging_tables, upkeep
 from vidstar.jobs.incremental import incremental_load
 from vidstar.jobs.ingest import History, Workspace, ingest_comment_threads, pages_by_day
 from vidstar.jobs.staging_tables import read_staging
@@ -60,6 +61,21 @@ def test_gone_videos_leave_every_table_and_nothing_else_does(spark, scratch):
     assert purge(2) == [] and tables() == after
 
 
+@pytest.mark.parametrize("few", [0, upkeep.FEW_IDS])
+def test_rows_that_stay_are_copied_without_a_shuffle_where_few_ids_go(spark, scratch, monkeypatch, few):
+    comments, path = ENTITIES["video_comments"], f"{scratch}/video_comments"
+    rows = [(1 + i % 2, {"comment_id": f"c{i}", "video_id": f"v{i % 5}"}) for i in range(50)]
+    incremental_load(spark, _landed(spark, comments, *rows), comments, path, MarkStore(spark, f"{scratch}/marks"))
+    shuffled, overwrite = [], staging_tables._overwrite
+    monkeypatch.setattr(upkeep, "FEW_IDS", few)
+    monkeypatch.setattr(staging_tables, "_overwrite", lambda *a: shuffled.append(a) or overwrite(*a))
+    gone = spark.createDataFrame([("v0", "v0")], "video_id string, gone_id string")
+    counts = upkeep._delete(spark, path, comments, "video_id", gone, f"{scratch}/report").collect()
+    assert [tuple(r) for r in counts] == [("video_comments", "v0", 10)] and len(shuffled) == (few == 0)
+    left = [r.comment_id for r in read_staging(spark, path, comments, "append").collect()]
+    assert sorted(left) == sorted(f"c{i}" for i in range(50) if i % 5)
+
+
 def test_missed_comments_come_in_once(spark, scratch):
     late = _thread("c3", "02T09", ("r3", "01T01"))
     odd = _thread("c4", "02T10")
