@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidstar.llm.store import settled
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?>[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?][^>]*>", re.S | re.I)
@@ -237,6 +239,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[^:/?#]+://([^/?#]*)", 1))
     pages = pages.select("page_id", "url", host.alias("host"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    found = pages.join(template_paths(infer_wrappers(pages)), "host", "left").select("page_id", "url", "html", "template")
+    # Once it is written its size is known, so a small one goes to the pages and these aren't brought together by host.
+    templates = settled(template_paths(infer_wrappers(pages)), "page-templates")
+    found = pages.join(templates, "host", "left").select("page_id", "url", "html", "template")
     kinds = ", ".join(f"{c} {pages.schema[c].dataType.simpleString()}" for c in ("page_id", "url"))
     return found.mapInArrow(_extract, f"{kinds}, text string")
